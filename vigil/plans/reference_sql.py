@@ -1,0 +1,196 @@
+"""Reference SQL for DuckDB that states what several jobs return.
+
+Each constant is a complete query over the project tables registered as views
+under their own names (``raw_reports``, ``name_rules``, ...). The tests run
+them next to the Spark jobs and compare results. They restate the rules in
+plain SQL (first matching rule by a join and ``min``, latest version by
+``row_number``) so that a slip in the Spark expressions shows up as a
+difference.
+"""
+
+# Staging: JSON objects only, first device and patient, rule-based names.
+_STAGING = r"""
+objs AS (
+  SELECT raw_data, loaded_at, source_file, row_number() OVER () AS rid
+  FROM raw_reports
+  WHERE json_valid(raw_data) AND json_type(raw_data) = 'OBJECT'
+),
+flat AS (
+  SELECT rid, raw_data, loaded_at, source_file,
+    json_extract_string(raw_data, '$.mdr_report_key') AS mdr_report_key,
+    json_extract_string(raw_data, '$.date_received') AS date_text,
+    json_extract_string(raw_data, '$.event_type') AS event_type,
+    json_extract_string(raw_data, '$.health_professional') AS health_professional,
+    json_extract_string(raw_data, '$.device[0].brand_name') AS brand_raw,
+    json_extract_string(raw_data, '$.device[0].manufacturer_d_name') AS maker_raw,
+    json_extract_string(raw_data, '$.device[0].device_operator') AS device_operator,
+    json_extract_string(raw_data, '$.device[0].device_report_product_code') AS product_code,
+    json_extract_string(raw_data, '$.device[0].generic_name') AS generic_name,
+    json_extract_string(raw_data, '$.device[0].openfda.device_class') AS device_class,
+    json_extract_string(raw_data, '$.device[0].openfda.device_name') AS device_name,
+    CASE WHEN json_type(raw_data, '$.patient[0].patient_problems') = 'ARRAY'
+         THEN array_to_string(CAST(json_extract(raw_data, '$.patient[0].patient_problems') AS VARCHAR[]), ', ')
+    END AS patient_problems,
+    CASE WHEN json_type(raw_data, '$.product_problems') = 'ARRAY'
+         THEN array_to_string(CAST(json_extract(raw_data, '$.product_problems') AS VARCHAR[]), ', ')
+    END AS product_problems
+  FROM objs
+),
+brand_hit AS (
+  SELECT f.rid, min(r.rule_order::BIGINT * 1000000000 + r.rule_id) AS pick
+  FROM flat f JOIN name_rules r
+    ON r.field = 'brand'
+   AND ((r.match_kind = 'like' AND f.brand_raw ILIKE r.pattern)
+        OR (r.match_kind = 'exact' AND f.brand_raw = r.pattern))
+  GROUP BY f.rid
+),
+maker_hit AS (
+  SELECT f.rid, min(r.rule_order::BIGINT * 1000000000 + r.rule_id) AS pick
+  FROM flat f JOIN name_rules r
+    ON r.field = 'manufacturer'
+   AND ((r.match_kind = 'like' AND f.maker_raw ILIKE r.pattern)
+        OR (r.match_kind = 'exact' AND f.maker_raw = r.pattern))
+  GROUP BY f.rid
+),
+stg_raw AS (
+  SELECT f.raw_data, f.source_file,
+    f.mdr_report_key,
+    CASE WHEN regexp_full_match(f.date_text, '[0-9]{8}')
+         THEN CAST(try_strptime(f.date_text, '%Y%m%d') AS DATE) END AS date_received,
+    CASE WHEN f.brand_raw IS NULL OR trim(f.brand_raw, ' ') = '' THEN 'Unknown'
+         WHEN bh.pick IS NOT NULL THEN br.canonical
+         ELSE array_to_string(list_transform(
+                regexp_extract_all(trim(f.brand_raw, ' '), '([\p{L}\p{N}]+|[^\p{L}\p{N}]+)'),
+                lambda x: CASE WHEN regexp_matches(x, '^[\p{L}\p{N}]')
+                          THEN upper(substring(x, 1, 1)) || lower(substring(x, 2)) ELSE x END), '')
+    END AS brand_name,
+    CASE WHEN bh.pick IS NOT NULL AND NOT (f.brand_raw IS NULL OR trim(f.brand_raw, ' ') = '')
+         THEN br.rule_id END AS brand_rule_id,
+    f.brand_raw,
+    coalesce(f.device_operator, 'Unknown') AS device_operator,
+    coalesce(f.product_code, 'Unknown') AS product_code,
+    coalesce(f.generic_name, 'Unknown') AS generic_name,
+    coalesce(f.device_class, 'Unknown') AS device_class,
+    coalesce(f.device_name, 'Unknown') AS device_name,
+    CASE WHEN f.maker_raw IS NULL THEN NULL
+         WHEN mh.pick IS NOT NULL THEN mr.canonical
+         ELSE trim(f.maker_raw, ' ') END AS manufacturer_name,
+    f.maker_raw,
+    f.event_type, f.health_professional, f.patient_problems, f.product_problems, f.loaded_at
+  FROM flat f
+  LEFT JOIN brand_hit bh ON bh.rid = f.rid
+  LEFT JOIN name_rules br ON br.field = 'brand' AND br.rule_order::BIGINT * 1000000000 + br.rule_id = bh.pick
+  LEFT JOIN maker_hit mh ON mh.rid = f.rid
+  LEFT JOIN name_rules mr ON mr.field = 'manufacturer' AND mr.rule_order::BIGINT * 1000000000 + mr.rule_id = mh.pick
+),
+stg AS (
+  SELECT mdr_report_key, date_received, brand_name, device_operator, product_code, generic_name,
+         device_class, device_name, manufacturer_name, event_type, health_professional,
+         patient_problems, product_problems, loaded_at
+  FROM stg_raw
+)"""
+
+# The fact with the attributes its keys are made of (latest row per key).
+_FACT = _STAGING + r""",
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY mdr_report_key ORDER BY loaded_at DESC, raw_data DESC) AS rn
+    FROM stg_raw WHERE mdr_report_key IS NOT NULL) WHERE rn = 1
+),
+star AS (
+  SELECT mdr_report_key AS event_key,
+    CASE WHEN date_received BETWEEN DATE '2020-01-01' AND DATE '2025-12-31'
+         THEN CAST(year(date_received) * 10000 + month(date_received) * 100 + day(date_received) AS INTEGER)
+    END AS date_key,
+    md5(coalesce(manufacturer_name, 'Unknown') || '-' || brand_name || '-' || product_code) AS device_key,
+    md5(coalesce(manufacturer_name, 'Unknown')) AS manufacturer_key,
+    md5(coalesce(event_type, 'Unknown')) AS event_type_key,
+    patient_problems, product_problems, loaded_at,
+    date_received, coalesce(manufacturer_name, 'Unknown') AS manufacturer_name, brand_name, product_code,
+    coalesce(event_type, 'Unknown') AS event_type,
+    CASE WHEN lower(coalesce(event_type, 'Unknown')) LIKE '%death%' THEN 1
+         WHEN lower(coalesce(event_type, 'Unknown')) LIKE '%injury%' THEN 2
+         WHEN lower(coalesce(event_type, 'Unknown')) LIKE '%malfunction%' THEN 3 ELSE 4 END AS severity_rank
+  FROM latest
+),
+fct AS (
+  SELECT event_key, date_key, device_key, manufacturer_key, event_type_key,
+         patient_problems, product_problems, loaded_at
+  FROM star
+)"""
+
+# Problem terms, their categories and the primary category per report.
+_MARTS = _FACT + r""",
+lists AS (
+  SELECT CASE event_type WHEN 'Death' THEN 'death' WHEN 'Injury' THEN 'injury' END AS cohort,
+         event_key, 'patient' AS kind, patient_problems AS list FROM star
+  UNION ALL
+  SELECT CASE event_type WHEN 'Death' THEN 'death' WHEN 'Injury' THEN 'injury' END AS cohort,
+         event_key, 'product' AS kind, product_problems AS list FROM star
+),
+terms AS (
+  SELECT cohort, kind, event_key, CAST(t.i AS INTEGER) AS term_index, trim(t.piece, ' ') AS problem_term
+  FROM lists, LATERAL (SELECT unnest(string_split(list, ',')) AS piece,
+                              generate_subscripts(string_split(list, ','), 1) AS i) t
+  WHERE cohort IS NOT NULL AND list IS NOT NULL
+),
+term_hit AS (
+  SELECT t.cohort, t.kind, t.event_key, t.term_index, min(r.rule_order::BIGINT * 1000000000 + r.rule_id) AS pick
+  FROM terms t JOIN problem_rules r
+    ON r.rule_set = t.cohort || '_' || t.kind
+   AND ((r.exact AND t.problem_term = r.term) OR (NOT r.exact AND contains(t.problem_term, r.term)))
+  GROUP BY ALL
+),
+categorized AS (
+  SELECT t.*, coalesce(r.category, d.category) AS problem_category, r.rule_id
+  FROM terms t
+  LEFT JOIN term_hit h USING (cohort, kind, event_key, term_index)
+  LEFT JOIN problem_rules r ON r.rule_set = t.cohort || '_' || t.kind
+        AND r.rule_order::BIGINT * 1000000000 + r.rule_id = h.pick
+  LEFT JOIN (SELECT DISTINCT rule_set, category FROM problem_priorities WHERE is_default) d
+        ON d.rule_set = t.cohort || '_' || t.kind
+),
+ranked AS (
+  SELECT c.*, coalesce(p.priority, 10) AS priority
+  FROM categorized c
+  LEFT JOIN (SELECT DISTINCT rule_set, category, priority FROM problem_priorities) p
+    ON p.rule_set = c.cohort || '_' || c.kind AND p.category = c.problem_category
+),
+primary_cat AS (
+  SELECT cohort, kind, event_key,
+         min_by(problem_category, (priority, problem_category)) AS problem_category
+  FROM ranked GROUP BY cohort, kind, event_key
+)"""
+
+STAGED_REPORTS_SQL = "WITH " + _STAGING + "\nSELECT * FROM stg"
+
+DEVICE_DIMENSION_SQL = "WITH " + _STAGING + r"""
+SELECT md5(m || '-' || brand_name || '-' || product_code) AS device_key, m AS manufacturer_name,
+       brand_name, product_code, max(device_name) AS device_name, max(generic_name) AS generic_name,
+       max(device_class) AS device_class
+FROM (SELECT *, coalesce(manufacturer_name, 'Unknown') AS m FROM stg)
+GROUP BY m, brand_name, product_code"""
+
+MANUFACTURER_DIMENSION_SQL = "WITH " + _STAGING + r"""
+SELECT DISTINCT md5(coalesce(manufacturer_name, 'Unknown')) AS manufacturer_key,
+       coalesce(manufacturer_name, 'Unknown') AS manufacturer_name
+FROM stg"""
+
+EVENT_TYPE_DIMENSION_SQL = "WITH " + _STAGING + r"""
+SELECT DISTINCT md5(e) AS event_type_key, e AS event_type,
+       CAST(CASE WHEN lower(e) LIKE '%death%' THEN 1 WHEN lower(e) LIKE '%injury%' THEN 2
+            WHEN lower(e) LIKE '%malfunction%' THEN 3 ELSE 4 END AS INTEGER) AS severity_rank
+FROM (SELECT coalesce(event_type, 'Unknown') AS e FROM stg)"""
+
+FACT_SQL = "WITH " + _FACT + "\nSELECT * FROM fct"
+
+PROBLEM_TERMS_SQL = "WITH " + _MARTS + "\nSELECT * FROM terms"
+
+PROBLEM_TERM_CATEGORIES_SQL = "WITH " + _MARTS + r"""
+SELECT cohort, kind, event_key, term_index, problem_term, problem_category FROM categorized"""
+
+PRIMARY_PROBLEM_CATEGORY_SQL = "WITH " + _MARTS + "\nSELECT * FROM primary_cat"
+
+UNMATCHED_PROBLEM_TERMS_SQL = "WITH " + _MARTS + r"""
+SELECT cohort, kind, problem_term, count(*) AS n_terms, count(DISTINCT event_key) AS n_events
+FROM categorized WHERE rule_id IS NULL GROUP BY ALL"""
