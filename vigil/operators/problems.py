@@ -28,24 +28,25 @@ def cohort_of(event_type_key) -> F.Column:
     return expr
 
 
-def problem_terms(fact: DataFrame) -> DataFrame:
+def problem_terms(fact: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per term of each death or injury report and kind, in list order.
 
     ``term_index`` counts from 1; empty pieces and repeats are kept; a NULL list
-    gives no rows.
+    gives no rows. ``carry`` names report columns to keep on every term row.
     """
     lists = F.array(*[
         F.struct(F.lit(kind).alias("kind"), F.col(col).alias("list")) for kind, col in KINDS.items()
     ])
     cohort = cohort_of(F.col("event_type_key"))
-    return (fact.select(cohort.alias("cohort"), "event_key", "patient_problems", "product_problems")
+    extra = list(carry)
+    return (fact.select(cohort.alias("cohort"), "event_key", "patient_problems", "product_problems", *extra)
             .filter(F.col("cohort").isNotNull())
-            .select("cohort", "event_key", F.inline(lists))
+            .select("cohort", "event_key", F.inline(lists), *extra)
             .filter(F.col("list").isNotNull())
             .select("cohort", "kind", "event_key",
-                    F.posexplode(split_terms(F.col("list"))).alias("pos", "problem_term"))
+                    F.posexplode(split_terms(F.col("list"))).alias("pos", "problem_term"), *extra)
             .select("cohort", "kind", "event_key", (F.col("pos") + 1).cast("int").alias("term_index"),
-                    "problem_term"))
+                    "problem_term", *extra))
 
 
 def _rule_set_col():
@@ -67,11 +68,29 @@ def classify_terms(terms: DataFrame, sets: dict[str, RuleSet], *, with_code: boo
     return out
 
 
-def primary_category(categorized: DataFrame, sets: dict[str, RuleSet]) -> DataFrame:
+def primary_category(categorized: DataFrame, sets: dict[str, RuleSet],
+                     carry: tuple[str, ...] = ()) -> DataFrame:
     """The strongest category per (cohort, kind, event_key): the smallest
     priority, an unlisted category ranking 10. Needs ``_code`` from
-    ``classify_terms(..., with_code=True)``."""
-    best = categorized.groupBy("cohort", "kind", "event_key").agg(F.min("_code").alias("_code"))
-    return best.select("cohort", "kind", "event_key",
+    ``classify_terms(..., with_code=True)``. ``carry`` names columns that are
+    constant per report (such as its manufacturer) to keep."""
+    best = categorized.groupBy("cohort", "kind", "event_key", *carry).agg(F.min("_code").alias("_code"))
+    return best.select("cohort", "kind", "event_key", *carry,
                        by_rule_set(_rule_set_col(), sets, lambda s: s.category_of(F.col("_code")))
                        .alias("problem_category"))
+
+
+def primary_pairs(categorized: DataFrame, sets: dict[str, RuleSet]) -> DataFrame:
+    """Per (cohort, event_key): the primary device and patient categories side
+    by side, from one aggregation. Reports lacking either kind are left out."""
+    code = F.col("_code")
+    best = categorized.groupBy("cohort", "event_key").agg(
+        F.min(F.when(F.col("kind") == "product", code)).alias("_product"),
+        F.min(F.when(F.col("kind") == "patient", code)).alias("_patient"))
+    both = best.filter(F.col("_product").isNotNull() & F.col("_patient").isNotNull())
+    product = by_rule_set(F.concat(F.col("cohort"), F.lit("_product")), sets,
+                          lambda s: s.category_of(F.col("_product")))
+    patient = by_rule_set(F.concat(F.col("cohort"), F.lit("_patient")), sets,
+                          lambda s: s.category_of(F.col("_patient")))
+    return both.select("cohort", "event_key", product.alias("product_category"),
+                       patient.alias("patient_category"))

@@ -194,3 +194,154 @@ PRIMARY_PROBLEM_CATEGORY_SQL = "WITH " + _MARTS + "\nSELECT * FROM primary_cat"
 UNMATCHED_PROBLEM_TERMS_SQL = "WITH " + _MARTS + r"""
 SELECT cohort, kind, problem_term, count(*) AS n_terms, count(DISTINCT event_key) AS n_events
 FROM categorized WHERE rule_id IS NULL GROUP BY ALL"""
+
+OVERVIEW_KPIS_SQL = "WITH " + _FACT + r"""
+SELECT count(*) AS n_events,
+  count(DISTINCT CASE WHEN manufacturer_name <> 'Unknown' THEN manufacturer_name END) AS n_manufacturers,
+  count(DISTINCT CASE WHEN brand_name <> 'Unknown' THEN brand_name END) AS n_brands,
+  count(DISTINCT device_key) AS n_devices,
+  CAST(sum(CASE WHEN severity_rank = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_deaths,
+  CAST(sum(CASE WHEN severity_rank = 2 THEN 1 ELSE 0 END) AS BIGINT) AS n_injuries,
+  CAST(sum(CASE WHEN severity_rank = 3 THEN 1 ELSE 0 END) AS BIGINT) AS n_malfunctions,
+  min(date_received) AS first_date, max(date_received) AS last_date
+FROM star"""
+
+EVENT_TREND_SQL = "WITH " + _FACT + r""",
+dated AS (SELECT date_received AS d FROM star WHERE date_key IS NOT NULL)
+SELECT 'week' AS grain, CAST(d - CAST(dayofweek(d) AS INTEGER) AS DATE) AS period_start, count(*) AS n_events FROM dated GROUP BY 1, 2
+UNION ALL SELECT 'month', CAST(date_trunc('month', d) AS DATE), count(*) FROM dated GROUP BY 1, 2
+UNION ALL SELECT 'quarter', CAST(date_trunc('quarter', d) AS DATE), count(*) FROM dated GROUP BY 1, 2
+UNION ALL SELECT 'year', CAST(date_trunc('year', d) AS DATE), count(*) FROM dated GROUP BY 1, 2"""
+
+_WEEKLY = _FACT + r""",
+dated AS (SELECT *, CAST(date_received - CAST(dayofweek(date_received) AS INTEGER) AS DATE) AS wk
+          FROM star WHERE date_key IS NOT NULL),
+series AS (
+  SELECT CAST(w AS DATE) AS week_start,
+         CAST(row_number() OVER (ORDER BY w) AS INTEGER) AS week_index
+  FROM (SELECT unnest(generate_series(min(wk), max(wk), INTERVAL 7 DAY)) AS w FROM dated)
+)"""
+
+EVENT_TREND_GAP_FILLED_SQL = "WITH " + _WEEKLY + r"""
+SELECT c.product_code, s.week_start, s.week_index,
+       CAST(coalesce((SELECT count(*) FROM dated x WHERE x.product_code = c.product_code AND x.wk = s.week_start), 0) AS BIGINT) AS n_events
+FROM (SELECT DISTINCT product_code FROM dated) c, series s"""
+
+SEVERITY_BREAKDOWN_SQL = "WITH " + _FACT + r"""
+SELECT event_type, severity_rank, count(*) AS n_events,
+       count(*) / sum(count(*)) OVER () AS share
+FROM star GROUP BY event_type, severity_rank"""
+
+_BY_SEVERITY = r"""count(*) AS n_events,
+  CAST(sum(CASE WHEN severity_rank = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_death,
+  CAST(sum(CASE WHEN severity_rank = 2 THEN 1 ELSE 0 END) AS BIGINT) AS n_injury,
+  CAST(sum(CASE WHEN severity_rank = 3 THEN 1 ELSE 0 END) AS BIGINT) AS n_malfunction,
+  CAST(sum(CASE WHEN severity_rank = 4 THEN 1 ELSE 0 END) AS BIGINT) AS n_other"""
+
+MANUFACTURER_COMPARISON_SQL = "WITH " + _FACT + "\nSELECT manufacturer_name, " + _BY_SEVERITY + \
+    "\nFROM star GROUP BY manufacturer_name"
+
+BRAND_DISTRIBUTION_SQL = "WITH " + _FACT + r"""
+SELECT cohort, brand_name, count(*) AS n_events,
+       count(*) / sum(count(*)) OVER (PARTITION BY cohort) AS share
+FROM (SELECT CASE event_type WHEN 'Death' THEN 'death' WHEN 'Injury' THEN 'injury' END AS cohort, brand_name FROM star)
+WHERE cohort IS NOT NULL GROUP BY cohort, brand_name"""
+
+BRAND_SEVERITY_PROFILE_SQL = "WITH " + _FACT + r"""
+SELECT brand_name, severity_rank, count(*) AS n_events,
+       count(*) / sum(count(*)) OVER (PARTITION BY brand_name) AS brand_share
+FROM star GROUP BY brand_name, severity_rank"""
+
+_TOP_TERMS = r"""
+SELECT cohort, CAST(rank AS INTEGER) AS rank, problem_term, n_events FROM (
+  SELECT cohort, problem_term, n_events,
+         row_number() OVER (PARTITION BY cohort ORDER BY n_events DESC, problem_term ASC) AS rank
+  FROM (SELECT cohort, problem_term, count(DISTINCT event_key) AS n_events FROM terms
+        WHERE kind = '{kind}' AND problem_term <> '' GROUP BY cohort, problem_term))
+WHERE rank <= 10"""
+
+TOP_PRODUCT_PROBLEMS_SQL = "WITH " + _MARTS + _TOP_TERMS.format(kind="product")
+TOP_PATIENT_PROBLEMS_SQL = "WITH " + _MARTS + _TOP_TERMS.format(kind="patient")
+
+FAILURE_MODES_SQL = "WITH " + _MARTS + r"""
+SELECT p.cohort, s.manufacturer_name, p.problem_category, count(*) AS n_events
+FROM primary_cat p JOIN star s USING (event_key)
+WHERE p.kind = 'product' GROUP BY ALL"""
+
+PATIENT_OUTCOMES_SQL = "WITH " + _MARTS + r"""
+SELECT cohort, problem_category, count(*) AS n_events,
+       count(*) / sum(count(*)) OVER (PARTITION BY cohort) AS share
+FROM primary_cat WHERE kind = 'patient' GROUP BY cohort, problem_category"""
+
+FAILURE_OUTCOME_CROSSTAB_SQL = "WITH " + _MARTS + r"""
+SELECT a.cohort, a.problem_category AS product_category, b.problem_category AS patient_category,
+       count(*) AS n_events, count(*) / sum(count(*)) OVER (PARTITION BY a.cohort) AS share
+FROM primary_cat a JOIN primary_cat b
+  ON a.cohort = b.cohort AND a.event_key = b.event_key AND a.kind = 'product' AND b.kind = 'patient'
+GROUP BY a.cohort, a.problem_category, b.problem_category"""
+
+DRILLDOWN_SQL = "WITH " + _FACT + r""",
+dev AS (
+  SELECT md5(m || '-' || brand_name || '-' || product_code) AS device_key,
+         max(generic_name) AS generic_name, max(device_class) AS device_class
+  FROM (SELECT *, coalesce(manufacturer_name, 'Unknown') AS m FROM stg)
+  GROUP BY m, brand_name, product_code
+)
+SELECT manufacturer_name, """ + _BY_SEVERITY + r"""
+FROM star WHERE device_key IN (SELECT device_key FROM dev
+  WHERE device_class = '3' AND generic_name = 'VALVE, HEART, REPLACEMENT, TISSUE')
+GROUP BY manufacturer_name"""
+
+MANUFACTURER_BRAND_LIST_SQL = "WITH " + _STAGING + r""",
+pairs AS (SELECT DISTINCT coalesce(manufacturer_name, 'Unknown') AS manufacturer_name, brand_name FROM stg)
+SELECT manufacturer_name, count(*) AS n_brands,
+       array_to_string(list_slice(list_sort(list(brand_name)), 1, 5), '; ') AS brands
+FROM pairs GROUP BY manufacturer_name"""
+
+MANUFACTURER_FLAGS_SQL = "WITH " + _STAGING + r"""
+SELECT coalesce(manufacturer_name, 'Unknown') AS manufacturer_name, count(*) AS n_rows,
+  bool_or(lower(coalesce(event_type, 'Unknown')) LIKE '%death%') AS any_death,
+  bool_or(brand_name = 'Unknown') AS any_unknown_brand,
+  bool_or(device_operator = 'LAY USER/PATIENT') AS any_lay_user
+FROM stg GROUP BY 1"""
+
+MANUFACTURER_SEVERITY_TREND_SQL = "WITH " + _FACT + r"""
+SELECT manufacturer_name, CAST(date_trunc('month', date_received) AS DATE) AS month, count(*) AS n_events,
+  CAST(sum(CASE WHEN severity_rank = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_deaths,
+  sum(CASE WHEN severity_rank = 1 THEN 1 ELSE 0 END) / count(*) AS death_share
+FROM star WHERE date_key IS NOT NULL GROUP BY 1, 2"""
+
+WEEKLY_SIGNAL_SPIKES_SQL = "WITH " + _WEEKLY + r""",
+filled AS (
+  SELECT m.manufacturer_name, s.week_start, s.week_index,
+         (SELECT count(*) FROM dated x WHERE x.manufacturer_name = m.manufacturer_name AND x.wk = s.week_start) AS n_events
+  FROM (SELECT DISTINCT manufacturer_name FROM dated) m, series s
+),
+based AS (
+  SELECT *, avg(n_events) OVER (PARTITION BY manufacturer_name ORDER BY week_index
+                                ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS baseline
+  FROM filled
+)
+SELECT manufacturer_name, week_start, CAST(n_events AS BIGINT) AS n_events, CAST(baseline AS DOUBLE) AS baseline
+FROM based WHERE week_index > 8 AND n_events >= 10 AND n_events > 3 * baseline"""
+
+REPORT_PROBLEM_ARRAYS_SQL = "WITH " + _FACT + r""",
+arr AS (
+  SELECT event_key,
+    CASE WHEN patient_problems IS NOT NULL THEN list_transform(string_split(patient_problems, ','), lambda t: trim(t, ' ')) END AS patient_terms,
+    CASE WHEN product_problems IS NOT NULL THEN list_transform(string_split(product_problems, ','), lambda t: trim(t, ' ')) END AS product_terms
+  FROM fct
+)
+SELECT event_key, patient_terms, product_terms,
+  CASE WHEN patient_terms IS NULL AND product_terms IS NULL THEN NULL
+       ELSE list_concat(coalesce(patient_terms, []), coalesce(product_terms, [])) END AS all_terms,
+  CAST(CASE WHEN patient_terms IS NULL AND product_terms IS NULL THEN 0
+       ELSE len(list_concat(coalesce(patient_terms, []), coalesce(product_terms, []))) END AS INTEGER) AS n_terms
+FROM arr"""
+
+DEVICE_KEY_COLLISIONS_SQL = "WITH " + _STAGING + r""",
+dev AS (
+  SELECT md5(m || '-' || brand_name || '-' || product_code) AS device_key, m AS manufacturer_name, brand_name, product_code
+  FROM (SELECT DISTINCT coalesce(manufacturer_name, 'Unknown') AS m, brand_name, product_code FROM stg)
+)
+SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY device_key) AS n_sharing FROM dev) WHERE n_sharing > 1"""
