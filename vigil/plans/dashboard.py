@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..operators import analytics as A
 from ..operators import dimensions as dims
 from ..operators.problems import classify_terms, primary_category, primary_pairs, problem_terms
+from ..storage import materialize
 from .context import Project
 
 DRILLDOWN_CLASS = "3"
@@ -26,7 +27,8 @@ def event_trend(spark: SparkSession, folder: str) -> DataFrame:
 def event_trend_gap_filled(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly events per product code over one continuous week series."""
     star = (Project(spark, folder).star()
-            .select("date_key", "date_received", "product_code").checkpoint())
+            .select("date_key", "date_received", "product_code"))
+    star = materialize(star, "dated_events_by_code")
     first, last = A.week_bounds(star)
     if first is None:
         return spark.createDataFrame([], "product_code string, week_start date, week_index int, n_events bigint")
@@ -122,7 +124,8 @@ def manufacturer_severity_trend(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_signal_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Manufacturer weeks with a sudden jump over the eight weeks before."""
     star = (Project(spark, folder).star()
-            .select("date_key", "date_received", "manufacturer_name").checkpoint())
+            .select("date_key", "date_received", "manufacturer_name"))
+    star = materialize(star, "dated_events_by_manufacturer")
     first, last = A.week_bounds(star)
     if first is None:
         return spark.createDataFrame([], "manufacturer_name string, week_start date, n_events bigint, baseline double")

@@ -69,10 +69,15 @@ def is_json_object(text: Column, parsed: Column) -> Column:
 
 
 def with_report(df: DataFrame, text_col: str = "raw_data", out: str = "r") -> DataFrame:
-    """Add the parsed report ``out`` and the flag ``is_object`` to ``df``."""
-    parsed = parse_report(F.col(text_col))
-    return (df.withColumn(out, parsed)
-              .withColumn("is_object", is_json_object(F.col(text_col), F.col(out))))
+    """Add the parsed report ``out`` and the flag ``is_object`` to ``df``.
+
+    The parse is produced by a one-element ``inline``. A filter on a plain
+    projected column would be pushed below the projection with the parse
+    copied into it, parsing every report twice; a filter on a generator's
+    output cannot be, so each report is parsed exactly once.
+    """
+    parsed = df.select(*df.columns, F.inline(F.array(F.struct(parse_report(F.col(text_col)).alias(out)))))
+    return parsed.withColumn("is_object", is_json_object(F.col(text_col), F.col(out)))
 
 
 def first_device(r: Column) -> Column:

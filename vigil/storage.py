@@ -89,10 +89,17 @@ def touch(spark: SparkSession, location: str) -> None:
     fs.create(path, True).close()
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into the shared folder and continue from the stored
+    copy. Used where a job reads an intermediate result twice: the copy cuts
+    the lineage and survives the loss of the executors that computed it."""
+    return write_table(df, f"_work/{name}")
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for the tables and checkpoints of one run of job ``name``."""
     return f"{shared_dir(spark).rstrip('/')}/runs/{name}/{uuid.uuid4().hex}"
 
 
 __all__ = ["shared_dir", "new_location", "write_table", "exists", "list_names", "touch",
-           "run_folder", "local_path"]
+           "run_folder", "local_path", "materialize"]
