@@ -1,0 +1,53 @@
+"""Each job against an independent DuckDB statement of what it returns."""
+
+import pytest
+
+from vigil.plans import dashboard, star
+from vigil.plans import reference_sql as R
+
+from .conftest import assert_same_rows
+
+PAIRS = [
+    (star.stg_adverse_events, R.STAGED_REPORTS_SQL),
+    (star.dim_devices, R.DEVICE_DIMENSION_SQL),
+    (star.dim_manufacturers, R.MANUFACTURER_DIMENSION_SQL),
+    (star.dim_event_types, R.EVENT_TYPE_DIMENSION_SQL),
+    (star.fct_full_build, R.FACT_SQL),
+    (star.problem_terms, R.PROBLEM_TERMS_SQL),
+    (star.problem_term_categories, R.PROBLEM_TERM_CATEGORIES_SQL),
+    (star.primary_problem_category, R.PRIMARY_PROBLEM_CATEGORY_SQL),
+    (star.unmatched_problem_terms, R.UNMATCHED_PROBLEM_TERMS_SQL),
+    (dashboard.overview_kpis, R.OVERVIEW_KPIS_SQL),
+    (dashboard.event_trend, R.EVENT_TREND_SQL),
+    (dashboard.event_trend_gap_filled, R.EVENT_TREND_GAP_FILLED_SQL),
+    (dashboard.severity_breakdown, R.SEVERITY_BREAKDOWN_SQL),
+    (dashboard.manufacturer_comparison, R.MANUFACTURER_COMPARISON_SQL),
+    (dashboard.brand_distribution, R.BRAND_DISTRIBUTION_SQL),
+    (dashboard.brand_severity_profile, R.BRAND_SEVERITY_PROFILE_SQL),
+    (dashboard.top_product_problems, R.TOP_PRODUCT_PROBLEMS_SQL),
+    (dashboard.top_patient_problems, R.TOP_PATIENT_PROBLEMS_SQL),
+    (dashboard.failure_modes, R.FAILURE_MODES_SQL),
+    (dashboard.patient_outcomes, R.PATIENT_OUTCOMES_SQL),
+    (dashboard.failure_outcome_crosstab, R.FAILURE_OUTCOME_CROSSTAB_SQL),
+    (dashboard.drilldown, R.DRILLDOWN_SQL),
+    (dashboard.manufacturer_brand_list, R.MANUFACTURER_BRAND_LIST_SQL),
+    (dashboard.manufacturer_flags, R.MANUFACTURER_FLAGS_SQL),
+    (dashboard.manufacturer_severity_trend, R.MANUFACTURER_SEVERITY_TREND_SQL),
+    (dashboard.weekly_signal_spikes, R.WEEKLY_SIGNAL_SPIKES_SQL),
+    (dashboard.report_problem_arrays, R.REPORT_PROBLEM_ARRAYS_SQL),
+    (dashboard.device_key_collisions, R.DEVICE_KEY_COLLISIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
+def test_job_matches_reference_sql(spark, sf001, job, sql):
+    assert_same_rows(job(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (star.stg_adverse_events, R.STAGED_REPORTS_SQL),
+    (star.fct_full_build, R.FACT_SQL),
+    (star.primary_problem_category, R.PRIMARY_PROBLEM_CATEGORY_SQL),
+], ids=["staging", "fact", "primary"])
+def test_odd_tables_match_reference_sql(spark, odd, job, sql):
+    assert_same_rows(job(spark, odd), sql, odd)
