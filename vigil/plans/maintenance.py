@@ -231,16 +231,16 @@ def run_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
 MART_KINDS = ("exploded", "category", "root_cause")
 
 
-def transform_star(spark: SparkSession, folder: str, existing_fact: str | None = None,
-                   full_refresh: bool = False) -> DataFrame:
-    """Run the whole transform and publish its 18 tables, returning their row counts.
+def publish_transform(p: Project, raw: DataFrame, root: str, existing_fact: str | None = None,
+                      full_refresh: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Publish staging, the four dimensions, the fact and the twelve problem
+    marts of ``raw`` under ``root``; returns the tables and their row counts.
 
     Staging and the dimensions are rebuilt in full; the fact is upserted into
     ``existing_fact`` (a stored fact) unless it is absent or a full refresh is
-    asked for; the twelve problem marts are rebuilt from the fact."""
-    p = Project(spark, folder)
-    root = run_folder(spark, "transform_star")
-    stg = write_table(p.staged(keep=("raw_data",)), "stg_adverse_events", path=f"{root}/stg_adverse_events")
+    asked for; the marts are rebuilt from the fact."""
+    spark = p.spark
+    stg = write_table(p.staged(raw, keep=("raw_data",)), "stg_adverse_events", path=f"{root}/stg_adverse_events")
     tables = publish_dimensions(p, stg, root)
     target = spark.read.parquet(existing_fact) if existing_fact else None
     if target is None or full_refresh:
@@ -277,5 +277,15 @@ def transform_star(spark: SparkSession, folder: str, existing_fact: str | None =
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     all_names = spark.createDataFrame([(n,) for n in list(tables) + names], "table_name string")
-    return all_names.join(counts, "table_name", "left").select(
+    counts = all_names.join(counts, "table_name", "left").select(
         "table_name", F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))
+    return tables, counts
+
+
+def transform_star(spark: SparkSession, folder: str, existing_fact: str | None = None,
+                   full_refresh: bool = False) -> DataFrame:
+    """Run the whole transform and publish its 18 tables, returning their row counts."""
+    p = Project(spark, folder)
+    _, counts = publish_transform(p, p.tables.raw_reports, run_folder(spark, "transform_star"),
+                                  existing_fact, full_refresh)
+    return counts
