@@ -2,7 +2,7 @@
 
 import pytest
 
-from vigil.plans import dashboard, star
+from vigil.plans import dashboard, estimates, history, ingest, maintenance, star
 from vigil.plans import reference_sql as R
 
 from .conftest import assert_same_rows
@@ -36,6 +36,30 @@ PAIRS = [
     (dashboard.weekly_signal_spikes, R.WEEKLY_SIGNAL_SPIKES_SQL),
     (dashboard.report_problem_arrays, R.REPORT_PROBLEM_ARRAYS_SQL),
     (dashboard.device_key_collisions, R.DEVICE_KEY_COLLISIONS_SQL),
+    (ingest.source_file_parts, R.SOURCE_FILE_PARTS_SQL),
+    (ingest.late_report_audit, R.LATE_REPORT_AUDIT_SQL),
+    (ingest.duplicate_reports, R.DUPLICATE_REPORTS_SQL),
+    (ingest.latest_report_version, R.LATEST_REPORT_VERSION_SQL),
+    (ingest.raw_quarantine, R.RAW_QUARANTINE_SQL),
+    (ingest.report_search, R.REPORT_SEARCH_SQL),
+    (ingest.extract_windows, R.EXTRACT_WINDOWS_SQL),
+    (ingest.reporting_lag_columns, R.REPORTING_LAG_COLUMNS_SQL),
+    (ingest.raw_type_coercion, R.RAW_TYPE_COERCION_SQL),
+    (ingest.manufacturer_alias_audit, R.MANUFACTURER_ALIAS_AUDIT_SQL),
+    (ingest.brand_alias_audit, R.BRAND_ALIAS_AUDIT_SQL),
+    (maintenance.report_set_compare, R.REPORT_SET_COMPARE_SQL),
+    (maintenance.raw_freshness, R.RAW_FRESHNESS_SQL),
+    (maintenance.fact_merge_columns, R.FACT_MERGE_COLUMNS_SQL),
+    (maintenance.fact_delete_insert, R.FACT_DELETE_INSERT_SQL),
+    (maintenance.fact_microbatch, R.FACT_MICROBATCH_SQL),
+    (maintenance.schema_evolution_merge, R.SCHEMA_EVOLUTION_MERGE_SQL),
+    (maintenance.incremental_vs_full_diff, R.INCREMENTAL_VS_FULL_DIFF_SQL),
+    (maintenance.incremental_replay_log, R.INCREMENTAL_REPLAY_LOG_SQL),
+    (maintenance.fct_incremental_upsert, R.FACT_SQL),
+    (maintenance.clustered_fact_write, R.FACT_SQL),
+    (history.report_history_timestamp, R.REPORT_HISTORY_TIMESTAMP_SQL),
+    (history.report_history_check, R.REPORT_HISTORY_CHECK_SQL),
+    (estimates.approx_top_problem_terms, R.APPROX_TOP_PROBLEM_TERMS_SQL),
 ]
 
 

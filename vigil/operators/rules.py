@@ -45,15 +45,21 @@ def _collect_bounded(df: DataFrame, what: str) -> list:
     return rows
 
 
+def load_all_name_rules(name_rules: DataFrame) -> dict[str, list[NameRule]]:
+    """The rules of every field in match order, read in one pass."""
+    rows = _collect_bounded(
+        name_rules.select("field", "rule_id", "rule_order", "match_kind", "pattern", "canonical")
+        .orderBy("field", "rule_order", "rule_id"), "name rules")
+    out: dict[str, list[NameRule]] = {}
+    for r in rows:
+        out.setdefault(r.field, []).append(
+            NameRule(int(r.rule_id), int(r.rule_order), r.match_kind, r.pattern, r.canonical))
+    return out
+
+
 def load_name_rules(name_rules: DataFrame, field_name: str) -> list[NameRule]:
     """The rules of one field (``brand`` or ``manufacturer``) in match order."""
-    rows = _collect_bounded(
-        name_rules.filter(F.col("field") == field_name)
-        .select("rule_id", "rule_order", "match_kind", "pattern", "canonical")
-        .orderBy("rule_order", "rule_id"),
-        f"name rules for {field_name}")
-    return [NameRule(int(r.rule_id), int(r.rule_order), r.match_kind, r.pattern, r.canonical)
-            for r in rows]
+    return load_all_name_rules(name_rules.filter(F.col("field") == field_name)).get(field_name, [])
 
 
 def _first_match(value: Column, rules: list[NameRule], pick, otherwise: Column) -> Column:

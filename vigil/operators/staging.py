@@ -14,7 +14,7 @@ from ..functions.dates import parse_yyyymmdd
 from ..functions.keys import or_unknown
 from ..functions.text import join_list
 from ..sources.reports import first_device, first_patient, with_report
-from .rules import NameRule, load_name_rules, standardize_brand, standardize_manufacturer
+from .rules import NameRule, load_all_name_rules, standardize_brand, standardize_manufacturer
 
 STAGING_COLUMNS = [
     "mdr_report_key", "date_received", "brand_name", "device_operator", "product_code",
@@ -53,8 +53,8 @@ def stage_reports(raw: DataFrame, name_rules: DataFrame, *, keep: tuple[str, ...
     ``source_file``) through for jobs that need them, such as the
     de-duplication of the fact.
     """
-    brand_rules = load_name_rules(name_rules, "brand")
-    maker_rules = load_name_rules(name_rules, "manufacturer")
+    rules = load_all_name_rules(name_rules)
+    brand_rules, maker_rules = rules.get("brand", []), rules.get("manufacturer", [])
     parsed = with_report(raw.select("raw_data", "loaded_at", *[c for c in keep if c != "raw_data"]))
     return (parsed.filter(F.col("is_object"))
             .select(*staged_columns(brand_rules, maker_rules), *[F.col(c) for c in keep]))

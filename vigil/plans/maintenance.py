@@ -211,12 +211,14 @@ def quality_checks() -> list[Check]:
 
 
 def publish_star(p: Project, root: str) -> dict[str, DataFrame]:
-    """Write staging, the four dimensions and the fact under ``root``."""
-    stg = write_table(p.staged(keep=("raw_data",)), "stg_adverse_events", path=f"{root}/stg_adverse_events")
-    tables = publish_dimensions(p, stg, root)
-    fact = latest_reports(stg).select(*fact_columns(p.calendar_start, p.as_of))
-    tables["fct_adverse_events"] = write_table(fact, "fct_adverse_events", path=f"{root}/fct_adverse_events")
-    tables["stg_adverse_events"] = stg.drop("raw_data")
+    """Write the four dimensions and the fact under ``root`` from one staging pass."""
+    staged = p.staged(keep=("raw_data",)).persist()
+    try:
+        tables = publish_dimensions(p, staged, root)
+        fact = latest_reports(staged).select(*fact_columns(p.calendar_start, p.as_of))
+        tables["fct_adverse_events"] = write_table(fact, "fct_adverse_events", path=f"{root}/fct_adverse_events")
+    finally:
+        staged.unpersist()
     return tables
 
 
@@ -240,16 +242,21 @@ def publish_transform(p: Project, raw: DataFrame, root: str, existing_fact: str
     ``existing_fact`` (a stored fact) unless it is absent or a full refresh is
     asked for; the marts are rebuilt from the fact."""
     spark = p.spark
-    stg = write_table(p.staged(raw, keep=("raw_data",)), "stg_adverse_events", path=f"{root}/stg_adverse_events")
-    tables = publish_dimensions(p, stg, root)
-    target = spark.read.parquet(existing_fact) if existing_fact else None
-    if target is None or full_refresh:
-        fact = latest_reports(stg).select(*fact_columns(p.calendar_start, p.as_of))
-    else:
-        batch = latest_reports(since(stg, high_water_mark(target))).select(*fact_columns(p.calendar_start, p.as_of))
-        fact = M.upsert(target, batch, "event_key")
-    tables["fct_adverse_events"] = write_table(fact, "fct_adverse_events", path=f"{root}/fct_adverse_events")
-    tables["stg_adverse_events"] = stg.drop("raw_data")
+    staged = p.staged(raw, keep=("raw_data",)).persist()
+    try:
+        stg = write_table(staged.drop("raw_data"), "stg_adverse_events", path=f"{root}/stg_adverse_events")
+        tables = publish_dimensions(p, staged, root)
+        target = spark.read.parquet(existing_fact) if existing_fact else None
+        if target is None or full_refresh:
+            fact = latest_reports(staged).select(*fact_columns(p.calendar_start, p.as_of))
+        else:
+            batch = latest_reports(since(staged, high_water_mark(target))).select(
+                *fact_columns(p.calendar_start, p.as_of))
+            fact = M.upsert(target, batch, "event_key")
+        tables["fct_adverse_events"] = write_table(fact, "fct_adverse_events", path=f"{root}/fct_adverse_events")
+        tables["stg_adverse_events"] = stg
+    finally:
+        staged.unpersist()
     terms = problem_terms(tables["fct_adverse_events"])
     cats = classify_terms(terms, p.rule_sets, with_code=True)
     marts = {

@@ -345,3 +345,256 @@ dev AS (
   FROM (SELECT DISTINCT coalesce(manufacturer_name, 'Unknown') AS m, brand_name, product_code FROM stg)
 )
 SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY device_key) AS n_sharing FROM dev) WHERE n_sharing > 1"""
+
+# ---- raw-table audits --------------------------------------------------------
+
+_RAW_OBJECTS = r"""
+robj AS (
+  SELECT raw_data, loaded_at, source_file,
+         json_extract_string(raw_data, '$.mdr_report_key') AS k,
+         CASE WHEN regexp_full_match(json_extract_string(raw_data, '$.date_received'), '[0-9]{8}')
+              THEN CAST(try_strptime(json_extract_string(raw_data, '$.date_received'), '%Y%m%d') AS DATE) END AS d
+  FROM raw_reports WHERE json_valid(raw_data) AND json_type(raw_data) = 'OBJECT'
+),
+parts AS (
+  SELECT source_file,
+         regexp_extract(source_file, '^(.*)/', 1) AS folder,
+         regexp_extract(source_file, '[^/]*$') AS file_name
+  FROM (SELECT DISTINCT source_file FROM raw_reports)
+),
+windows AS (
+  SELECT source_file, folder, file_name, split_part(file_name, '_', 1) AS product_code,
+         CAST(try_strptime(split_part(file_name, '_', 2), '%Y%m%d') AS DATE) AS window_start,
+         CAST(try_strptime(replace(split_part(file_name, '_', 3), '.json', ''), '%Y%m%d') AS DATE) AS window_last
+  FROM parts
+)"""
+
+SOURCE_FILE_PARTS_SQL = "WITH " + _RAW_OBJECTS + r"""
+SELECT w.source_file, w.folder, w.file_name, w.product_code, w.window_start, w.window_last,
+       CAST(date_diff('day', w.window_start, w.window_last) + 1 AS INTEGER) AS days,
+       (SELECT count(*) FROM raw_reports r WHERE r.source_file = w.source_file) AS n_rows
+FROM windows w"""
+
+LATE_REPORT_AUDIT_SQL = "WITH " + _RAW_OBJECTS + r"""
+SELECT o.source_file, o.loaded_at, count(*) AS n_rows,
+       CAST(sum(CASE WHEN o.d < w.window_start THEN 1 ELSE 0 END) AS BIGINT) AS n_before,
+       CAST(sum(CASE WHEN o.d > w.window_last THEN 1 ELSE 0 END) AS BIGINT) AS n_after,
+       CAST(sum(CASE WHEN o.d IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_no_date,
+       CAST(date_diff('day', any_value(w.window_last), CAST(o.loaded_at AS DATE)) AS INTEGER) AS load_delay_days
+FROM robj o JOIN windows w USING (source_file)
+GROUP BY o.source_file, o.loaded_at"""
+
+DUPLICATE_REPORTS_SQL = "WITH " + _RAW_OBJECTS + r"""
+SELECT k AS mdr_report_key, count(*) AS n_rows, count(DISTINCT source_file) AS n_files,
+       count(DISTINCT (source_file, loaded_at)) AS n_loads, count(DISTINCT raw_data) AS n_contents,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM robj WHERE k IS NOT NULL GROUP BY k HAVING count(*) >= 2"""
+
+LATEST_REPORT_VERSION_SQL = "WITH " + _RAW_OBJECTS + r"""
+SELECT k AS mdr_report_key, raw_data, loaded_at, source_file, n_rows FROM (
+  SELECT *, row_number() OVER (PARTITION BY k ORDER BY loaded_at DESC, raw_data DESC) AS rn,
+         count(*) OVER (PARTITION BY k) AS n_rows
+  FROM robj WHERE k IS NOT NULL) WHERE rn = 1"""
+
+RAW_QUARANTINE_SQL = r"""
+WITH v AS (SELECT source_file, CASE WHEN json_valid(raw_data) THEN raw_data END AS j FROM raw_reports),
+o AS (SELECT source_file, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS obj FROM v),
+f AS (SELECT source_file, obj, json_extract_string(obj, '$.mdr_report_key') AS k,
+             json_extract_string(obj, '$.date_received') AS dt FROM o),
+checked AS (
+  SELECT source_file,
+    CASE WHEN obj IS NULL THEN 'not_object'
+         WHEN k IS NULL OR trim(k, ' ') = '' THEN 'no_key'
+         WHEN NOT coalesce(regexp_full_match(dt, '[0-9]{8}') AND try_strptime(dt, '%Y%m%d') IS NOT NULL, false)
+              THEN 'bad_date' END AS reason
+  FROM f
+)
+SELECT source_file, reason, count(*) AS n_rows FROM checked WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+REPORT_SEARCH_SQL = r"""
+SELECT json_extract_string(raw_data, '$.mdr_report_key') AS mdr_report_key, d AS date_received, source_file, loaded_at
+FROM (SELECT *, CASE WHEN regexp_full_match(json_extract_string(raw_data, '$.date_received'), '[0-9]{8}')
+                     THEN CAST(try_strptime(json_extract_string(raw_data, '$.date_received'), '%Y%m%d') AS DATE) END AS d
+      FROM raw_reports WHERE json_valid(raw_data) AND json_type(raw_data) = 'OBJECT')
+WHERE d BETWEEN DATE '2024-03-03' AND DATE '2024-03-30'
+  AND json_type(raw_data, '$.device') = 'ARRAY'
+  AND list_contains(list_transform(CAST(json_extract(raw_data, '$.device') AS JSON[]),
+                                   lambda x: json_extract_string(x, '$.device_report_product_code')), 'ZAA')"""
+
+EXTRACT_WINDOWS_SQL = r"""
+SELECT product_code, CAST(ws AS DATE) AS window_start, CAST(ws + INTERVAL 6 DAY AS DATE) AS window_last,
+       folder || '/' || product_code || '_' || strftime(ws, '%Y%m%d') || '_' || strftime(ws + INTERVAL 6 DAY, '%Y%m%d') || '.json' AS file_key
+FROM product_codes, (SELECT unnest(generate_series(DATE '2025-09-28', DATE '2025-11-08', INTERVAL 7 DAY)) AS ws)"""
+
+REPORTING_LAG_COLUMNS_SQL = "WITH " + _STAGING + r"""
+SELECT mdr_report_key, date_received, CAST(loaded_at AS DATE) AS load_date,
+       CAST(date_diff('day', date_received, CAST(loaded_at AS DATE)) AS INTEGER) AS lag_days,
+       CAST(date_trunc('month', date_received) AS DATE) AS received_month,
+       last_day(date_received) AS received_month_end,
+       CAST(date_diff('month', date_received, CAST(loaded_at AS DATE)) AS INTEGER) AS lag_months
+FROM stg WHERE mdr_report_key IS NOT NULL AND date_received IS NOT NULL"""
+
+RAW_TYPE_COERCION_SQL = r"""
+SELECT k AS key_text,
+       CASE WHEN regexp_full_match(k, '[0-9]+') THEN TRY_CAST(k AS BIGINT) END AS key_number,
+       dt AS date_text,
+       CASE WHEN regexp_full_match(dt, '[0-9]{8}') THEN CAST(try_strptime(dt, '%Y%m%d') AS DATE) END AS date_value,
+       CASE hp WHEN 'Y' THEN true WHEN 'N' THEN false END AS hp_flag,
+       CASE hp WHEN 'Y' THEN 'true' WHEN 'N' THEN 'false' END AS hp_text,
+       CASE WHEN json_type(raw_data, '$.product_problems') = 'ARRAY'
+            THEN CAST(json_array_length(raw_data, '$.product_problems') AS INTEGER) END AS n_product_problems
+FROM (SELECT raw_data, json_extract_string(raw_data, '$.mdr_report_key') AS k,
+             json_extract_string(raw_data, '$.date_received') AS dt,
+             json_extract_string(raw_data, '$.health_professional') AS hp
+      FROM raw_reports WHERE json_valid(raw_data) AND json_type(raw_data) = 'OBJECT')"""
+
+MANUFACTURER_ALIAS_AUDIT_SQL = "WITH " + _STAGING + r"""
+SELECT coalesce(manufacturer_name, 'Unknown') AS manufacturer_name, maker_raw AS raw_value,
+       count(*) AS n_rows, count(DISTINCT mdr_report_key) AS n_reports
+FROM stg_raw GROUP BY 1, 2"""
+
+BRAND_ALIAS_AUDIT_SQL = "WITH " + _STAGING + r"""
+SELECT brand_name, brand_raw AS raw_value, brand_rule_id AS rule_id,
+       count(*) AS n_rows, count(DISTINCT mdr_report_key) AS n_reports
+FROM stg_raw GROUP BY 1, 2, 3"""
+
+REPORT_SET_COMPARE_SQL = "WITH " + _STAGING + r""",
+old AS (SELECT DISTINCT mdr_report_key k FROM stg WHERE mdr_report_key IS NOT NULL AND loaded_at < TIMESTAMP '2025-01-01'),
+new AS (SELECT DISTINCT mdr_report_key k FROM stg WHERE mdr_report_key IS NOT NULL AND loaded_at >= TIMESTAMP '2025-01-01')
+SELECT 'both' AS set_name, (SELECT count(*) FROM (SELECT k FROM old INTERSECT SELECT k FROM new)) AS n_keys
+UNION ALL SELECT 'old_only', (SELECT count(*) FROM (SELECT k FROM old EXCEPT SELECT k FROM new))
+UNION ALL SELECT 'new_only', (SELECT count(*) FROM (SELECT k FROM new EXCEPT SELECT k FROM old))"""
+
+RAW_FRESHNESS_SQL = r"""
+SELECT product_code, max_loaded_at,
+       CAST(floor(date_diff('microsecond', max_loaded_at, TIMESTAMP '2025-12-31 00:00:00') / 3600000000.0) AS BIGINT) AS age_hours,
+       CASE WHEN floor(date_diff('microsecond', max_loaded_at, TIMESTAMP '2025-12-31 00:00:00') / 3600000000.0) > 336 THEN 'error'
+            WHEN floor(date_diff('microsecond', max_loaded_at, TIMESTAMP '2025-12-31 00:00:00') / 3600000000.0) > 168 THEN 'warn'
+            ELSE 'pass' END AS status
+FROM (SELECT split_part(regexp_extract(source_file, '[^/]*$'), '_', 1) AS product_code, max(loaded_at) AS max_loaded_at
+      FROM raw_reports GROUP BY 1)"""
+
+# ---- fact maintenance ----------------------------------------------------------
+
+_FACT_OLD_NEW = _STAGING + r""",
+fact_rows AS (
+  SELECT mdr_report_key AS event_key,
+    CASE WHEN date_received BETWEEN DATE '2020-01-01' AND DATE '2025-12-31'
+         THEN CAST(year(date_received) * 10000 + month(date_received) * 100 + day(date_received) AS INTEGER) END AS date_key,
+    md5(coalesce(manufacturer_name, 'Unknown') || '-' || brand_name || '-' || product_code) AS device_key,
+    md5(coalesce(manufacturer_name, 'Unknown')) AS manufacturer_key,
+    md5(coalesce(event_type, 'Unknown')) AS event_type_key,
+    patient_problems, product_problems, loaded_at, raw_data, health_professional
+  FROM stg_raw WHERE mdr_report_key IS NOT NULL
+),
+ranked_all AS (SELECT *, row_number() OVER (PARTITION BY event_key ORDER BY loaded_at DESC, raw_data DESC) AS rn FROM fact_rows),
+ranked_old AS (SELECT *, row_number() OVER (PARTITION BY event_key ORDER BY loaded_at DESC, raw_data DESC) AS rn
+               FROM fact_rows WHERE loaded_at < TIMESTAMP '2025-01-01'),
+ranked_new AS (SELECT *, row_number() OVER (PARTITION BY event_key ORDER BY loaded_at DESC, raw_data DESC) AS rn
+               FROM fact_rows WHERE loaded_at >= TIMESTAMP '2025-01-01'),
+f_all AS (SELECT * EXCLUDE (rn, raw_data, health_professional) FROM ranked_all WHERE rn = 1),
+f_old AS (SELECT * EXCLUDE (rn, raw_data, health_professional) FROM ranked_old WHERE rn = 1),
+f_new AS (SELECT * EXCLUDE (rn, raw_data) FROM ranked_new WHERE rn = 1)"""
+
+FACT_MERGE_COLUMNS_SQL = "WITH " + _FACT_OLD_NEW + r"""
+SELECT coalesce(t.event_key, b.event_key) AS event_key,
+       CASE WHEN t.event_key IS NULL THEN b.date_key ELSE t.date_key END AS date_key,
+       CASE WHEN t.event_key IS NULL THEN b.device_key ELSE t.device_key END AS device_key,
+       CASE WHEN t.event_key IS NULL THEN b.manufacturer_key ELSE t.manufacturer_key END AS manufacturer_key,
+       CASE WHEN t.event_key IS NULL THEN b.event_type_key ELSE t.event_type_key END AS event_type_key,
+       CASE WHEN b.event_key IS NULL THEN t.patient_problems ELSE b.patient_problems END AS patient_problems,
+       CASE WHEN b.event_key IS NULL THEN t.product_problems ELSE b.product_problems END AS product_problems,
+       CASE WHEN b.event_key IS NULL THEN t.loaded_at ELSE b.loaded_at END AS loaded_at
+FROM f_old t FULL OUTER JOIN f_new b ON t.event_key = b.event_key"""
+
+FACT_DELETE_INSERT_SQL = "WITH " + _FACT_OLD_NEW + r"""
+SELECT * FROM f_old WHERE event_key NOT IN (SELECT event_key FROM fact_rows WHERE loaded_at >= TIMESTAMP '2025-01-01')
+UNION ALL
+SELECT event_key, date_key, device_key, manufacturer_key, event_type_key, patient_problems, product_problems, loaded_at
+FROM fact_rows WHERE loaded_at >= TIMESTAMP '2025-01-01'"""
+
+FACT_MICROBATCH_SQL = "WITH " + _FACT_OLD_NEW + r"""
+SELECT * FROM f_old WHERE NOT coalesce(date_key >= 20241001 AND date_key < 20241101, false)
+UNION ALL
+SELECT * FROM f_all WHERE date_key >= 20241001 AND date_key < 20241101"""
+
+SCHEMA_EVOLUTION_MERGE_SQL = "WITH " + _FACT_OLD_NEW + r"""
+SELECT coalesce(t.event_key, b.event_key) AS event_key,
+       CASE WHEN b.event_key IS NULL THEN t.date_key ELSE b.date_key END AS date_key,
+       CASE WHEN b.event_key IS NULL THEN t.device_key ELSE b.device_key END AS device_key,
+       CASE WHEN b.event_key IS NULL THEN t.manufacturer_key ELSE b.manufacturer_key END AS manufacturer_key,
+       CASE WHEN b.event_key IS NULL THEN t.event_type_key ELSE b.event_type_key END AS event_type_key,
+       CASE WHEN b.event_key IS NULL THEN t.patient_problems ELSE b.patient_problems END AS patient_problems,
+       t.product_problems AS product_problems,
+       CASE WHEN b.event_key IS NULL THEN t.loaded_at ELSE b.loaded_at END AS loaded_at,
+       b.health_professional AS health_professional
+FROM f_old t FULL OUTER JOIN f_new b ON t.event_key = b.event_key"""
+
+INCREMENTAL_VS_FULL_DIFF_SQL = "WITH " + _FACT_OLD_NEW + r""",
+a AS (SELECT event_key, date_key, device_key, manufacturer_key, event_type_key, patient_problems, product_problems,
+             loaded_at, count(*) AS na FROM fact_rows GROUP BY ALL),
+e AS (SELECT *, count(*) AS ne FROM f_all GROUP BY ALL)
+SELECT CASE WHEN coalesce(na, 0) > coalesce(ne, 0) THEN 'actual_only' ELSE 'expected_only' END AS side,
+       CAST(abs(coalesce(na, 0) - coalesce(ne, 0)) AS BIGINT) AS n,
+       coalesce(a.event_key, e.event_key) AS event_key, coalesce(a.date_key, e.date_key) AS date_key,
+       coalesce(a.device_key, e.device_key) AS device_key, coalesce(a.manufacturer_key, e.manufacturer_key) AS manufacturer_key,
+       coalesce(a.event_type_key, e.event_type_key) AS event_type_key,
+       coalesce(a.patient_problems, e.patient_problems) AS patient_problems,
+       coalesce(a.product_problems, e.product_problems) AS product_problems,
+       coalesce(a.loaded_at, e.loaded_at) AS loaded_at
+FROM a FULL OUTER JOIN e ON a.event_key IS NOT DISTINCT FROM e.event_key AND a.date_key IS NOT DISTINCT FROM e.date_key
+  AND a.device_key IS NOT DISTINCT FROM e.device_key AND a.manufacturer_key IS NOT DISTINCT FROM e.manufacturer_key
+  AND a.event_type_key IS NOT DISTINCT FROM e.event_type_key AND a.patient_problems IS NOT DISTINCT FROM e.patient_problems
+  AND a.product_problems IS NOT DISTINCT FROM e.product_problems AND a.loaded_at IS NOT DISTINCT FROM e.loaded_at
+WHERE coalesce(na, 0) <> coalesce(ne, 0)"""
+
+# Each step merges the keys loaded from the previous load time to its own.
+INCREMENTAL_REPLAY_LOG_SQL = "WITH " + _STAGING + r""",
+kl AS (SELECT DISTINCT mdr_report_key AS k, loaded_at FROM stg WHERE mdr_report_key IS NOT NULL),
+steps AS (SELECT loaded_at AS t, lag(loaded_at) OVER (ORDER BY loaded_at) AS prev FROM (SELECT DISTINCT loaded_at FROM kl)),
+firsts AS (SELECT k, min(loaded_at) AS first_t FROM kl GROUP BY k),
+per_step AS (
+  SELECT s.t,
+    (SELECT count(DISTINCT k) FROM kl WHERE kl.loaded_at BETWEEN coalesce(s.prev, s.t) AND s.t) AS n_batch_keys,
+    (SELECT count(*) FROM firsts WHERE first_t = s.t) AS n_inserted,
+    (SELECT count(*) FROM firsts WHERE first_t <= s.t) AS n_fact_rows
+  FROM steps s
+)
+SELECT t AS loaded_at, n_batch_keys, n_inserted, n_batch_keys - n_inserted AS n_updated, n_fact_rows FROM per_step"""
+
+_VERSIONS = _FACT_OLD_NEW + r""",
+versions AS (
+  SELECT * EXCLUDE (rn, raw_data, health_professional) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_key, loaded_at ORDER BY raw_data DESC) AS rn FROM fact_rows)
+  WHERE rn = 1
+)"""
+
+REPORT_HISTORY_TIMESTAMP_SQL = "WITH " + _VERSIONS + r"""
+SELECT md5(event_key || '|' || strftime(loaded_at, '%Y-%m-%d %H:%M:%S.%f')) AS scd_id, event_key, date_key, device_key,
+       manufacturer_key, event_type_key, patient_problems, product_problems, loaded_at AS updated_at,
+       loaded_at AS valid_from, lead(loaded_at) OVER (PARTITION BY event_key ORDER BY loaded_at) AS valid_to
+FROM versions"""
+
+REPORT_HISTORY_CHECK_SQL = "WITH " + _VERSIONS + r""",
+flagged AS (
+  SELECT *, lag(loaded_at) OVER w IS NULL
+     OR lag(date_key) OVER w IS DISTINCT FROM date_key OR lag(device_key) OVER w IS DISTINCT FROM device_key
+     OR lag(manufacturer_key) OVER w IS DISTINCT FROM manufacturer_key OR lag(event_type_key) OVER w IS DISTINCT FROM event_type_key
+     OR lag(patient_problems) OVER w IS DISTINCT FROM patient_problems OR lag(product_problems) OVER w IS DISTINCT FROM product_problems
+     AS opens
+  FROM versions WINDOW w AS (PARTITION BY event_key ORDER BY loaded_at)
+)
+SELECT md5(event_key || '|' || strftime(loaded_at, '%Y-%m-%d %H:%M:%S.%f')) AS scd_id, event_key, date_key, device_key,
+       manufacturer_key, event_type_key, patient_problems, product_problems, loaded_at AS updated_at,
+       loaded_at AS valid_from, lead(loaded_at) OVER (PARTITION BY event_key ORDER BY loaded_at) AS valid_to
+FROM flagged WHERE opens"""
+
+APPROX_TOP_PROBLEM_TERMS_SQL = "WITH " + _STAGING + r""",
+t AS (
+  SELECT 'patient' AS kind, trim(unnest(string_split(patient_problems, ',')), ' ') AS problem_term FROM stg WHERE patient_problems IS NOT NULL
+  UNION ALL
+  SELECT 'product', trim(unnest(string_split(product_problems, ',')), ' ') FROM stg WHERE product_problems IS NOT NULL
+),
+c AS (SELECT kind, problem_term, count(*) AS n_terms FROM t WHERE problem_term <> '' GROUP BY 1, 2)
+SELECT kind, problem_term, n_terms FROM c
+WHERE n_terms >= 0.01 * (SELECT sum(n_terms) FROM c c2 WHERE c2.kind = c.kind)"""

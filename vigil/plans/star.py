@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import dimensions as dims
-from ..operators.fact import FACT_COLUMNS
+from ..operators.fact import FACT_COLUMNS, fact_columns, latest_reports
 from ..operators.problems import classify_terms, primary_category, problem_terms as split_problem_terms
 from ..storage import run_folder, write_table
 from .context import Project
@@ -51,11 +51,20 @@ def publish_dimensions(p: Project, stg: DataFrame, root: str) -> dict[str, DataF
 
 
 def fct_full_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the fact from scratch, write it and the four dimensions it refers to."""
+    """Build the fact from scratch, write it and the four dimensions it refers to.
+
+    Staging is computed once and kept for the five outputs; it is released
+    before the job returns."""
     p = Project(spark, folder)
     root = run_folder(spark, "fct_full_build")
-    publish_dimensions(p, p.stg(), root)
-    return write_table(p.fact(), "fct_adverse_events", path=f"{root}/fct_adverse_events").select(*FACT_COLUMNS)
+    staged = p.staged().persist()
+    try:
+        publish_dimensions(p, staged, root)
+        fact = latest_reports(staged).select(*fact_columns(p.calendar_start, p.as_of))
+        out = write_table(fact, "fct_adverse_events", path=f"{root}/fct_adverse_events")
+    finally:
+        staged.unpersist()
+    return out.select(*FACT_COLUMNS)
 
 
 def _write_by_cohort_kind(df: DataFrame, name: str, root: str, columns: list[str]) -> DataFrame:
