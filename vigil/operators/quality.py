@@ -124,13 +124,14 @@ def table_diff(actual: DataFrame, expected: DataFrame) -> DataFrame:
     cols = actual.columns
     a = actual.groupBy(*cols).agg(F.count(F.lit(1)).alias("_a"))
     e = expected.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_e"))
+    e = e.select(*[F.col(c).alias(f"_e_{i}") for i, c in enumerate(cols)], "_e")
     cond = None
-    for c in cols:
-        x = a[c].eqNullSafe(e[c])
+    for i, c in enumerate(cols):
+        x = F.col(c).eqNullSafe(F.col(f"_e_{i}"))
         cond = x if cond is None else cond & x
     j = a.join(e, cond, "full_outer")
     diff = F.coalesce(F.col("_a"), F.lit(0)) - F.coalesce(F.col("_e"), F.lit(0))
-    vals = [F.coalesce(a[c], e[c]).alias(c) for c in cols]
+    vals = [F.when(F.col("_a").isNotNull(), F.col(c)).otherwise(F.col(f"_e_{i}")).alias(c) for i, c in enumerate(cols)]
     return (j.select(diff.alias("_d"), *vals).filter(F.col("_d") != 0)
             .select(F.when(F.col("_d") > 0, "actual_only").otherwise("expected_only").alias("side"),
                     F.abs(F.col("_d")).cast("bigint").alias("n"), *cols))
