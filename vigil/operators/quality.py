@@ -118,6 +118,11 @@ def enforce_contract(df: DataFrame, declared: dict[str, str]) -> DataFrame:
     return df
 
 
+def write_with_contract(df: DataFrame, declared: dict[str, str], path: str) -> None:
+    """Write ``df`` to ``path`` only if its schema matches the contract."""
+    enforce_contract(df, declared).write.mode("overwrite").parquet(path)
+
+
 def table_diff(actual: DataFrame, expected: DataFrame) -> DataFrame:
     """Rows whose copies differ between two tables, as multisets (NULL equals
     NULL): ``side`` and ``n``, the surplus count on that side."""

@@ -217,9 +217,9 @@ def load_files(raw: DataFrame, landing: DataFrame, run_time: dt.datetime) -> tup
     files = checked_files(latest_versions(landing))
     accepted = files.filter(F.col("accepted"))
     new_rows = file_rows(accepted, run_time)
-    record = files.select("file_key", "landed_at", "accepted", "reason",
-                          F.when(element_texts(F.col("body")).isNotNull(), F.size(element_texts(F.col("body"))))
-                          .cast("bigint").alias("n_in_file"))
+    n_in_file = F.when(element_texts(F.col("body")).isNotNull(), F.size(element_texts(F.col("body")))).cast("bigint")
+    record = files.select("file_key", "landed_at", "accepted", "reason", n_in_file.alias("n_in_file"),
+                          F.when(F.col("accepted"), n_in_file).otherwise(F.lit(0)).cast("bigint").alias("n_loaded"))
     return replace_files(raw, new_rows, accepted), record
 
 

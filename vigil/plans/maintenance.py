@@ -12,7 +12,8 @@ from ..functions.dates import parse_yyyymmdd
 from ..operators import merge as M
 from ..operators.fact import FACT_COLUMNS, fact_columns, fact_rows_without_dedup, high_water_mark, latest_reports, since
 from ..operators.problems import classify_terms, primary_category, problem_terms
-from ..operators.quality import Check, contract_problems, freshness, quality_report, table_diff
+from ..operators.quality import (Check, ContractError, contract_problems, freshness, quality_report, table_diff,
+                                 write_with_contract)
 from ..operators.raw import file_parts
 from ..sources.reports import with_report
 from ..storage import run_folder, write_table
@@ -175,6 +176,10 @@ def schema_contract_check(spark: SparkSession, folder: str) -> DataFrame:
     a write guarded by the contract is refused while any exist."""
     raw = Project(spark, folder).tables.raw_reports
     rows = contract_problems(raw.schema, RAW_CONTRACT)
+    try:
+        write_with_contract(raw, RAW_CONTRACT, f"{run_folder(spark, 'schema_contract_check')}/raw_reports")
+    except ContractError:
+        pass
     return spark.createDataFrame(rows, "column_name string, problem string, expected_type string, actual_type string")
 
 
