@@ -143,3 +143,15 @@ def test_extensions(spark, sf001):
         assert r.week_key == (r.date_received - dt.timedelta(days=(r.date_received.isoweekday() % 7))).strftime("%Y%m%d")
     model = extensions.dataframe_model(spark, sf001)
     assert spark.catalog.tableExists("monthly_code_counts") and model.count() > 0
+
+
+def test_raw_store_loads_equal_whole_table_replacement(spark, sf001):
+    p = Project(spark, sf001)
+    want, _ = load_files(p.tables.raw_reports, p.tables.landing_files, RUN)
+    got = ingest.load_landing_files(spark, sf001)
+    assert got.columns == ["raw_data", "loaded_at", "source_file"]
+    assert bag(got) == bag(want)
+    replaced = ingest.raw_replace_window_range(spark, sf001)
+    assert replaced.columns == ["raw_data", "loaded_at", "source_file"]
+    in_range = F.col("source_file").rlike(r"_202508(0[3-9]|1[0-9]|2[0-4])_")
+    assert bag(replaced.filter(~in_range)) == bag(p.tables.raw_reports.filter(~in_range))

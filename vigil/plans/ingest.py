@@ -15,6 +15,7 @@ from ..operators.raw import RAW_COLUMNS, file_parts, keyed_objects, replace_file
 from ..operators.rules import brand_rule_id, load_name_rules, standardize_brand, standardize_manufacturer
 from ..sources.api import PAGE_LIMIT, file_key, parse_page, unwrap_pages, weekly_windows
 from ..sources.landing import checked_files, element_texts, file_rows, latest_versions
+from ..sources.raw_store import RawStore
 from ..sources.reports import any_device_code, first_device, parse_report, with_report
 from ..storage import run_folder, write_table
 from .context import RUN_TIME, Project
@@ -223,22 +224,39 @@ def load_files(raw: DataFrame, landing: DataFrame, run_time: dt.datetime) -> tup
     return replace_files(raw, new_rows, accepted), record
 
 
+def load_into_store(store: RawStore, landing: DataFrame, run_time: dt.datetime, load: int,
+                    record_path: str) -> DataFrame:
+    """Load the latest version of every landed file into ``store`` as one
+    load: accepted files replace their rows, rejected files (with a reason)
+    change nothing. Writes a per-file record and returns the new raw table."""
+    files = checked_files(latest_versions(landing))
+    n_in_file = F.when(element_texts(F.col("body")).isNotNull(), F.size(element_texts(F.col("body")))).cast("bigint")
+    record = files.select("file_key", "landed_at", "accepted", "reason", n_in_file.alias("n_in_file"),
+                          F.when(F.col("accepted"), n_in_file).otherwise(F.lit(0)).cast("bigint").alias("n_loaded"))
+    record.write.mode("overwrite").parquet(record_path)
+    accepted = files.filter(F.col("accepted"))
+    return store.replace(load, file_rows(accepted, run_time), accepted)
+
+
 def load_landing_files(spark: SparkSession, folder: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
     """Load landed files idempotently: each accepted file replaces its earlier
-    raw rows as one unit; rejected files are quarantined and change nothing."""
+    raw rows as one unit; rejected files are quarantined and change nothing.
+    Only the rows of the loaded files are written (see ``RawStore``)."""
     t = Project(spark, folder).tables
-    new_raw, record = load_files(t.raw_reports, t.landing_files, run_time)
     root = run_folder(spark, "load_landing_files")
-    record = write_table(record, "load_record", path=f"{root}/record")
-    write_table(record.filter(~F.col("accepted")), "rejected_files", path=f"{root}/rejected")
-    return write_table(new_raw, "raw_reports", path=f"{root}/raw_reports")
+    store = RawStore(spark, f"{root}/raw_reports", t.raw_reports)
+    new_raw = load_into_store(store, t.landing_files, run_time, 1, f"{root}/record")
+    spark.read.parquet(f"{root}/record").filter(~F.col("accepted")).write.parquet(f"{root}/rejected")
+    return new_raw
 
 
 def raw_append(spark: SparkSession, folder: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
-    """Append every report of the latest landed files without removing rows."""
+    """Append every report of the latest landed files without removing rows:
+    only the new rows are written, next to the untouched raw table."""
     t = Project(spark, folder).tables
     new_rows = file_rows(checked_files(latest_versions(t.landing_files)), run_time)
-    return t.raw_reports.select(*RAW_COLUMNS).unionByName(new_rows)
+    added = write_table(new_rows, "raw_reports_appended", path=f"{run_folder(spark, 'raw_append')}/appended")
+    return t.raw_reports.select(*RAW_COLUMNS).unionByName(added.select(*RAW_COLUMNS))
 
 
 def raw_replace_window_range(spark: SparkSession, folder: str, first: dt.date = REPLACE_FIRST,
@@ -246,10 +264,18 @@ def raw_replace_window_range(spark: SparkSession, folder: str, first: dt.date =
     """Replace all raw rows of files whose window starts in [first, last] by the
     landed versions of those files."""
     t = Project(spark, folder).tables
-    in_range = lambda key: file_parts(key)["window_start"].between(F.lit(first), F.lit(last))
-    kept = t.raw_reports.filter(~F.coalesce(in_range(F.col("source_file")), F.lit(False)))
-    files = checked_files(latest_versions(t.landing_files)).filter(in_range(F.col("file_key")))
-    return kept.select(*RAW_COLUMNS).unionByName(file_rows(files, run_time))
+
+    def in_range(key):
+        return F.coalesce(file_parts(key)["window_start"].between(F.lit(first), F.lit(last)), F.lit(False))
+
+    files = checked_files(latest_versions(t.landing_files)).filter(in_range(F.col("file_key")) & F.col("accepted"))
+    cleared = (t.raw_reports.filter(in_range(F.col("source_file")))
+               .select(F.col("source_file").alias("file_key")).distinct()
+               .withColumn("landed_at", F.lit(None).cast("timestamp_ntz")))
+    replaced = files.select("file_key", "landed_at").unionByName(
+        cleared.join(files.select("file_key"), "file_key", "left_anti"))
+    store = RawStore(spark, f"{run_folder(spark, 'raw_replace_window_range')}/raw_reports", t.raw_reports)
+    return store.replace(1, file_rows(files, run_time), replaced)
 
 
 # ---- raw-level audits ---------------------------------------------------------

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.quality import quality_report
-from ..operators.raw import RAW_COLUMNS, replace_files
 from ..sources.landing import checked_files, file_rows, latest_versions
+from ..sources.raw_store import RawStore
 from ..storage import exists, list_names, shared_dir, touch
 from .context import RUN_TIME, Project
-from .ingest import STATUS_COLUMNS, landed_files, window_status
+from .ingest import STATUS_COLUMNS, landed_files, load_into_store, window_status
 from .maintenance import publish_transform, quality_checks
 
 
@@ -52,9 +52,10 @@ def weekly_run(spark: SparkSession, folder: str, windows: list[dt.date] | None =
     root = run_root(spark, "weekly_run", folder, sorted(map(str, windows or [])), run_time)
     status = step(spark, root, "windows", lambda: window_status(pages, p.tables.product_codes))
     landing = step(spark, root, "landing", lambda: landed_files(status, run_time))
-    files = checked_files(latest_versions(landing))
-    raw = step(spark, root, "raw", lambda: replace_files(
-        p.tables.raw_reports, file_rows(files, run_time), files.filter(F.col("accepted"))))
+    store = RawStore(spark, f"{root}/raw_reports", p.tables.raw_reports)
+    if not exists(spark, f"{root}/raw_reports/_commits/1"):
+        load_into_store(store, landing, run_time, 1, f"{root}/load_record")
+    raw = store.table()
     if not exists(spark, f"{root}/published/_DONE"):
         tables, _ = publish_transform(p, raw, f"{root}/published/tables")
         quality_report(tables, quality_checks()).write.mode("overwrite").parquet(f"{root}/published/tests")
@@ -111,10 +112,14 @@ def backfill_run(spark: SparkSession, folder: str, run_time: dt.datetime = RUN_T
     chunks = spark.read.parquet(f"{root}/chunks/*/data") if keys else None
     if chunks is None:
         return spark.createDataFrame([], "file_key string, source string, n_loaded bigint")
-    accepted = chunks.filter(F.col("raw_data").isNull() & F.col("accepted")).select("file_key").distinct()
+    accepted = (chunks.filter(F.col("raw_data").isNull() & F.col("accepted")).select("file_key").distinct()
+                .withColumn("landed_at", F.lit(None).cast("timestamp_ntz")))
     new_rows = chunks.filter(F.col("raw_data").isNotNull()).select(
         "raw_data", "loaded_at", F.col("file_key").alias("source_file"))
-    raw = step(spark, root, "raw", lambda: replace_files(p.tables.raw_reports, new_rows, accepted).select(*RAW_COLUMNS))
+    store = RawStore(spark, f"{root}/raw_reports", p.tables.raw_reports)
+    if not exists(spark, f"{root}/raw_reports/_commits/1"):
+        store.replace(1, new_rows, accepted)
+    raw = store.table()
     if not exists(spark, f"{root}/published/_DONE"):
         publish_transform(p, raw, f"{root}/published/tables")
         touch(spark, f"{root}/published/_DONE")
