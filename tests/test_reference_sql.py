@@ -2,7 +2,7 @@
 
 import pytest
 
-from vigil.plans import dashboard, estimates, history, ingest, maintenance, star
+from vigil.plans import coverage, dashboard, estimates, history, ingest, maintenance, star
 from vigil.plans import reference_sql as R
 
 from .conftest import assert_same_rows
@@ -60,6 +60,9 @@ PAIRS = [
     (history.report_history_timestamp, R.REPORT_HISTORY_TIMESTAMP_SQL),
     (history.report_history_check, R.REPORT_HISTORY_CHECK_SQL),
     (estimates.approx_top_problem_terms, R.APPROX_TOP_PROBLEM_TERMS_SQL),
+    (coverage.report_completeness, R.REPORT_COMPLETENESS_SQL),
+    (coverage.event_type_variants, R.EVENT_TYPE_VARIANTS_SQL),
+    (coverage.weekly_signal_spikes_by_code, R.WEEKLY_SIGNAL_SPIKES_BY_CODE_SQL),
 ]
 
 

@@ -598,3 +598,33 @@ t AS (
 c AS (SELECT kind, problem_term, count(*) AS n_terms FROM t WHERE problem_term <> '' GROUP BY 1, 2)
 SELECT kind, problem_term, n_terms FROM c
 WHERE n_terms >= 0.01 * (SELECT sum(n_terms) FROM c c2 WHERE c2.kind = c.kind)"""
+
+REPORT_COMPLETENESS_SQL = "WITH " + _STAGING + r"""
+SELECT product_code, count(*) AS n_rows,
+  avg(CASE WHEN mdr_report_key IS NULL THEN 1.0 ELSE 0.0 END)::DOUBLE AS no_key,
+  avg(CASE WHEN date_received IS NULL THEN 1.0 ELSE 0.0 END)::DOUBLE AS no_date,
+  avg(CASE WHEN brand_name = 'Unknown' THEN 1.0 ELSE 0.0 END)::DOUBLE AS unknown_brand,
+  avg(CASE WHEN manufacturer_name IS NULL THEN 1.0 ELSE 0.0 END)::DOUBLE AS no_manufacturer,
+  avg(CASE WHEN event_type IS NULL THEN 1.0 ELSE 0.0 END)::DOUBLE AS no_event_type,
+  avg(CASE WHEN patient_problems IS NULL THEN 1.0 ELSE 0.0 END)::DOUBLE AS no_patient_problems,
+  avg(CASE WHEN product_problems IS NULL THEN 1.0 ELSE 0.0 END)::DOUBLE AS no_product_problems
+FROM stg GROUP BY product_code"""
+
+EVENT_TYPE_VARIANTS_SQL = "WITH " + _FACT + r"""
+SELECT event_type, severity_rank,
+       CASE event_type WHEN 'Death' THEN 'death' WHEN 'Injury' THEN 'injury' END AS cohort, count(*) AS n_events
+FROM star GROUP BY event_type, severity_rank"""
+
+WEEKLY_SIGNAL_SPIKES_BY_CODE_SQL = "WITH " + _WEEKLY + r""",
+filled AS (
+  SELECT c.product_code, s.week_start, s.week_index,
+         (SELECT count(*) FROM dated x WHERE x.product_code = c.product_code AND x.wk = s.week_start) AS n_events
+  FROM (SELECT DISTINCT product_code FROM dated) c, series s
+),
+based AS (
+  SELECT *, avg(n_events) OVER (PARTITION BY product_code ORDER BY week_index
+                                ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS baseline
+  FROM filled
+)
+SELECT product_code, week_start, CAST(n_events AS BIGINT) AS n_events, CAST(baseline AS DOUBLE) AS baseline
+FROM based WHERE week_index > 8 AND n_events >= 10 AND n_events > 3 * baseline"""
