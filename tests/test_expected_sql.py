@@ -3,7 +3,7 @@
 import pytest
 
 from vigil.plans import coverage, dashboard, estimates, history, ingest, maintenance, star
-from vigil.plans import reference_sql as R
+from vigil.plans import expected_sql as R
 
 from .conftest import assert_same_rows
 
@@ -67,7 +67,7 @@ PAIRS = [
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
-def test_job_matches_reference_sql(spark, sf001, job, sql):
+def test_job_matches_expected_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
 
 
@@ -76,5 +76,5 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
     (star.fct_full_build, R.FACT_SQL),
     (star.primary_problem_category, R.PRIMARY_PROBLEM_CATEGORY_SQL),
 ], ids=["staging", "fact", "primary"])
-def test_odd_tables_match_reference_sql(spark, odd, job, sql):
+def test_odd_tables_match_expected_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)

@@ -15,7 +15,7 @@ from ..operators.rules import RuleSet, load_rule_sets
 from ..operators.staging import STAGING_COLUMNS, stage_reports
 from ..sources.tables import Tables
 
-# The run time used by jobs that load or judge data "now".
+# The run time used by jobs that load data or measure its age "now".
 RUN_TIME = dt.datetime(2025, 12, 31, 0, 0, 0)
 # Loads before this instant form the existing ("old") batch in incremental jobs.
 BATCH_CUTOFF = dt.datetime(2025, 1, 1, 0, 0, 0)

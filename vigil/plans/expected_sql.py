@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB that states what several jobs return.
+"""Expected results of many jobs, stated as DuckDB SQL.
 
 Each constant is a complete query over the project tables registered as views
 under their own names (``raw_reports``, ``name_rules``, ...). The tests run
