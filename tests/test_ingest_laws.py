@@ -155,3 +155,21 @@ def test_raw_store_loads_equal_whole_table_replacement(spark, sf001):
     assert replaced.columns == ["raw_data", "loaded_at", "source_file"]
     in_range = F.col("source_file").rlike(r"_202508(0[3-9]|1[0-9]|2[0-4])_")
     assert bag(replaced.filter(~in_range)) == bag(p.tables.raw_reports.filter(~in_range))
+
+
+def test_fact_store_upserts_equal_full_build_and_rewrite_only_touched_months(spark, sf001, tmp_path):
+    from vigil.sources.fact_store import FactStore
+    p = Project(spark, sf001)
+    raw = p.tables.raw_reports
+    times = sorted(r.loaded_at for r in raw.select("loaded_at").distinct().collect())
+    cuts = [times[len(times) // 3], times[2 * len(times) // 3]]
+    store = FactStore.create(p.fact(raw.filter(F.col("loaded_at") < cuts[0])), str(tmp_path / "fct"))
+    for i, cut in enumerate(cuts + [None], start=1):
+        part = raw.filter(F.col("loaded_at") >= cuts[i - 2]) if i > 1 else raw.filter(F.col("loaded_at") >= cuts[0])
+        part = part if cut is None else part.filter(F.col("loaded_at") < cut)
+        mark = store.table().agg(F.max("loaded_at")).first()[0]
+        store.upsert(i, p.fact(part.filter(F.col("loaded_at") >= mark)))
+    assert bag(store.table()) == bag(p.fact())
+    months = store.registry().count()
+    all_months = p.fact().select((F.coalesce((F.col("date_key") / 100).cast("int"), F.lit(-1)))).distinct().count()
+    assert 0 < months <= all_months

@@ -16,6 +16,7 @@ from ..operators.quality import (Check, ContractError, contract_problems, freshn
                                  write_with_contract)
 from ..operators.raw import file_parts
 from ..sources.reports import with_report
+from ..sources.fact_store import FactStore
 from ..storage import run_folder, write_table
 from .context import BATCH_CUTOFF, RUN_TIME, Project
 from .star import publish_dimensions
@@ -45,14 +46,20 @@ def incremental_fact(p: Project, target: DataFrame | None, raw: DataFrame | None
     return M.upsert(target, batch, "event_key")
 
 
+def upsert_since_high_water(p: Project, store: FactStore, load: int, raw: DataFrame | None = None) -> DataFrame:
+    """Merge into a stored fact the staged rows loaded at or after its latest
+    load time; only the months the batch touches are rewritten."""
+    raw = p.tables.raw_reports if raw is None else raw
+    mark = high_water_mark(store.table())
+    return store.upsert(load, p.fact(since(raw, mark)))
+
+
 def fct_incremental_upsert(spark: SparkSession, folder: str, cutoff: dt.datetime = BATCH_CUTOFF) -> DataFrame:
     """Bring a fact built from the loads before ``cutoff`` up to date by merging
     only rows loaded at or after its latest load time."""
     p = Project(spark, folder)
-    root = run_folder(spark, "fct_incremental_upsert")
-    existing = write_table(p.fact(_old(p, cutoff)), "fct_adverse_events", path=f"{root}/v1")
-    merged = incremental_fact(p, existing)
-    return write_table(merged, "fct_adverse_events", path=f"{root}/v2").select(*FACT_COLUMNS)
+    store = FactStore.create(p.fact(_old(p, cutoff)), f"{run_folder(spark, 'fct_incremental_upsert')}/fct")
+    return upsert_since_high_water(p, store, 1).select(*FACT_COLUMNS)
 
 
 def fact_merge_columns(spark: SparkSession, folder: str, cutoff: dt.datetime = BATCH_CUTOFF) -> DataFrame:

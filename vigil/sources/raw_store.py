@@ -16,25 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..storage import exists, list_names, touch
+from ..storage import commit_version, exists, latest_version
 
 RAW_COLUMNS = ["raw_data", "loaded_at", "source_file"]
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(n) for n in list_names(spark, f"{root}/_commits") if n.isdigit())
-
-
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    ids = [i for i in _versions(spark, root) if before is None or i < before]
-    return spark.read.parquet(f"{root}/v={ids[-1]:012d}") if ids else None
-
-
-def commit_version(df: DataFrame, root: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/v={version:012d}")
-    touch(df.sparkSession, f"{root}/_commits/{version}")
-
-
 class RawStore:
     """A raw table under ``root`` over the read-only ``base`` table."""
 

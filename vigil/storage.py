@@ -96,10 +96,28 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, f"_work/{name}")
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions of a versioned folder whose commit marker exists, ascending."""
+    return sorted(int(n) for n in list_names(spark, f"{root}/_commits") if n.isdigit())
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed version of ``root`` (below ``before`` if given), or None."""
+    ids = [i for i in committed_versions(spark, root) if before is None or i < before]
+    return spark.read.parquet(f"{root}/v={ids[-1]:012d}") if ids else None
+
+
+def commit_version(df: DataFrame, root: str, version: int) -> None:
+    """Write ``df`` as version ``version`` of ``root``, then mark it committed.
+    Rewriting a version (a replayed step) overwrites it with the same rows."""
+    df.write.mode("overwrite").parquet(f"{root}/v={version:012d}")
+    touch(df.sparkSession, f"{root}/_commits/{version}")
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for the tables and checkpoints of one run of job ``name``."""
     return f"{shared_dir(spark).rstrip('/')}/runs/{name}/{uuid.uuid4().hex}"
 
 
 __all__ = ["shared_dir", "new_location", "write_table", "exists", "list_names", "touch",
-           "run_folder", "local_path", "materialize"]
+           "run_folder", "local_path", "materialize", "latest_version", "commit_version", "committed_versions"]
