@@ -60,6 +60,8 @@ PAIRS = [
     (history.report_history_timestamp, R.REPORT_HISTORY_TIMESTAMP_SQL),
     (history.report_history_check, R.REPORT_HISTORY_CHECK_SQL),
     (estimates.approx_top_problem_terms, R.APPROX_TOP_PROBLEM_TERMS_SQL),
+    (ingest.load_audit, R.LOAD_AUDIT_SQL),
+    (ingest.extract_weekly_reports, R.EXTRACT_WEEKLY_REPORTS_SQL),
     (coverage.report_completeness, R.REPORT_COMPLETENESS_SQL),
     (coverage.event_type_variants, R.EVENT_TYPE_VARIANTS_SQL),
     (coverage.weekly_signal_spikes_by_code, R.WEEKLY_SIGNAL_SPIKES_BY_CODE_SQL),

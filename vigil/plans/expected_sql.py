@@ -628,3 +628,73 @@ based AS (
 )
 SELECT product_code, week_start, CAST(n_events AS BIGINT) AS n_events, CAST(baseline AS DOUBLE) AS baseline
 FROM based WHERE week_index > 8 AND n_events >= 10 AND n_events > 3 * baseline"""
+
+# ---- landed files and API pages -------------------------------------------------
+
+LOAD_AUDIT_SQL = r"""
+WITH latest AS (
+  SELECT file_key, landed_at, body, n_versions FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_key ORDER BY landed_at DESC) AS rn,
+           count(*) OVER (PARTITION BY file_key) AS n_versions
+    FROM landing_files) WHERE rn = 1
+),
+checked AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM latest
+),
+arrays AS (
+  SELECT *, CASE WHEN json_type(j) = 'ARRAY' THEN j END AS arr FROM checked
+),
+file_keys AS (
+  SELECT DISTINCT file_key, json_extract_string(e, '$.mdr_report_key') AS k
+  FROM (SELECT file_key, unnest(CAST(arr AS JSON[])) AS e FROM arrays WHERE arr IS NOT NULL)
+  WHERE json_extract_string(e, '$.mdr_report_key') IS NOT NULL
+),
+raw AS (
+  SELECT source_file,
+         CASE WHEN json_type(j) = 'OBJECT' THEN json_extract_string(j, '$.mdr_report_key') END AS k
+  FROM (SELECT source_file, CASE WHEN json_valid(raw_data) THEN raw_data END AS j FROM raw_reports)
+  WHERE source_file IN (SELECT file_key FROM latest)
+)
+SELECT a.file_key, a.landed_at, CAST(a.n_versions AS INTEGER) AS n_versions,
+       CASE WHEN a.arr IS NOT NULL THEN CAST(json_array_length(a.arr) AS BIGINT) END AS n_in_file,
+       (SELECT count(*) FROM raw r WHERE r.source_file = a.file_key) AS n_raw_rows,
+       (SELECT count(DISTINCT k) FROM raw r WHERE r.source_file = a.file_key) AS n_raw_reports,
+       CASE WHEN a.arr IS NOT NULL THEN
+         (SELECT count(*) FROM file_keys f WHERE f.file_key = a.file_key
+            AND f.k NOT IN (SELECT k FROM raw r WHERE r.source_file = a.file_key AND k IS NOT NULL)) END AS n_new
+FROM arrays a"""
+
+EXTRACT_WEEKLY_REPORTS_SQL = r"""
+WITH windows AS (SELECT DISTINCT product_code, window_start, window_end FROM api_pages),
+replies AS (
+  SELECT product_code, window_start, bool_or(http_status = 200) AS any200, bool_or(http_status = 404) AS any404
+  FROM api_pages GROUP BY 1, 2
+),
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_code, window_start, page_skip ORDER BY fetched_at DESC) AS rn
+    FROM api_pages WHERE http_status = 200) WHERE rn = 1
+),
+pages AS (
+  SELECT product_code, window_start, page_skip,
+         CAST(json_extract(body, '$.meta.results.total') AS BIGINT) AS total,
+         (SELECT count(*) FROM (SELECT unnest(CAST(json_extract(body, '$.results') AS JSON[])) AS e)
+          WHERE json_type(e) = 'OBJECT') AS n_obj
+  FROM kept
+),
+per AS (
+  SELECT product_code, window_start, count(*) AS n_pages, sum(n_obj) AS n_received,
+         max(CASE WHEN page_skip = 0 THEN total END) AS total0
+  FROM pages GROUP BY 1, 2
+)
+SELECT c.folder || '/' || w.product_code || '_' || strftime(w.window_start, '%Y%m%d') || '_'
+         || strftime(w.window_end - INTERVAL 1 DAY, '%Y%m%d') || '.json' AS file_key,
+       w.product_code, w.window_start,
+       CASE WHEN NOT r.any200 AND r.any404 THEN 0 WHEN NOT r.any200 THEN NULL ELSE p.total0 END AS n_expected,
+       CAST(coalesce(p.n_pages, 0) AS INTEGER) AS n_pages,
+       CAST(coalesce(p.n_received, 0) AS BIGINT) AS n_received,
+       CASE WHEN NOT r.any200 AND r.any404 THEN 'empty' WHEN NOT r.any200 THEN 'failed'
+            WHEN p.n_received >= p.total0 THEN 'complete' ELSE 'short' END AS status
+FROM windows w JOIN replies r USING (product_code, window_start)
+LEFT JOIN per p USING (product_code, window_start)
+LEFT JOIN product_codes c USING (product_code)"""
