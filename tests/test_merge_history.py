@@ -135,3 +135,19 @@ def test_contract_and_diff(spark, frames):
     actual = t.unionByName(t.limit(1))
     d = bag(table_diff(actual, t.union(b)))
     assert d == Counter([("actual_only", 1, "1", "x", 1)] + [("expected_only", 1, *r) for r in BATCH])
+
+
+def test_merge_with_extra_predicate_and_stored_failures(spark, frames):
+    from vigil.operators.quality import store_failures
+    t, b = frames
+    got = bag(M.merge_columns(t, b, "k", update=["a", "b"], predicates=[F.col("b.b") > F.col("t.b") * 100]))
+    assert ("2", None, 2) in got and ("2", "y", 20) in got
+    stored = store_failures(t, "not_null_k", where=F.col("k").isNull(), limit=5)
+    assert bag(stored) == Counter([(None, "n", 0)])
+
+
+def test_history_with_sentinel(spark):
+    from vigil.operators.history import history_initial
+    far = dt.datetime(9999, 12, 31)
+    h = history_initial(spark.createDataFrame(VERSIONS[:1], V), "k", "t", ["v"], open_until=far)
+    assert [r.valid_to for r in h.collect()] == [far]

@@ -49,11 +49,13 @@ def build_history(versions: DataFrame, key: str, time_col: str, columns: list[st
         F.lead(time_col).over(w2).alias("valid_to"))
 
 
-def history_initial(snapshot: DataFrame, key: str, time_col: str, columns: list[str]) -> DataFrame:
-    """A new history: every snapshot row opens a version."""
+def history_initial(snapshot: DataFrame, key: str, time_col: str, columns: list[str],
+                    open_until=None) -> DataFrame:
+    """A new history: every snapshot row opens a version. Open versions end at
+    NULL, or at the sentinel time ``open_until`` when given."""
     return snapshot.select(scd_id(F.col(key), F.col(time_col)).alias("scd_id"), key, *columns,
                            F.col(time_col).alias("updated_at"), F.col(time_col).alias("valid_from"),
-                           F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+                           F.lit(open_until).cast("timestamp_ntz").alias("valid_to"))
 
 
 def history_apply(history: DataFrame, snapshot: DataFrame, key: str, time_col: str, columns: list[str],

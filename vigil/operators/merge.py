@@ -26,11 +26,13 @@ def upsert(target: DataFrame, batch: DataFrame, keys) -> DataFrame:
 
 
 def merge_columns(target: DataFrame, batch: DataFrame, keys, *, update: list[str] | None = None,
-                  exclude: list[str] | None = None, null_safe: bool = False) -> DataFrame:
+                  exclude: list[str] | None = None, null_safe: bool = False,
+                  predicates: list[Column] | None = None) -> DataFrame:
     """Merge updating only some columns of matched rows: ``update`` lists them,
     or ``exclude`` lists the columns to keep (not both). New keys are inserted
     whole; target rows without a match stay. ``null_safe`` matches a single
-    key NULL to NULL."""
+    key NULL to NULL. ``predicates`` are extra match conditions over the
+    aliases ``t`` (target) and ``b`` (batch); a pair failing them is no match."""
     k = _keys(keys)
     if update is not None and exclude is not None:
         raise ValueError("give update or exclude, not both")
@@ -48,6 +50,8 @@ def merge_columns(target: DataFrame, batch: DataFrame, keys, *, update: list[str
         for c in k:
             e = F.col(f"t.{c}") == F.col(f"b.{c}")
             cond = e if cond is None else cond & e
+    for extra in predicates or []:
+        cond = cond & extra
     j = t.join(b, cond, "full_outer")
     matched = F.col("_t").isNotNull() & F.col("_b").isNotNull()
     only_b = F.col("_t").isNull()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,3 +150,15 @@ def freshness(df: DataFrame, group: str, time_col: str, as_of, warn_hours: int,
             .select(group, "max_loaded_at", age.cast("bigint").alias("age_hours"))
             .withColumn("status", F.when(F.col("age_hours") > error_hours, "error")
                         .when(F.col("age_hours") > warn_hours, "warn").otherwise("pass")))
+
+
+def store_failures(failing: DataFrame, name: str, *, where: Column | None = None,
+                   limit: int | None = None) -> DataFrame:
+    """Keep the failing rows of a check, scoped by ``where`` and capped at
+    ``limit`` rows, as a table named after the check (a new version in the
+    shared folder)."""
+    from ..storage import write_table
+    rows = failing if where is None else failing.filter(where)
+    if limit is not None:
+        rows = rows.limit(limit)
+    return write_table(rows, f"failures/{name}")
