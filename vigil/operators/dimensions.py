@@ -24,6 +24,17 @@ def device_key(manufacturer: Column, brand: Column, code: Column) -> Column:
     return md5_joined(or_unknown(manufacturer), brand, code, sep="-")
 
 
+DIMENSION_INPUTS = ["manufacturer_name", "brand_name", "product_code", "device_name", "generic_name",
+                    "device_class", "event_type"]
+
+
+def dimension_inputs(stg: DataFrame) -> DataFrame:
+    """The distinct combinations of the staged columns the dimensions are built
+    from. They are few (names repeat across millions of reports), so the three
+    dimensions can share one pass over staging through this small set."""
+    return stg.select(*DIMENSION_INPUTS).distinct()
+
+
 def dim_devices(stg: DataFrame) -> DataFrame:
     """One row per (manufacturer, brand, product code) with the greatest device
     name, generic name and class of the group, each chosen independently.

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import months_crossed, parse_yyyymmdd
@@ -13,7 +13,7 @@ from ..operators.analytics import rows_and_distinct
 from ..operators.fact import latest_per_key
 from ..operators.raw import RAW_COLUMNS, file_parts, keyed_objects, replace_files, with_reason
 from ..operators.rules import brand_rule_id, load_name_rules, standardize_brand, standardize_manufacturer
-from ..sources.api import PAGE_LIMIT, file_key, parse_page, unwrap_pages, weekly_windows
+from ..sources.api import file_key, parse_page, unwrap_pages, weekly_windows
 from ..sources.landing import checked_files, element_texts, file_rows, latest_versions
 from ..sources.raw_store import RawStore
 from ..sources.reports import any_device_code, first_device, parse_report, with_report

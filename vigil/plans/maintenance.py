@@ -8,14 +8,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import parse_yyyymmdd
 from ..operators import merge as M
 from ..operators.fact import FACT_COLUMNS, fact_columns, fact_rows_without_dedup, high_water_mark, latest_reports, since
 from ..operators.problems import classify_terms, primary_category, problem_terms
 from ..operators.quality import (Check, ContractError, contract_problems, freshness, quality_report, table_diff,
                                  write_with_contract)
 from ..operators.raw import file_parts
-from ..sources.reports import with_report
 from ..sources.fact_store import FactStore
 from ..storage import run_folder, write_table
 from .context import BATCH_CUTOFF, RUN_TIME, Project
@@ -223,14 +221,9 @@ def quality_checks() -> list[Check]:
 
 
 def publish_star(p: Project, root: str) -> dict[str, DataFrame]:
-    """Write the four dimensions and the fact under ``root`` from one staging pass."""
-    staged = p.staged(keep=("raw_data",)).persist()
-    try:
-        tables = publish_dimensions(p, staged, root)
-        fact = latest_reports(staged).select(*fact_columns(p.calendar_start, p.as_of))
-        tables["fct_adverse_events"] = write_table(fact, "fct_adverse_events", path=f"{root}/fct_adverse_events")
-    finally:
-        staged.unpersist()
+    """Write the four dimensions and the fact under ``root``."""
+    tables = publish_dimensions(p, p.stg(), root)
+    tables["fct_adverse_events"] = write_table(p.fact(), "fct_adverse_events", path=f"{root}/fct_adverse_events")
     return tables
 
 
@@ -254,21 +247,15 @@ def publish_transform(p: Project, raw: DataFrame, root: str, existing_fact: str
     ``existing_fact`` (a stored fact) unless it is absent or a full refresh is
     asked for; the marts are rebuilt from the fact."""
     spark = p.spark
-    staged = p.staged(raw, keep=("raw_data",)).persist()
-    try:
-        stg = write_table(staged.drop("raw_data"), "stg_adverse_events", path=f"{root}/stg_adverse_events")
-        tables = publish_dimensions(p, staged, root)
-        target = spark.read.parquet(existing_fact) if existing_fact else None
-        if target is None or full_refresh:
-            fact = latest_reports(staged).select(*fact_columns(p.calendar_start, p.as_of))
-        else:
-            batch = latest_reports(since(staged, high_water_mark(target))).select(
-                *fact_columns(p.calendar_start, p.as_of))
-            fact = M.upsert(target, batch, "event_key")
-        tables["fct_adverse_events"] = write_table(fact, "fct_adverse_events", path=f"{root}/fct_adverse_events")
-        tables["stg_adverse_events"] = stg
-    finally:
-        staged.unpersist()
+    stg = write_table(p.stg(raw), "stg_adverse_events", path=f"{root}/stg_adverse_events")
+    tables = publish_dimensions(p, stg, root)
+    target = spark.read.parquet(existing_fact) if existing_fact else None
+    if target is None or full_refresh:
+        fact = p.fact(raw)
+    else:
+        fact = M.upsert(target, p.fact(since(raw, high_water_mark(target))), "event_key")
+    tables["fct_adverse_events"] = write_table(fact, "fct_adverse_events", path=f"{root}/fct_adverse_events")
+    tables["stg_adverse_events"] = stg
     terms = problem_terms(tables["fct_adverse_events"])
     cats = classify_terms(terms, p.rule_sets, with_code=True)
     marts = {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import dimensions as dims
-from ..operators.fact import FACT_COLUMNS, fact_columns, latest_reports
+from ..operators.fact import FACT_COLUMNS
 from ..operators.problems import classify_terms, primary_category, problem_terms as split_problem_terms
 from ..storage import run_folder, write_table
 from .context import Project
@@ -40,31 +40,29 @@ def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_dimensions(p: Project, stg: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Rebuild the four dimensions in full and write them under ``root``."""
-    built = {
-        "dim_dates": dims.dim_dates(p.spark, p.calendar_start, end=p.as_of),
-        "dim_devices": dims.dim_devices(stg),
-        "dim_manufacturers": dims.dim_manufacturers(stg),
-        "dim_event_types": dims.dim_event_types(stg),
-    }
-    return {name: write_table(df, name, path=f"{root}/{name}") for name, df in built.items()}
+    """Rebuild the four dimensions in full and write them under ``root``.
 
+    Staging is read once: its distinct dimension inputs are kept (a small
+    set) and all three name dimensions are built from them."""
+    inputs = dims.dimension_inputs(stg).persist()
+    try:
+        built = {
+            "dim_dates": dims.dim_dates(p.spark, p.calendar_start, end=p.as_of),
+            "dim_devices": dims.dim_devices(inputs),
+            "dim_manufacturers": dims.dim_manufacturers(inputs),
+            "dim_event_types": dims.dim_event_types(inputs),
+        }
+        return {name: write_table(df, name, path=f"{root}/{name}") for name, df in built.items()}
+    finally:
+        inputs.unpersist()
 
-def fct_full_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the fact from scratch, write it and the four dimensions it refers to.
 
-    Staging is computed once and kept for the five outputs; it is released
-    before the job returns."""
+def fct_full_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the fact from scratch, write it and the four dimensions it refers to."""
     p = Project(spark, folder)
     root = run_folder(spark, "fct_full_build")
-    staged = p.staged().persist()
-    try:
-        publish_dimensions(p, staged, root)
-        fact = latest_reports(staged).select(*fact_columns(p.calendar_start, p.as_of))
-        out = write_table(fact, "fct_adverse_events", path=f"{root}/fct_adverse_events")
-    finally:
-        staged.unpersist()
-    return out.select(*FACT_COLUMNS)
+    publish_dimensions(p, p.stg(), root)
+    return write_table(p.fact(), "fct_adverse_events", path=f"{root}/fct_adverse_events").select(*FACT_COLUMNS)
 
 
 def _write_by_cohort_kind(df: DataFrame, name: str, root: str, columns: list[str]) -> DataFrame:

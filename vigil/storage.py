@@ -10,7 +10,6 @@ recomputation from the raw input.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
