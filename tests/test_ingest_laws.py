@@ -173,3 +173,33 @@ def test_fact_store_upserts_equal_full_build_and_rewrite_only_touched_months(spa
     months = store.registry().count()
     all_months = p.fact().select((F.coalesce((F.col("date_key") / 100).cast("int"), F.lit(-1)))).distinct().count()
     assert 0 < months <= all_months
+
+
+def test_backfill_resumes_by_run_id_after_a_stop(spark, sf001, monkeypatch):
+    import uuid
+
+    import pytest
+
+    from vigil.storage import list_names, stable_dir
+    run_id = f"test-{uuid.uuid4().hex}"
+    full = bag(runs.backfill_run(spark, sf001, chunk=64))
+    root = f"{stable_dir(spark)}/runs/backfill_run/{run_id}"
+    real_step, calls = runs.step, []
+
+    def stopping_step(spark_, root_, name, build):
+        if root_.endswith("/chunks"):
+            calls.append(name)
+            if len(calls) == 2:
+                raise RuntimeError("stopped")
+        return real_step(spark_, root_, name, build)
+
+    monkeypatch.setattr(runs, "step", stopping_step)
+    with pytest.raises(RuntimeError):
+        runs.backfill_run(spark, sf001, chunk=5, run_id=run_id)
+    monkeypatch.setattr(runs, "step", real_step)
+    assert len(list_names(spark, f"{root}/chunks")) == 1
+    resumed = bag(runs.backfill_run(spark, sf001, chunk=5, run_id=run_id))
+    assert resumed == full
+    n_chunks = len(list_names(spark, f"{root}/chunks"))
+    assert bag(runs.backfill_run(spark, sf001, chunk=5, run_id=run_id)) == full
+    assert len(list_names(spark, f"{root}/chunks")) == n_chunks

@@ -1,9 +1,11 @@
 """End-to-end runs: one week's job, and a resumable backfill over many windows.
 
-Runs keep their tables in a folder named after their inputs, and every step
-leaves a completion marker. Running again with the same inputs skips the
-finished steps and recomputes the rest from the same inputs, so a rerun after
-a stop yields the same tables.
+Every step of a run leaves a completion marker. Given a ``run_id`` (for
+example the week being processed) a run keeps its tables under the
+configured shared folder, and running again with the same id, also from a new
+application after a crash, skips the finished steps and recomputes the rest
+from the same inputs, so a rerun after a stop yields the same tables. Without
+an id a run is private to the current application.
 """
 
 from __future__ import annotations
@@ -17,14 +19,17 @@ from pyspark.sql import functions as F
 from ..operators.quality import quality_report
 from ..sources.landing import checked_files, file_rows, latest_versions
 from ..sources.raw_store import RawStore
-from ..storage import exists, list_names, shared_dir, touch
+from ..storage import exists, list_names, shared_dir, stable_dir, touch
 from .context import RUN_TIME, Project
 from .ingest import STATUS_COLUMNS, landed_files, load_into_store, window_status
 from .maintenance import publish_transform, quality_checks
 
 
-def run_root(spark: SparkSession, job: str, *parts) -> str:
-    """A folder determined by the job and its inputs, so a rerun finds its earlier steps."""
+def run_root(spark: SparkSession, job: str, run_id: str | None, *parts) -> str:
+    """The folder of a run: under the stable shared folder for an explicit
+    ``run_id``, else a folder of this application determined by the inputs."""
+    if run_id is not None:
+        return f"{stable_dir(spark)}/runs/{job}/{run_id}"
     digest = hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:16]
     return f"{shared_dir(spark).rstrip('/')}/runs/{job}/{digest}"
 
@@ -39,7 +44,7 @@ def step(spark: SparkSession, root: str, name: str, build) -> DataFrame:
 
 
 def weekly_run(spark: SparkSession, folder: str, windows: list[dt.date] | None = None,
-               run_time: dt.datetime = RUN_TIME) -> DataFrame:
+               run_time: dt.datetime = RUN_TIME, run_id: str | None = None) -> DataFrame:
     """Extract the API pages of the week's windows (all windows in the pages
     by default), land one file per window, load the files into the raw table,
     publish the star schema and marts, and run the 38 assertions.
@@ -49,7 +54,7 @@ def weekly_run(spark: SparkSession, folder: str, windows: list[dt.date] | None =
     pages = p.tables.api_pages
     if windows is not None:
         pages = pages.filter(F.col("window_start").isin(list(windows)))
-    root = run_root(spark, "weekly_run", folder, sorted(map(str, windows or [])), run_time)
+    root = run_root(spark, "weekly_run", run_id, folder, sorted(map(str, windows or [])), run_time)
     status = step(spark, root, "windows", lambda: window_status(pages, p.tables.product_codes))
     landing = step(spark, root, "landing", lambda: landed_files(status, run_time))
     store = RawStore(spark, f"{root}/raw_reports", p.tables.raw_reports)
@@ -83,12 +88,12 @@ def _window_versions(p: Project, run_time: dt.datetime) -> DataFrame:
 
 
 def backfill_run(spark: SparkSession, folder: str, run_time: dt.datetime = RUN_TIME,
-                 chunk: int = 64) -> DataFrame:
+                 chunk: int = 64, run_id: str | None = None) -> DataFrame:
     """Reprocess every landed file and every API window, ``chunk`` windows per
     committed step. Finished chunks are recorded; a resumed run skips their
     windows. The star schema and marts are rebuilt once at the end."""
     p = Project(spark, folder)
-    root = run_root(spark, "backfill_run", folder, run_time)
+    root = run_root(spark, "backfill_run", run_id, folder, run_time)
     versions = step(spark, root, "versions", lambda: _window_versions(p, run_time))
     keys = [r.file_key for r in versions.select("file_key").distinct().orderBy("file_key").collect()]
     done = set()

@@ -36,6 +36,19 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stable_dir(spark: SparkSession) -> str:
+    """The configured shared folder itself, the same for every session.
+
+    Spark adds a fresh sub-folder per application to the checkpoint folder
+    (that is ``shared_dir``); work that must survive a restart of the whole
+    application, such as a resumable run, lives directly under the configured
+    folder instead."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder.rstrip("/")
+    return shared_dir(spark).rstrip("/").rsplit("/", 1)[0]
+
+
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, never used directory for one version of table ``name``."""
     return f"{shared_dir(spark).rstrip('/')}/tables/{name}/{uuid.uuid4().hex}"
@@ -118,5 +131,5 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/runs/{name}/{uuid.uuid4().hex}"
 
 
-__all__ = ["shared_dir", "new_location", "write_table", "exists", "list_names", "touch",
+__all__ = ["shared_dir", "stable_dir", "new_location", "write_table", "exists", "list_names", "touch",
            "run_folder", "local_path", "materialize", "latest_version", "commit_version", "committed_versions"]
