@@ -65,6 +65,7 @@ PAIRS = [
     (coverage.report_completeness, R.REPORT_COMPLETENESS_SQL),
     (coverage.event_type_variants, R.EVENT_TYPE_VARIANTS_SQL),
     (coverage.weekly_signal_spikes_by_code, R.WEEKLY_SIGNAL_SPIKES_BY_CODE_SQL),
+    (coverage.problem_term_trend, R.PROBLEM_TERM_TREND_SQL),
 ]
 
 

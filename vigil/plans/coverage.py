@@ -53,3 +53,19 @@ def weekly_signal_spikes_by_code(spark: SparkSession, folder: str) -> DataFrame:
     if first is None:
         return spark.createDataFrame([], "product_code string, week_start date, n_events bigint, baseline double")
     return A.signal_spikes(A.weekly_counts_filled(star, "product_code", first, last), "product_code")
+
+
+def problem_term_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly reports per product code, cohort and primary device failure
+    mode, over dated death and injury reports: watches a failure mode grow
+    after a design or process change."""
+    from ..operators.problems import classify_terms, primary_category, problem_terms
+    p = Project(spark, folder)
+    star = p.star().filter(F.col("date_key").isNotNull()).select(
+        "event_key", "event_type_key", "patient_problems", "product_problems", "product_code",
+        F.trunc(F.col("date_received"), "month").alias("month"))
+    terms = problem_terms(star, carry=("product_code", "month")).filter(F.col("kind") == "product")
+    best = primary_category(classify_terms(terms, p.rule_sets, with_code=True), p.rule_sets,
+                            carry=("product_code", "month"))
+    return (best.groupBy("product_code", "month", "cohort", "problem_category")
+            .agg(F.count(F.lit(1)).alias("n_events")))

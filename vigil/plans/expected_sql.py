@@ -698,3 +698,10 @@ SELECT c.folder || '/' || w.product_code || '_' || strftime(w.window_start, '%Y%
 FROM windows w JOIN replies r USING (product_code, window_start)
 LEFT JOIN per p USING (product_code, window_start)
 LEFT JOIN product_codes c USING (product_code)"""
+
+PROBLEM_TERM_TREND_SQL = "WITH " + _MARTS + r"""
+SELECT s.product_code, CAST(date_trunc('month', s.date_received) AS DATE) AS month, p.cohort, p.problem_category,
+       count(*) AS n_events
+FROM primary_cat p JOIN star s USING (event_key)
+WHERE p.kind = 'product' AND s.date_key IS NOT NULL
+GROUP BY 1, 2, 3, 4"""
