@@ -203,3 +203,20 @@ def test_backfill_resumes_by_run_id_after_a_stop(spark, sf001, monkeypatch):
     n_chunks = len(list_names(spark, f"{root}/chunks"))
     assert bag(runs.backfill_run(spark, sf001, chunk=5, run_id=run_id)) == full
     assert len(list_names(spark, f"{root}/chunks")) == n_chunks
+
+
+def test_one_primary_category_per_report(spark, sf001):
+    best = star.primary_problem_category(spark, sf001)
+    assert best.groupBy("cohort", "kind", "event_key").count().filter("count > 1").count() == 0
+    terms = star.problem_terms(spark, sf001).select("cohort", "kind", "event_key").distinct()
+    assert terms.count() == best.count()
+
+
+def test_empty_tables_write_and_read_back(spark, tmp_path):
+    from vigil.operators.fact import FACT_SCHEMA
+    from vigil.sources.fact_store import FactStore
+    from vigil.storage import write_table
+    empty = spark.createDataFrame([], FACT_SCHEMA)
+    assert write_table(empty, "empty_fact", partition_by=["date_key"]).columns == empty.columns
+    store = FactStore.create(empty, str(tmp_path / "fct"))
+    assert store.upsert(1, empty).count() == 0

@@ -23,6 +23,9 @@ FACT_COLUMNS = [
     "patient_problems", "product_problems", "loaded_at",
 ]
 
+FACT_SCHEMA = ("event_key string, date_key int, device_key string, manufacturer_key string, event_type_key string, "
+               "patient_problems string, product_problems string, loaded_at timestamp_ntz")
+
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..storage import commit_version, exists, latest_version
 
@@ -29,18 +30,21 @@ class FactStore:
     """A fact under ``root``: ``base`` (partitioned by month at ``base_path``)
     plus month replacements."""
 
-    def __init__(self, spark: SparkSession, root: str, columns: list[str]):
-        self.spark, self.root, self.columns = spark, root, list(columns)
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | str):
+        self.spark, self.root = spark, root
+        self.schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+        self.columns = self.schema.fieldNames()
 
     @classmethod
     def create(cls, df: DataFrame, root: str) -> "FactStore":
         """Start a store from a full build, written partitioned by month."""
         df.withColumn(MONTH, month_key(F.col("date_key"))).write.mode("overwrite") \
             .partitionBy(MONTH).parquet(f"{root}/base")
-        return cls(df.sparkSession, root, df.columns)
+        return cls(df.sparkSession, root, df.schema)
 
     def _base(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/base")
+        schema = T.StructType(self.schema.fields + [T.StructField(MONTH, T.IntegerType())])
+        return self.spark.read.schema(schema).parquet(f"{self.root}/base")
 
     def registry(self, before: int | None = None) -> DataFrame | None:
         return latest_version(self.spark, f"{self.root}/months", before)

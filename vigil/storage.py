@@ -67,7 +67,8 @@ def write_table(df: DataFrame, name: str, *, partition_by: list[str] | None = No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
-    return spark.read.parquet(location)
+    # The schema is given because an empty partitioned table has no file to infer it from.
+    return spark.read.schema(df.schema).parquet(location).select(*df.columns)
 
 
 def local_path(location: str) -> str:
