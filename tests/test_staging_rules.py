@@ -175,3 +175,21 @@ def test_terms_keep_empty_pieces_and_order(spark, name_rules):
     got = [(r.event_key, r.term_index, r.problem_term)
            for r in problem_terms(fact).filter(F.col("kind") == "product").orderBy("event_key", "term_index").collect()]
     assert got == [("t1", 1, "b"), ("t1", 2, ""), ("t1", 3, "a"), ("t1", 4, "c"), ("t1", 5, "b")]
+
+
+def test_array_split_mode_keeps_comma_terms_whole(spark, name_rules):
+    rules = spark.createDataFrame([(1, "injury_product", 10, "Split, Cut or Torn", True, "Structural")],
+                                  "rule_id bigint, rule_set string, rule_order int, term string, exact boolean, category string")
+    prios = spark.createDataFrame([("injury_product", "Structural", 1, False), ("injury_product", "Other", 5, True)],
+                                  "rule_set string, category string, priority int, is_default boolean")
+    sets = load_rule_sets(rules, prios)
+    docs = [{"mdr_report_key": "c1", "event_type": "Injury", "product_problems": ["Split, Cut or Torn", None, " x "]}]
+    staged = stage_reports(raw_frame(spark, docs), name_rules, keep=("raw_data",), with_lists=True)
+    from vigil.operators.fact import fact_columns, latest_reports
+    fact = latest_reports(staged).select(*fact_columns(), "patient_problem_list", "product_problem_list")
+    whole = problem_terms(fact, split_mode="array").filter(F.col("kind") == "product")
+    assert [r.problem_term for r in whole.orderBy("term_index").collect()] == ["Split, Cut or Torn", "x"]
+    best = primary_category(classify_terms(whole, sets, with_code=True), sets).first()
+    assert best.problem_category == "Structural"
+    pieces = problem_terms(fact).filter(F.col("kind") == "product")
+    assert primary_category(classify_terms(pieces, sets, with_code=True), sets).first().problem_category == "Other"

@@ -28,23 +28,36 @@ def cohort_of(event_type_key) -> F.Column:
     return expr
 
 
-def problem_terms(fact: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+LIST_KINDS = {"patient": "patient_problem_list", "product": "product_problem_list"}
+
+
+def problem_terms(fact: DataFrame, carry: tuple[str, ...] = (), split_mode: str = "string") -> DataFrame:
     """One row per term of each death or injury report and kind, in list order.
 
     ``term_index`` counts from 1; empty pieces and repeats are kept; a NULL list
     gives no rows. ``carry`` names report columns to keep on every term row.
+
+    ``split_mode="string"`` splits the joined list strings on every comma, so a
+    term that itself contains a comma comes out in pieces. ``split_mode="array"``
+    takes the terms whole from the original lists (the ``*_problem_list``
+    columns of ``stage_reports(..., with_lists=True)``), trimming each.
     """
+    if split_mode not in ("string", "array"):
+        raise ValueError(f"unknown split_mode {split_mode!r}")
+    source = KINDS if split_mode == "string" else LIST_KINDS
+    as_array = (lambda c: split_terms(F.col(c))) if split_mode == "string" else (
+        lambda c: F.transform(F.col(c), lambda t: F.trim(t)))
     lists = F.array(*[
-        F.struct(F.lit(kind).alias("kind"), F.col(col).alias("list")) for kind, col in KINDS.items()
+        F.struct(F.lit(kind).alias("kind"), as_array(col).alias("list")) for kind, col in source.items()
     ])
     cohort = cohort_of(F.col("event_type_key"))
     extra = list(carry)
-    return (fact.select(cohort.alias("cohort"), "event_key", "patient_problems", "product_problems", *extra)
+    return (fact.select(cohort.alias("cohort"), "event_key", *source.values(), *extra)
             .filter(F.col("cohort").isNotNull())
             .select("cohort", "event_key", F.inline(lists), *extra)
             .filter(F.col("list").isNotNull())
             .select("cohort", "kind", "event_key",
-                    F.posexplode(split_terms(F.col("list"))).alias("pos", "problem_term"), *extra)
+                    F.posexplode(F.col("list")).alias("pos", "problem_term"), *extra)
             .select("cohort", "kind", "event_key", (F.col("pos") + 1).cast("int").alias("term_index"),
                     "problem_term", *extra))
 

@@ -46,15 +46,28 @@ def staged_columns(brand_rules: list[NameRule], maker_rules: list[NameRule]) ->
     ]
 
 
-def stage_reports(raw: DataFrame, name_rules: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFrame:
+LIST_COLUMNS = ["patient_problem_list", "product_problem_list"]
+
+
+def problem_lists() -> list:
+    """The problem lists as arrays (NULL elements dropped), so terms that
+    contain a comma stay whole; NULL unless the field is a list."""
+    r = F.col("r")
+    return [F.array_compact(first_patient(r).getField("patient_problems")).alias("patient_problem_list"),
+            F.array_compact(r.getField("product_problems")).alias("product_problem_list")]
+
+
+def stage_reports(raw: DataFrame, name_rules: DataFrame, *, keep: tuple[str, ...] = (),
+                  with_lists: bool = False) -> DataFrame:
     """Staging rows for every raw row whose ``raw_data`` is a JSON object.
 
     Repeats are kept. ``keep`` carries extra raw columns (``raw_data``,
     ``source_file``) through for jobs that need them, such as the
-    de-duplication of the fact.
+    de-duplication of the fact. ``with_lists`` adds the problem lists as arrays.
     """
     rules = load_all_name_rules(name_rules)
     brand_rules, maker_rules = rules.get("brand", []), rules.get("manufacturer", [])
     parsed = with_report(raw.select("raw_data", "loaded_at", *[c for c in keep if c != "raw_data"]))
+    lists = problem_lists() if with_lists else []
     return (parsed.filter(F.col("is_object"))
-            .select(*staged_columns(brand_rules, maker_rules), *[F.col(c) for c in keep]))
+            .select(*staged_columns(brand_rules, maker_rules), *lists, *[F.col(c) for c in keep]))

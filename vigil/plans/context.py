@@ -33,18 +33,25 @@ class Project:
         self.calendar_start = calendar_start
 
     # ---- staging -------------------------------------------------------
-    def staged(self, raw: DataFrame | None = None, keep: tuple[str, ...] = ("raw_data",)) -> DataFrame:
+    def staged(self, raw: DataFrame | None = None, keep: tuple[str, ...] = ("raw_data",),
+               with_lists: bool = False) -> DataFrame:
         """Staging rows (with extra raw columns) of ``raw`` (default: raw_reports)."""
         raw = self.tables.raw_reports if raw is None else raw
-        return stage_reports(raw, self.tables.name_rules, keep=keep)
+        return stage_reports(raw, self.tables.name_rules, keep=keep, with_lists=with_lists)
 
     def stg(self, raw: DataFrame | None = None) -> DataFrame:
         return self.staged(raw, keep=()).select(*STAGING_COLUMNS)
 
     # ---- fact ----------------------------------------------------------
-    def reports(self, raw: DataFrame | None = None) -> DataFrame:
+    def reports(self, raw: DataFrame | None = None, with_lists: bool = False) -> DataFrame:
         """The latest staged row per report key, all staging columns kept."""
-        return latest_reports(self.staged(raw))
+        return latest_reports(self.staged(raw, with_lists=with_lists))
+
+    def fact_with_lists(self, raw: DataFrame | None = None) -> DataFrame:
+        """The fact plus each report's problem lists as arrays (for whole-term splitting)."""
+        from ..operators.staging import LIST_COLUMNS
+        return self.reports(raw, with_lists=True).select(*fact_columns(self.calendar_start, self.as_of),
+                                                           *LIST_COLUMNS)
 
     def fact(self, raw: DataFrame | None = None) -> DataFrame:
         return self.reports(raw).select(*fact_columns(self.calendar_start, self.as_of))

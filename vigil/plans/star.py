@@ -70,25 +70,31 @@ def _write_by_cohort_kind(df: DataFrame, name: str, root: str, columns: list[str
     return write_table(df, name, path=f"{root}/{name}", partition_by=["cohort", "kind"]).select(*columns)
 
 
-def problem_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per problem term of death and injury reports, written per cohort and kind."""
+def _terms(p: Project, split_mode: str) -> DataFrame:
+    fact = p.fact() if split_mode == "string" else p.fact_with_lists()
+    return split_problem_terms(fact, split_mode=split_mode)
+
+
+def problem_terms(spark: SparkSession, folder: str, split_mode: str = "string") -> DataFrame:
+    """One row per problem term of death and injury reports, written per cohort
+    and kind. ``split_mode="array"`` keeps terms that contain commas whole."""
     p = Project(spark, folder)
-    terms = split_problem_terms(p.fact())
+    terms = _terms(p, split_mode)
     return _write_by_cohort_kind(terms, "problems_exploded", run_folder(spark, "problem_terms"), TERM_COLUMNS)
 
 
-def problem_term_categories(spark: SparkSession, folder: str) -> DataFrame:
+def problem_term_categories(spark: SparkSession, folder: str, split_mode: str = "string") -> DataFrame:
     """Each split term with the category of the cohort's rule set, written per cohort and kind."""
     p = Project(spark, folder)
-    cats = classify_terms(split_problem_terms(p.fact()), p.rule_sets)
+    cats = classify_terms(_terms(p, split_mode), p.rule_sets)
     return _write_by_cohort_kind(cats, "problems_category", run_folder(spark, "problem_term_categories"),
                                  TERM_COLUMNS + ["problem_category"])
 
 
-def primary_problem_category(spark: SparkSession, folder: str) -> DataFrame:
+def primary_problem_category(spark: SparkSession, folder: str, split_mode: str = "string") -> DataFrame:
     """The strongest category per report, cohort and kind, written per cohort and kind."""
     p = Project(spark, folder)
-    cats = classify_terms(split_problem_terms(p.fact()), p.rule_sets, with_code=True)
+    cats = classify_terms(_terms(p, split_mode), p.rule_sets, with_code=True)
     best = primary_category(cats, p.rule_sets)
     return _write_by_cohort_kind(best, "problems_root_cause", run_folder(spark, "primary_problem_category"),
                                  ["cohort", "kind", "event_key", "problem_category"])
