@@ -40,7 +40,8 @@ def problem_terms(fact: DataFrame, carry: tuple[str, ...] = (), split_mode: str
     ``split_mode="string"`` splits the joined list strings on every comma, so a
     term that itself contains a comma comes out in pieces. ``split_mode="array"``
     takes the terms whole from the original lists (the ``*_problem_list``
-    columns of ``stage_reports(..., with_lists=True)``), trimming each.
+    columns of ``stage_reports(..., with_lists=True)``), trimming each; there an
+    empty list has no terms instead of one empty term.
     """
     if split_mode not in ("string", "array"):
         raise ValueError(f"unknown split_mode {split_mode!r}")
