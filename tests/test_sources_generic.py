@@ -48,10 +48,14 @@ def test_land_and_load_json_files_round_trip(spark, tmp_path):
     ], "file_key string, landed_at timestamp_ntz, body string")
     root = str(tmp_path / "landing")
     land_json(files, root)
+    # A later version of one key lands next to the first; the loader takes it.
+    newer = spark.createDataFrame([("dir/BBB_20250105_20250111.json", dt.datetime(2025, 1, 13), '[{"mdr_report_key": "9"}]')],
+                                  "file_key string, landed_at timestamp_ntz, body string")
+    land_json(newer, root)
     at = dt.datetime(2025, 12, 31)
     loaded = Counter(tuple(r) for r in load_json_files(spark, root, at).collect())
-    want = Counter(tuple(r) for r in file_rows(checked_files(latest_versions(files)), at).collect())
-    assert loaded == want and len(want) == 2
+    want = Counter(tuple(r) for r in file_rows(checked_files(latest_versions(files.unionByName(newer))), at).collect())
+    assert loaded == want and len(want) == 3
 
 
 def test_seed_types(spark, tmp_path):

@@ -10,20 +10,31 @@ from .landing import element_texts
 
 
 def land_json(files: DataFrame, root: str) -> None:
-    """Write each landed file ``(file_key, body)`` as text under ``root``, one
-    folder per key; writing a key again replaces only that key's folder."""
-    (files.select("file_key", "body").repartition("file_key").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("file_key").text(root))
+    """Write each landed file ``(file_key, landed_at, body)`` as text under
+    ``root``, one folder per key and landing time. Landing a key again adds a
+    newer version next to the old one; readers take the latest."""
+    stamp = F.date_format(F.col("landed_at"), "yyyyMMdd'T'HHmmssSSSSSS")
+    (files.select("file_key", stamp.alias("landed"), "body").write.mode("append")
+     .partitionBy("file_key", "landed").text(root))
+
+
+def read_landed(spark: SparkSession, root: str) -> DataFrame:
+    """The latest landed version of every file under ``root`` as (file_key, body).
+    A file is one value, so files are read whole."""
+    from ..operators.fact import latest_per_key
+    files = (spark.read.option("wholetext", True).text(root)
+             .select(F.col("file_key").cast("string"), F.col("landed").cast("string"), F.col("value").alias("body")))
+    return latest_per_key(files, "file_key", ["landed"]).select("file_key", "body")
 
 
 def load_json_files(spark: SparkSession, root: str, loaded_at) -> DataFrame:
-    """One raw row per report of every landed file under ``root``: the outer
-    array is stripped, each element kept as JSON text and stamped with the load
-    time and its file key. A file is one value, so files are read whole."""
-    files = spark.read.option("wholetext", True).text(root)
-    return (files.select(F.explode(element_texts(F.col("value"))).alias("raw_data"),
-                         F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
-                         F.col("file_key").alias("source_file")))
+    """One raw row per report of the latest version of every landed file under
+    ``root``: the outer array is stripped, each element kept as JSON text and
+    stamped with the load time and its file key."""
+    return (read_landed(spark, root)
+            .select(F.explode(element_texts(F.col("body"))).alias("raw_data"),
+                    F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+                    F.col("file_key").alias("source_file")))
 
 
 def load_seed(spark: SparkSession, path: str, column_types: dict[str, str] | None = None) -> DataFrame:
