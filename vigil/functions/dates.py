@@ -52,3 +52,11 @@ def months_crossed(start: Column, end: Column) -> Column:
 def date_from_key_text(c: Column) -> Column:
     """A yyyyMMdd text to a date, NULL when it is not one."""
     return parse_yyyymmdd(c)
+
+
+def wall_clock_text(ts: Column) -> Column:
+    """A time without zone as ``yyyy-MM-dd HH:mm:ss.SSSSSS``, built from its
+    parts so that no session time zone is involved (``date_format`` would
+    convert through the session zone and shift times in a daylight-saving gap)."""
+    return F.format_string("%04d-%02d-%02d %02d:%02d:%09.6f", F.year(ts), F.month(ts), F.dayofmonth(ts),
+                           F.hour(ts), F.minute(ts), F.date_part(F.lit("SECOND"), ts).cast("double"))

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+from ..functions.dates import wall_clock_text
+
 
 
 def scd_id(key: Column, valid_from: Column) -> Column:
-    return F.md5(F.concat(key, F.lit("|"), F.date_format(valid_from, TS_FORMAT)).cast("binary"))
+    """MD5 of the key and the version start written as yyyy-MM-dd HH:mm:ss.SSSSSS."""
+    return F.md5(F.concat(key, F.lit("|"), wall_clock_text(valid_from)).cast("binary"))
 
 
 def _changed(cols: list[str], prev: str = "_prev") -> Column:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import wall_clock_text
 from .landing import element_texts
 
 
@@ -13,7 +14,7 @@ def land_json(files: DataFrame, root: str) -> None:
     """Write each landed file ``(file_key, landed_at, body)`` as text under
     ``root``, one folder per key and landing time. Landing a key again adds a
     newer version next to the old one; readers take the latest."""
-    stamp = F.date_format(F.col("landed_at"), "yyyyMMdd'T'HHmmssSSSSSS")
+    stamp = F.regexp_replace(wall_clock_text(F.col("landed_at")), "[^0-9]", "")
     (files.select("file_key", stamp.alias("landed"), "body").write.mode("append")
      .partitionBy("file_key", "landed").text(root))
 
