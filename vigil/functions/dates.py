@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,3 +62,20 @@ def wall_clock_text(ts: Column) -> Column:
     convert through the session zone and shift times in a daylight-saving gap)."""
     return F.format_string("%04d-%02d-%02d %02d:%02d:%09.6f", F.year(ts), F.month(ts), F.dayofmonth(ts),
                            F.hour(ts), F.minute(ts), F.date_part(F.lit("SECOND"), ts).cast("double"))
+
+
+def wall_clock(value) -> Column:
+    """A literal time without zone from a Python datetime (NULL for None).
+
+    ``F.lit(datetime)`` makes a zoned timestamp, and comparing it with or
+    casting it to a time without zone goes through the session time zone;
+    parsing the text form does not."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    if isinstance(value, dt.date):
+        return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.lit(value).cast("timestamp_ntz")

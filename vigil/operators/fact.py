@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import date_key
+from ..functions.dates import date_key, wall_clock
 from ..functions.keys import md5_text, or_unknown
 from .dimensions import CALENDAR_START, device_key
 
@@ -98,4 +98,4 @@ def high_water_mark(target: DataFrame, col: str = "loaded_at"):
 def since(source: DataFrame, mark, col: str = "loaded_at") -> DataFrame:
     """Rows at or after the high-water mark (all rows when there is none).
     The bound is inclusive, so the latest load is merged again."""
-    return source if mark is None else source.filter(F.col(col) >= F.lit(mark))
+    return source if mark is None else source.filter(F.col(col) >= wall_clock(mark))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import wall_clock_text
+from ..functions.dates import wall_clock, wall_clock_text
 
 
 
@@ -57,7 +57,7 @@ def history_initial(snapshot: DataFrame, key: str, time_col: str, columns: list[
     NULL, or at the sentinel time ``open_until`` when given."""
     return snapshot.select(scd_id(F.col(key), F.col(time_col)).alias("scd_id"), key, *columns,
                            F.col(time_col).alias("updated_at"), F.col(time_col).alias("valid_from"),
-                           F.lit(open_until).cast("timestamp_ntz").alias("valid_to"))
+                           wall_clock(open_until).alias("valid_to"))
 
 
 def history_apply(history: DataFrame, snapshot: DataFrame, key: str, time_col: str, columns: list[str],
@@ -88,7 +88,7 @@ def invalidate_missing(history: DataFrame, source_keys: DataFrame, key: str, at)
     """Close every open version whose key is absent from the source at ``at``."""
     gone = (history.filter(F.col("valid_to").isNull()).select(key, "valid_from")
             .join(source_keys.select(key).distinct(), key, "left_anti")
-            .withColumn("_close", F.lit(at).cast("timestamp_ntz")))
+            .withColumn("_close", wall_clock(at)))
     return history.join(gone, [key, "valid_from"], "left").select(
         *[c for c in history.columns if c != "valid_to"],
         F.coalesce(F.col("valid_to"), F.col("_close")).alias("valid_to")).select(*history.columns)
@@ -100,8 +100,8 @@ def tombstones(history: DataFrame, source_keys: DataFrame, key: str, at) -> Data
             .join(source_keys.select(key).distinct(), key, "left_anti"))
     closed = invalidate_missing(history, source_keys, key, at)
     marks = gone.select(*[F.col(c) for c in history.columns if c not in ("scd_id", "valid_from", "valid_to", "updated_at")],
-                        F.lit(at).cast("timestamp_ntz").alias("valid_from"),
-                        F.lit(at).cast("timestamp_ntz").alias("updated_at"),
+                        wall_clock(at).alias("valid_from"),
+                        wall_clock(at).alias("updated_at"),
                         F.lit(None).cast("timestamp_ntz").alias("valid_to"))
     marks = marks.withColumn("scd_id", scd_id(F.col(key), F.col("valid_from"))).withColumn("is_deleted", F.lit(True))
     return closed.withColumn("is_deleted", F.lit(False)).unionByName(marks.select(*closed.columns, "is_deleted"))

@@ -8,10 +8,14 @@ Spark's adaptive execution picks a broadcast when the batch turns out small.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.dates import wall_clock
+
 
 def _keys(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -92,8 +96,11 @@ def replace_where(target: DataFrame, batch: DataFrame, predicate: Column) -> Dat
 def microbatch(target: DataFrame, source: DataFrame, time_col: Column, start, end) -> DataFrame:
     """Replace the event-time slice [start, end): target rows in it are removed
     and the source rows in it inserted. NULL times are in no slice."""
+    def bound(v) -> Column:
+        return wall_clock(v) if isinstance(v, dt.datetime) else F.lit(v)
+
     def in_slice(c: Column) -> Column:
-        return (c >= F.lit(start)) & (c < F.lit(end))
+        return (c >= bound(start)) & (c < bound(end))
     return replace_where(target, source.filter(in_slice(time_col)), in_slice(time_col))
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.dates import wall_clock
+
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.filter(F.col(col).isNull())
@@ -144,7 +146,7 @@ def table_diff(actual: DataFrame, expected: DataFrame) -> DataFrame:
 
 def freshness(df: DataFrame, group: str, time_col: str, as_of, warn_hours: int, error_hours: int) -> DataFrame:
     """Latest ``time_col`` per group, its age in whole hours at ``as_of`` and a status."""
-    micros = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), F.lit(as_of).cast("timestamp_ntz"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), wall_clock(as_of))
     age = F.floor(micros / F.lit(3_600_000_000))
     return (df.groupBy(group).agg(F.max(time_col).alias("max_loaded_at"))
             .select(group, "max_loaded_at", age.cast("bigint").alias("age_hours"))

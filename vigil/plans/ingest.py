@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import months_crossed, parse_yyyymmdd
+from ..functions.dates import months_crossed, parse_yyyymmdd, wall_clock
 from ..operators.analytics import rows_and_distinct
 from ..operators.fact import latest_per_key
 from ..operators.raw import RAW_COLUMNS, file_parts, keyed_objects, replace_files, with_reason
@@ -193,7 +193,7 @@ def landed_files(status: DataFrame, landed_at) -> DataFrame:
     """One landing-file version per complete or short window: the JSON array of
     its received reports."""
     return (status.filter(F.col("status").isin("complete", "short"))
-            .select("file_key", F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"),
+            .select("file_key", wall_clock(landed_at).alias("landed_at"),
                     F.concat(F.lit("["), F.array_join(F.col("reports"), ","), F.lit("]")).alias("body")))
 
 

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import wall_clock
 from ..operators import merge as M
 from ..operators.fact import FACT_COLUMNS, fact_columns, fact_rows_without_dedup, high_water_mark, latest_reports, since
 from ..operators.problems import classify_terms, primary_category, problem_terms
@@ -24,11 +25,11 @@ SLICE_END = dt.date(2024, 11, 1)
 
 
 def _old(p: Project, cutoff: dt.datetime = BATCH_CUTOFF) -> DataFrame:
-    return p.tables.raw_reports.filter(F.col("loaded_at") < F.lit(cutoff))
+    return p.tables.raw_reports.filter(F.col("loaded_at") < wall_clock(cutoff))
 
 
 def _new(p: Project, cutoff: dt.datetime = BATCH_CUTOFF) -> DataFrame:
-    return p.tables.raw_reports.filter(F.col("loaded_at") >= F.lit(cutoff))
+    return p.tables.raw_reports.filter(F.col("loaded_at") >= wall_clock(cutoff))
 
 
 def incremental_fact(p: Project, target: DataFrame | None, raw: DataFrame | None = None,
@@ -151,7 +152,7 @@ def quality_failures_store(spark: SparkSession, folder: str, cutoff: dt.datetime
     """Store up to ``cap`` fact rows loaded since ``cutoff`` that fail the
     not-null date check, with the number of all failing rows."""
     p = Project(spark, folder)
-    failing = p.fact().filter((F.col("loaded_at") >= F.lit(cutoff)) & F.col("date_key").isNull())
+    failing = p.fact().filter((F.col("loaded_at") >= wall_clock(cutoff)) & F.col("date_key").isNull())
     failing = write_table(failing.select("event_key", "loaded_at"), "_work/failing")
     n = failing.count()
     sample = failing.limit(cap).withColumn("n_failures", F.lit(n).cast("bigint"))
@@ -164,8 +165,8 @@ def report_set_compare(spark: SparkSession, folder: str, cutoff: dt.datetime = B
     from one aggregation per key."""
     stg = Project(spark, folder).stg().filter(F.col("mdr_report_key").isNotNull())
     per_key = stg.groupBy("mdr_report_key").agg(
-        F.bool_or(F.col("loaded_at") < F.lit(cutoff)).alias("o"),
-        F.bool_or(F.col("loaded_at") >= F.lit(cutoff)).alias("n"))
+        F.bool_or(F.col("loaded_at") < wall_clock(cutoff)).alias("o"),
+        F.bool_or(F.col("loaded_at") >= wall_clock(cutoff)).alias("n"))
     side = (F.when(F.col("o") & F.col("n"), "both").when(F.col("o"), "old_only").otherwise("new_only"))
     counts = per_key.groupBy(side.alias("set_name")).agg(F.count(F.lit(1)).alias("n_keys"))
     names = spark.createDataFrame([("both",), ("old_only",), ("new_only",)], "set_name string")

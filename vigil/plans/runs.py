@@ -16,6 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import wall_clock
 from ..operators.quality import quality_report
 from ..sources.landing import checked_files, file_rows, latest_versions
 from ..sources.raw_store import RawStore
@@ -129,7 +130,7 @@ def backfill_run(spark: SparkSession, folder: str, run_time: dt.datetime = RUN_T
         publish_transform(p, raw, f"{root}/published/tables")
         touch(spark, f"{root}/published/_DONE")
     sources = versions.groupBy("file_key").agg(
-        F.max(F.struct(F.coalesce("landed_at", F.lit(dt.datetime(1, 1, 1)).cast("timestamp_ntz")), "source"))
+        F.max(F.struct(F.coalesce("landed_at", wall_clock(dt.datetime(1, 1, 1))), "source"))
         .getField("source").alias("source"))
     loaded = raw.groupBy(F.col("source_file").alias("file_key")).agg(F.count(F.lit(1)).alias("n_loaded"))
     return (sources.join(loaded, "file_key", "left")

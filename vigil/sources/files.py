@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import wall_clock_text
+from ..functions.dates import wall_clock, wall_clock_text
 from .landing import element_texts
 
 
@@ -34,7 +34,7 @@ def load_json_files(spark: SparkSession, root: str, loaded_at) -> DataFrame:
     stamped with the load time and its file key."""
     return (read_landed(spark, root)
             .select(F.explode(element_texts(F.col("body"))).alias("raw_data"),
-                    F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+                    wall_clock(loaded_at).alias("loaded_at"),
                     F.col("file_key").alias("source_file")))
 
 
