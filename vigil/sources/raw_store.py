@@ -22,10 +22,15 @@ RAW_COLUMNS = ["raw_data", "loaded_at", "source_file"]
 
 
 class RawStore:
-    """A raw table under ``root`` over the read-only ``base`` table."""
+    """A raw table under ``root`` over the read-only ``base`` table.
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame):
-        self.spark, self.root, self.base = spark, root, base.select(*RAW_COLUMNS)
+    ``columns`` (default: the raw columns) lets the same layout keep any table
+    whose rows belong to landing files through ``source_file``, such as an
+    index of the report keys in each file."""
+
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame, columns: list[str] | None = None):
+        self.columns = list(columns or RAW_COLUMNS)
+        self.spark, self.root, self.base = spark, root, base.select(*self.columns)
 
     def registry(self, before: int | None = None) -> DataFrame | None:
         """(file_key, landed_at, load) of every replaced file, as of a load."""
@@ -36,18 +41,18 @@ class RawStore:
         if files is None:
             return self.base
         kept = (self.base.join(files.select(F.col("file_key").alias("source_file")), "source_file", "left_anti")
-                .select(*RAW_COLUMNS))
+                .select(*self.columns))
         if not exists(self.spark, f"{self.root}/rows"):
             return kept
         loaded = (self.spark.read.parquet(f"{self.root}/rows")
                   .join(files.select(F.col("file_key").alias("source_file"), "load"), ["source_file", "load"], "left_semi"))
-        return kept.unionByName(loaded.select(*RAW_COLUMNS))
+        return kept.unionByName(loaded.select(*self.columns))
 
     def replace(self, load: int, rows: DataFrame, files: DataFrame) -> DataFrame:
         """Replace every file of ``files`` (file_key, landed_at) by ``rows``
         (raw rows of those files) as load ``load``; returns the new table.
         Repeating a load rewrites the same folders with the same rows."""
-        rows.select(*RAW_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/rows/load={load}")
+        rows.select(*self.columns).write.mode("overwrite").parquet(f"{self.root}/rows/load={load}")
         entries = files.select("file_key", "landed_at", F.lit(load).cast("bigint").alias("load")).distinct()
         before = self.registry(before=load)
         after = entries if before is None else (
