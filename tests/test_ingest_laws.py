@@ -220,3 +220,24 @@ def test_empty_tables_write_and_read_back(spark, tmp_path):
     assert write_table(empty, "empty_fact", partition_by=["date_key"]).columns == empty.columns
     store = FactStore.create(empty, str(tmp_path / "fct"))
     assert store.upsert(1, empty).count() == 0
+
+
+def test_fact_store_merges_equal_whole_table_merges(spark, sf001, tmp_path):
+    from vigil.operators import merge as M
+    from vigil.sources.fact_store import FactStore
+    p = Project(spark, sf001)
+    cutoff = dt.datetime(2025, 1, 1)
+    old = p.fact(p.tables.raw_reports.filter(F.col("loaded_at") < cutoff))
+    new = p.fact(p.tables.raw_reports.filter(F.col("loaded_at") >= cutoff))
+    rows = maintenance.fact_rows_without_dedup(p.staged(p.tables.raw_reports.filter(F.col("loaded_at") >= cutoff)))
+    cases = [
+        ("delete_insert", rows, lambda t, b: M.delete_insert(t, b, "event_key")),
+        ("merge_columns", new, lambda t, b: M.merge_columns(t, b, "event_key",
+                                                            update=["patient_problems", "product_problems", "loaded_at"])),
+    ]
+    for name, batch, fn in cases:
+        store = FactStore.create(old, str(tmp_path / name))
+        assert bag(store.merge(1, batch, fn)) == bag(fn(old, batch)), name
+    store = FactStore.create(old, str(tmp_path / "slice"))
+    got = store.replace_slice(1, p.fact(), 20241001, 20241101)
+    assert bag(got) == bag(M.microbatch(old, p.fact(), F.col("date_key"), 20241001, 20241101))

@@ -74,6 +74,31 @@ class FactStore:
         kept = target.join(touched, MONTH, "left_semi").join(keys, key, "left_anti")
         return self.replace(load, kept.unionByName(batch), touched)
 
+    def merge(self, load: int, batch: DataFrame, merge_fn, key: str = "event_key") -> DataFrame:
+        """Apply any merge strategy ``merge_fn(target, batch)`` (such as
+        ``merge.delete_insert`` or ``merge.merge_columns``) as load ``load``,
+        rewriting only the months it can change: those of the batch rows and
+        those holding rows of the batch's keys. The strategy sees the target
+        restricted to those months, which is all it can touch."""
+        target = self.table(before=load, with_month=True)
+        months_of_batch = batch.select(month_key(F.col("date_key")).alias(MONTH))
+        moved = target.join(batch.select(key).distinct(), key, "left_semi").select(MONTH)
+        touched = months_of_batch.unionByName(moved).distinct()
+        scope = target.join(touched, MONTH, "left_semi").select(*self.columns)
+        merged = merge_fn(scope, batch.select(*self.columns))
+        return self.replace(load, merged.withColumn(MONTH, month_key(F.col("date_key"))), touched)
+
+    def replace_slice(self, load: int, source: DataFrame, first_key: int, end_key: int) -> DataFrame:
+        """Replace the date-key slice [first_key, end_key) by the source rows in
+        it; rows of the overlapping months outside the slice stay."""
+        target = self.table(before=load, with_month=True)
+        in_slice = (F.col("date_key") >= first_key) & (F.col("date_key") < end_key)
+        months = self.spark.range(first_key // 100, (end_key - 1) // 100 + 1).select(F.col("id").cast("int").alias(MONTH))
+        months = months.filter((F.col(MONTH) % 100 >= 1) & (F.col(MONTH) % 100 <= 12))
+        kept = target.join(months, MONTH, "left_semi").filter(~F.coalesce(in_slice, F.lit(False)))
+        added = source.select(*self.columns).filter(in_slice).withColumn(MONTH, month_key(F.col("date_key")))
+        return self.replace(load, kept.unionByName(added), months)
+
     def replace(self, load: int, rows: DataFrame, months: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of ``months`` as load ``load``."""
         rows.select(*self.columns, MONTH).write.mode("overwrite").parquet(f"{self.root}/rows/load={load}")
