@@ -10,6 +10,7 @@ from vigil.operators.fact import FACT_COLUMNS
 from vigil.plans import estimates, extensions, ingest, maintenance, runs, star
 from vigil.plans.context import Project
 from vigil.plans.ingest import load_files, window_status
+from vigil.sources.landing import checked_files, file_rows, latest_versions
 
 RUN = dt.datetime(2025, 12, 31)
 
@@ -241,3 +242,17 @@ def test_fact_store_merges_equal_whole_table_merges(spark, sf001, tmp_path):
     store = FactStore.create(old, str(tmp_path / "slice"))
     got = store.replace_slice(1, p.fact(), 20241001, 20241101)
     assert bag(got) == bag(M.microbatch(old, p.fact(), F.col("date_key"), 20241001, 20241101))
+
+
+def test_raw_store_writes_only_the_replaced_files(spark, sf001, tmp_path):
+    from vigil.sources.raw_store import RawStore
+    p = Project(spark, sf001)
+    files = checked_files(latest_versions(p.tables.landing_files)).filter(F.col("accepted"))
+    rows = file_rows(files, RUN)
+    store = RawStore(spark, str(tmp_path / "raw"), p.tables.raw_reports)
+    table = store.replace(1, rows, files)
+    written = spark.read.parquet(str(tmp_path / "raw" / "rows"))
+    assert written.count() == rows.count() < table.count()
+    untouched = p.tables.raw_reports.join(files.select(F.col("file_key").alias("source_file")), "source_file", "left_anti")
+    assert bag(table.join(files.select(F.col("file_key").alias("source_file")), "source_file", "left_anti")) == \
+        bag(untouched.select("raw_data", "loaded_at", "source_file"))
