@@ -254,5 +254,6 @@ def test_raw_store_writes_only_the_replaced_files(spark, sf001, tmp_path):
     written = spark.read.parquet(str(tmp_path / "raw" / "rows"))
     assert written.count() == rows.count() < table.count()
     untouched = p.tables.raw_reports.join(files.select(F.col("file_key").alias("source_file")), "source_file", "left_anti")
-    assert bag(table.join(files.select(F.col("file_key").alias("source_file")), "source_file", "left_anti")) == \
+    kept = table.join(files.select(F.col("file_key").alias("source_file")), "source_file", "left_anti")
+    assert bag(kept.select("raw_data", "loaded_at", "source_file")) == \
         bag(untouched.select("raw_data", "loaded_at", "source_file"))
