@@ -89,10 +89,11 @@ def _window_versions(p: Project, run_time: dt.datetime) -> DataFrame:
 
 
 def backfill_run(spark: SparkSession, folder: str, run_time: dt.datetime = RUN_TIME,
-                 chunk: int = 64, run_id: str | None = None) -> DataFrame:
+                 chunk: int = 1000, run_id: str | None = None) -> DataFrame:
     """Reprocess every landed file and every API window, ``chunk`` windows per
-    committed step. Finished chunks are recorded; a resumed run skips their
-    windows. The star schema and marts are rebuilt once at the end."""
+    committed step (one Spark job each, so a stop loses at most one chunk).
+    Finished chunks are recorded; a resumed run skips their windows. The star
+    schema and marts are rebuilt once at the end."""
     p = Project(spark, folder)
     root = run_root(spark, "backfill_run", run_id, folder, run_time)
     versions = step(spark, root, "versions", lambda: _window_versions(p, run_time))
