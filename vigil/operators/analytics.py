@@ -41,6 +41,7 @@ def share_of(n: Column, *partition: str) -> Column:
 
 
 def cohort_col(event_type: Column) -> Column:
+    """'death' or 'injury' for event types exactly 'Death' or 'Injury', else NULL."""
     expr = None
     for cohort, value in COHORTS.items():
         expr = F.when(event_type == value, cohort) if expr is None else expr.when(event_type == value, cohort)
@@ -52,6 +53,7 @@ def _by_rank(rank: Column, r: int) -> Column:
 
 
 def overview_kpis(star: DataFrame) -> DataFrame:
+    """Headline totals of the star in one aggregation."""
     return star.agg(
         F.count(F.lit(1)).alias("n_events"),
         F.countDistinct(F.when(F.col("manufacturer_name") != "Unknown", F.col("manufacturer_name"))).alias("n_manufacturers"),
@@ -100,11 +102,13 @@ def weekly_counts_filled(star: DataFrame, by: str, first: dt.date, last: dt.date
 
 
 def severity_breakdown(star: DataFrame) -> DataFrame:
+    """Events and share per event type and severity rank."""
     n = star.groupBy("event_type", "severity_rank").agg(F.count(F.lit(1)).alias("n_events"))
     return n.select("event_type", "severity_rank", "n_events", share_of(F.col("n_events")).alias("share"))
 
 
 def manufacturer_comparison(star: DataFrame) -> DataFrame:
+    """Events per manufacturer split by severity rank, as conditional sums (no pivot shuffle)."""
     r = F.col("severity_rank")
     return star.groupBy("manufacturer_name").agg(
         F.count(F.lit(1)).alias("n_events"),
@@ -113,6 +117,7 @@ def manufacturer_comparison(star: DataFrame) -> DataFrame:
 
 
 def brand_distribution(star: DataFrame) -> DataFrame:
+    """Death and injury events per brand with the share of the cohort."""
     n = (star.select(cohort_col(F.col("event_type")).alias("cohort"), "brand_name")
          .filter(F.col("cohort").isNotNull())
          .groupBy("cohort", "brand_name").agg(F.count(F.lit(1)).alias("n_events")))
@@ -120,6 +125,7 @@ def brand_distribution(star: DataFrame) -> DataFrame:
 
 
 def brand_severity_profile(star: DataFrame) -> DataFrame:
+    """Events per brand and severity rank with the share of the brand."""
     n = star.groupBy("brand_name", "severity_rank").agg(F.count(F.lit(1)).alias("n_events"))
     return n.select("brand_name", "severity_rank", "n_events",
                     share_of(F.col("n_events"), "brand_name").alias("brand_share"))
@@ -137,6 +143,7 @@ def top_terms(terms: DataFrame, kind: str, k: int = 10) -> DataFrame:
 
 
 def manufacturer_severity_trend(star: DataFrame) -> DataFrame:
+    """Monthly events and deaths per manufacturer over dated events."""
     r = F.col("severity_rank")
     n = (star.filter(F.col("date_key").isNotNull())
          .groupBy("manufacturer_name", F.trunc(F.col("date_received"), "month").alias("month"))
@@ -158,6 +165,7 @@ def signal_spikes(weekly: DataFrame, by: str, *, lookback: int = 8, min_events:
 
 
 def problem_arrays(fact: DataFrame) -> DataFrame:
+    """Problem terms of each fact row as arrays; NULL lists stay NULL."""
     p = split_terms(F.col("patient_problems"))
     q = split_terms(F.col("product_problems"))
     empty = F.array().cast("array<string>")
@@ -184,6 +192,7 @@ def brand_list(dim_devices: DataFrame, k: int = 5, sep: str = "; ") -> DataFrame
 
 
 def key_collisions(dim_devices: DataFrame) -> DataFrame:
+    """Dimension rows whose device key also belongs to another row."""
     w = Window.partitionBy("device_key")
     return (dim_devices.withColumn("n_sharing", F.count(F.lit(1)).over(w))
             .filter(F.col("n_sharing") > 1)

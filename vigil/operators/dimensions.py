@@ -21,6 +21,7 @@ def severity_rank(event_type: Column) -> Column:
 
 
 def device_key(manufacturer: Column, brand: Column, code: Column) -> Column:
+    """MD5 of manufacturer (NULL read as 'Unknown'), brand and product code joined by '-'."""
     return md5_joined(or_unknown(manufacturer), brand, code, sep="-")
 
 

@@ -74,6 +74,7 @@ def merge_columns(target: DataFrame, batch: DataFrame, keys, *, update: list[str
 
 
 def append(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """All batch rows added to the target."""
     return target.unionByName(batch.select(*target.columns))
 
 

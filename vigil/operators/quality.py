@@ -17,6 +17,7 @@ from ..functions.dates import wall_clock
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
+    """Rows where ``col`` is NULL."""
     return df.filter(F.col(col).isNull())
 
 
@@ -114,6 +115,7 @@ class ContractError(ValueError):
 
 
 def enforce_contract(df: DataFrame, declared: dict[str, str]) -> DataFrame:
+    """``df`` unchanged if its schema matches the contract, else ContractError."""
     problems = contract_problems(df.schema, declared)
     if problems:
         raise ContractError(f"contract violated: {problems}")

@@ -17,10 +17,12 @@ DRILLDOWN_GENERIC = "VALVE, HEART, REPLACEMENT, TISSUE"
 
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline totals: events, manufacturers, brands, devices, deaths, injuries, malfunctions and the date range."""
     return A.overview_kpis(Project(spark, folder).star())
 
 
 def event_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per week (Sunday start), month, quarter and year of receipt."""
     return A.event_trend(Project(spark, folder).star())
 
 
@@ -36,26 +38,32 @@ def event_trend_gap_filled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def severity_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and their share per reported event type, with its severity rank."""
     return A.severity_breakdown(Project(spark, folder).star())
 
 
 def manufacturer_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per manufacturer, split into deaths, injuries, malfunctions and others."""
     return A.manufacturer_comparison(Project(spark, folder).star())
 
 
 def brand_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Death and injury events per brand, with the brand's share of its cohort."""
     return A.brand_distribution(Project(spark, folder).star())
 
 
 def brand_severity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each brand's events per severity rank and their share of the brand's events."""
     return A.brand_severity_profile(Project(spark, folder).star())
 
 
 def top_product_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten device problem terms mentioned by most reports, per cohort."""
     return A.top_terms(problem_terms(Project(spark, folder).fact()), "product")
 
 
 def top_patient_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten patient problem terms mentioned by most reports, per cohort."""
     return A.top_terms(problem_terms(Project(spark, folder).fact()), "patient")
 
 
@@ -75,6 +83,7 @@ def failure_modes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def patient_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports per primary patient outcome category and their share, per cohort."""
     p = Project(spark, folder)
     terms = problem_terms(p.fact()).filter(F.col("kind") == "patient")
     best = primary_category(classify_terms(terms, p.rule_sets, with_code=True), p.rule_sets)
@@ -83,6 +92,7 @@ def patient_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def failure_outcome_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports per pair of primary device failure mode and primary patient outcome, per cohort."""
     p = Project(spark, folder)
     cats = classify_terms(problem_terms(p.fact()), p.rule_sets, with_code=True)
     pairs = primary_pairs(cats, p.rule_sets)
@@ -103,10 +113,12 @@ def drilldown(spark: SparkSession, folder: str, device_class: str = DRILLDOWN_CL
 
 
 def manufacturer_brand_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Per manufacturer: its number of brands and the first five in binary order."""
     return A.brand_list(dims.dim_devices(Project(spark, folder).stg()))
 
 
 def manufacturer_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per manufacturer: staged rows and whether any death, unknown brand or lay-user report exists."""
     stg = Project(spark, folder).stg()
     maker = F.coalesce(F.col("manufacturer_name"), F.lit("Unknown"))
     rank = dims.severity_rank(F.coalesce(F.col("event_type"), F.lit("Unknown")))
@@ -118,6 +130,7 @@ def manufacturer_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def manufacturer_severity_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly events, deaths and death share per manufacturer."""
     return A.manufacturer_severity_trend(Project(spark, folder).star())
 
 
@@ -134,8 +147,10 @@ def weekly_signal_spikes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_problem_arrays(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report's patient and device problem terms as arrays, and both combined."""
     return A.problem_arrays(Project(spark, folder).fact())
 
 
 def device_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Device dimension rows whose key is shared with another name combination."""
     return A.key_collisions(dims.dim_devices(Project(spark, folder).stg()))

@@ -47,10 +47,12 @@ def report_search(spark: SparkSession, folder: str, code: str = SEARCH_CODE,
 
 
 def page_unwrap(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per report of every successful API page, with the page's paging figures."""
     return unwrap_pages(Project(spark, folder).tables.api_pages)
 
 
 def source_file_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Folder, product code and window dates of every landing key in the raw table, with its rows."""
     raw = Project(spark, folder).tables.raw_reports
     n = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows"))
     p = file_parts(F.col("source_file"))

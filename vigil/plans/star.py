@@ -22,14 +22,17 @@ def stg_adverse_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """The device dimension over staging: one row per manufacturer, brand and product code."""
     return dims.dim_devices(Project(spark, folder).stg())
 
 
 def dim_manufacturers(spark: SparkSession, folder: str) -> DataFrame:
+    """The manufacturer dimension over staging (NULL names become 'Unknown')."""
     return dims.dim_manufacturers(Project(spark, folder).stg())
 
 
 def dim_event_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The event-type dimension over staging, with severity ranks."""
     return dims.dim_event_types(Project(spark, folder).stg())
 
 
