@@ -2,7 +2,7 @@
 
 import pytest
 
-from vigil.plans import coverage, dashboard, estimates, history, ingest, maintenance, star
+from vigil.plans import coverage, dashboard, estimates, history, ingest, maintenance, rules_audit, runs, star
 from vigil.plans import expected_sql as R
 
 from .conftest import assert_same_rows
@@ -61,6 +61,9 @@ PAIRS = [
     (history.report_history_check, R.REPORT_HISTORY_CHECK_SQL),
     (estimates.approx_top_problem_terms, R.APPROX_TOP_PROBLEM_TERMS_SQL),
     (ingest.load_audit, R.LOAD_AUDIT_SQL),
+    (runs.weekly_run, R.WEEKLY_RUN_SQL),
+    (rules_audit.unreachable_rules, R.UNREACHABLE_RULES_SQL),
+    (history.report_history_deletes, R.REPORT_HISTORY_DELETES_SQL),
     (ingest.extract_weekly_reports, R.EXTRACT_WEEKLY_REPORTS_SQL),
     (coverage.report_completeness, R.REPORT_COMPLETENESS_SQL),
     (coverage.event_type_variants, R.EVENT_TYPE_VARIANTS_SQL),

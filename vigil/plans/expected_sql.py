@@ -705,3 +705,68 @@ SELECT s.product_code, CAST(date_trunc('month', s.date_received) AS DATE) AS mon
 FROM primary_cat p JOIN star s USING (event_key)
 WHERE p.kind = 'product' AND s.date_key IS NOT NULL
 GROUP BY 1, 2, 3, 4"""
+
+WEEKLY_RUN_SQL = "WITH extracted AS (" + EXTRACT_WEEKLY_REPORTS_SQL + r"""
+)
+SELECT file_key, status, n_expected,
+       CAST(CASE WHEN status IN ('complete', 'short') THEN n_received ELSE 0 END AS BIGINT) AS n_loaded
+FROM extracted"""
+
+UNREACHABLE_RULES_SQL = r"""
+WITH p AS (SELECT * FROM problem_rules),
+shadow AS (
+  SELECT r.rule_id, min_by(e.rule_id, (e.rule_order, e.rule_id)) AS by_id
+  FROM p r JOIN p e ON e.rule_set = r.rule_set AND e.rule_order < r.rule_order
+   AND ((NOT e.exact AND contains(r.term, e.term)) OR (e.exact AND r.exact AND e.term = r.term))
+  GROUP BY r.rule_id
+),
+problems AS (
+  SELECT 'problem_rules' AS source, r.rule_id,
+         CASE WHEN contains(r.term, ',') THEN 'comma' WHEN s.by_id IS NOT NULL THEN 'shadowed' END AS reason,
+         CASE WHEN NOT contains(r.term, ',') THEN s.by_id END AS shadowed_by
+  FROM p r LEFT JOIN shadow s USING (rule_id)
+),
+n AS (SELECT * FROM name_rules),
+nshadow AS (
+  SELECT r.rule_id, min_by(e.rule_id, (e.rule_order, e.rule_id)) AS by_id
+  FROM n r JOIN n e ON e.rule_order < r.rule_order
+   AND ((r.field = 'brand' AND r.match_kind = 'exact' AND e.field = 'brand' AND e.match_kind = 'like'
+         AND r.pattern ILIKE e.pattern)
+        OR (e.field = r.field AND e.match_kind = r.match_kind AND e.pattern = r.pattern))
+  GROUP BY r.rule_id
+),
+names AS (
+  SELECT 'name_rules' AS source, rule_id, 'shadowed' AS reason, by_id AS shadowed_by FROM nshadow
+)
+SELECT * FROM problems WHERE reason IS NOT NULL
+UNION ALL SELECT * FROM names"""
+
+REPORT_HISTORY_DELETES_SQL = "WITH " + _VERSIONS + r""",
+hist AS (
+  SELECT md5(event_key || '|' || strftime(loaded_at, '%Y-%m-%d %H:%M:%S.%f')) AS scd_id, event_key,
+         loaded_at AS valid_from, lead(loaded_at) OVER (PARTITION BY event_key ORDER BY loaded_at) AS valid_to
+  FROM versions
+),
+latest_files AS (
+  SELECT file_key, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_key ORDER BY landed_at DESC) AS rn FROM landing_files) WHERE rn = 1
+),
+arrays AS (
+  SELECT file_key, CASE WHEN json_type(j) = 'ARRAY' THEN j END AS arr
+  FROM (SELECT file_key, CASE WHEN json_valid(body) THEN body END AS j FROM latest_files)
+),
+accepted AS (
+  SELECT file_key, arr FROM arrays
+  WHERE arr IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM (SELECT unnest(CAST(arr AS JSON[])) AS e) WHERE json_type(e) <> 'OBJECT')
+),
+new_keys AS (
+  SELECT json_extract_string(raw_data, '$.mdr_report_key') AS k FROM raw_reports
+  WHERE source_file NOT IN (SELECT file_key FROM accepted)
+    AND json_valid(raw_data) AND json_type(raw_data) = 'OBJECT'
+  UNION
+  SELECT json_extract_string(e, '$.mdr_report_key') FROM (SELECT unnest(CAST(arr AS JSON[])) AS e FROM accepted)
+)
+SELECT scd_id, event_key, valid_from, TIMESTAMP '2025-12-31 00:00:00' AS valid_to
+FROM hist WHERE valid_to IS NULL
+  AND event_key NOT IN (SELECT k FROM new_keys WHERE k IS NOT NULL)"""
