@@ -62,6 +62,7 @@ PAIRS = [
     (estimates.approx_top_problem_terms, R.APPROX_TOP_PROBLEM_TERMS_SQL),
     (ingest.load_audit, R.LOAD_AUDIT_SQL),
     (runs.weekly_run, R.WEEKLY_RUN_SQL),
+    (runs.backfill_run, R.BACKFILL_RUN_SQL),
     (rules_audit.unreachable_rules, R.UNREACHABLE_RULES_SQL),
     (history.report_history_deletes, R.REPORT_HISTORY_DELETES_SQL),
     (ingest.extract_weekly_reports, R.EXTRACT_WEEKLY_REPORTS_SQL),

@@ -770,3 +770,37 @@ new_keys AS (
 SELECT scd_id, event_key, valid_from, TIMESTAMP '2025-12-31 00:00:00' AS valid_to
 FROM hist WHERE valid_to IS NULL
   AND event_key NOT IN (SELECT k FROM new_keys WHERE k IS NOT NULL)"""
+
+BACKFILL_RUN_SQL = "WITH extracted AS (" + EXTRACT_WEEKLY_REPORTS_SQL + r"""
+),
+api AS (
+  SELECT file_key, 'api' AS source,
+         CASE WHEN status IN ('complete', 'short') THEN TIMESTAMP '2025-12-31 00:00:00' END AS landed_at,
+         status IN ('complete', 'short') AS accepted, n_received AS n_el
+  FROM extracted
+),
+land_latest AS (
+  SELECT file_key, landed_at, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_key ORDER BY landed_at DESC) AS rn FROM landing_files) WHERE rn = 1
+),
+land_arr AS (
+  SELECT file_key, landed_at, CASE WHEN json_type(j) = 'ARRAY' THEN j END AS arr
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM land_latest)
+),
+land AS (
+  SELECT file_key, 'landing' AS source, landed_at,
+         arr IS NOT NULL AND NOT EXISTS (SELECT 1 FROM (SELECT unnest(CAST(arr AS JSON[])) AS e) WHERE json_type(e) <> 'OBJECT') AS accepted,
+         CASE WHEN arr IS NOT NULL THEN json_array_length(arr) END AS n_el
+  FROM land_arr
+),
+candidates AS (SELECT * FROM api UNION ALL SELECT * FROM land),
+chosen AS (
+  SELECT file_key,
+         max_by(source, coalesce(landed_at, TIMESTAMP '0001-01-01 00:00:00')) AS source,
+         max_by(CASE WHEN accepted THEN n_el END, coalesce(landed_at, TIMESTAMP '0001-01-01 00:00:00')) AS n_new,
+         bool_or(accepted AND landed_at IS NOT NULL AND landed_at = (SELECT max(c2.landed_at) FROM candidates c2 WHERE c2.file_key = candidates.file_key)) AS replaced
+  FROM candidates GROUP BY file_key
+)
+SELECT file_key, source,
+       CAST(CASE WHEN replaced THEN n_new ELSE (SELECT count(*) FROM raw_reports r WHERE r.source_file = chosen.file_key) END AS BIGINT) AS n_loaded
+FROM chosen"""
