@@ -2,7 +2,8 @@
 
 import pytest
 
-from vigil.plans import coverage, dashboard, estimates, history, ingest, maintenance, rules_audit, runs, star
+from vigil.plans import (coverage, dashboard, estimates, extensions, history, ingest, maintenance, rules_audit, runs,
+                         star)
 from vigil.plans import expected_sql as R
 
 from .conftest import assert_same_rows
@@ -63,6 +64,9 @@ PAIRS = [
     (ingest.load_audit, R.LOAD_AUDIT_SQL),
     (runs.weekly_run, R.WEEKLY_RUN_SQL),
     (runs.backfill_run, R.BACKFILL_RUN_SQL),
+    (star.dim_dates, R.DIM_DATES_SQL),
+    (extensions.sql_function_apply, R.SQL_FUNCTION_APPLY_SQL),
+    (maintenance.transform_star, R.TRANSFORM_STAR_SQL),
     (rules_audit.unreachable_rules, R.UNREACHABLE_RULES_SQL),
     (history.report_history_deletes, R.REPORT_HISTORY_DELETES_SQL),
     (ingest.extract_weekly_reports, R.EXTRACT_WEEKLY_REPORTS_SQL),

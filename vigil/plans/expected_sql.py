@@ -804,3 +804,68 @@ chosen AS (
 SELECT file_key, source,
        CAST(CASE WHEN replaced THEN n_new ELSE (SELECT count(*) FROM raw_reports r WHERE r.source_file = chosen.file_key) END AS BIGINT) AS n_loaded
 FROM chosen"""
+
+DIM_DATES_SQL = r"""
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, d AS full_date,
+       CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(dayofweek(d) AS INTEGER) AS day_of_week,
+       CAST(weekofyear(d) AS INTEGER) AS week_of_year, dayname(d) AS day_name, monthname(d) AS month_name,
+       'Q' || quarter(d) AS quarter_name
+FROM (SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS d)"""
+
+STREAM_REFRESH_COUNTS_SQL = "WITH " + _STAGING + r"""
+SELECT coalesce(manufacturer_name, 'Unknown') AS manufacturer_name, coalesce(event_type, 'Unknown') AS event_type,
+       count(*) AS n_rows, count(DISTINCT mdr_report_key) AS n_reports
+FROM stg GROUP BY 1, 2"""
+
+STREAM_WEEKLY_REPORT_COUNTS_SQL = "WITH " + _STAGING + r"""
+SELECT product_code, CAST(date_received - CAST(dayofweek(date_received) AS INTEGER) AS DATE) AS week_start,
+       count(DISTINCT mdr_report_key) AS n_reports, count(*) AS n_rows
+FROM stg WHERE mdr_report_key IS NOT NULL AND date_received IS NOT NULL GROUP BY 1, 2"""
+
+STREAM_QUALITY_MONITOR_SQL = r"""
+WITH v AS (SELECT source_file, raw_data, loaded_at, CASE WHEN json_valid(raw_data) THEN raw_data END AS j FROM raw_reports),
+o AS (SELECT *, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS obj FROM v),
+f AS (SELECT *, json_extract_string(obj, '$.mdr_report_key') AS k, json_extract_string(obj, '$.date_received') AS dt FROM o),
+checked AS (
+  SELECT source_file, raw_data, loaded_at,
+    CASE WHEN obj IS NULL THEN 'not_object'
+         WHEN k IS NULL OR trim(k, ' ') = '' THEN 'no_key'
+         WHEN NOT coalesce(regexp_full_match(dt, '[0-9]{8}') AND try_strptime(dt, '%Y%m%d') IS NOT NULL, false)
+              THEN 'bad_date' END AS reason
+  FROM f
+)
+SELECT source_file, count(*) AS n_rows,
+       CAST(sum(CASE WHEN reason = 'not_object' THEN 1 ELSE 0 END) AS BIGINT) AS n_not_object,
+       CAST(sum(CASE WHEN reason = 'no_key' THEN 1 ELSE 0 END) AS BIGINT) AS n_no_key,
+       CAST(sum(CASE WHEN reason = 'bad_date' THEN 1 ELSE 0 END) AS BIGINT) AS n_bad_date,
+       count(*) - count(DISTINCT (raw_data, loaded_at)) AS n_repeats
+FROM checked GROUP BY source_file"""
+
+SQL_FUNCTION_APPLY_SQL = "WITH " + _STAGING + r"""
+SELECT mdr_report_key, date_received,
+       strftime(date_received - CAST(dayofweek(date_received) AS INTEGER), '%Y%m%d') AS week_key
+FROM stg"""
+
+TRANSFORM_STAR_SQL = "WITH " + _MARTS + r""",
+dims AS (
+  SELECT 'dim_dates' AS table_name, CAST(date_diff('day', DATE '2020-01-01', DATE '2025-12-31') + 1 AS BIGINT) AS n_rows
+  UNION ALL SELECT 'dim_devices', count(*) FROM (SELECT DISTINCT coalesce(manufacturer_name, 'Unknown'), brand_name, product_code FROM stg)
+  UNION ALL SELECT 'dim_manufacturers', count(*) FROM (SELECT DISTINCT coalesce(manufacturer_name, 'Unknown') FROM stg)
+  UNION ALL SELECT 'dim_event_types', count(*) FROM (SELECT DISTINCT coalesce(event_type, 'Unknown') FROM stg)
+  UNION ALL SELECT 'fct_adverse_events', count(*) FROM fct
+  UNION ALL SELECT 'stg_adverse_events', count(*) FROM stg
+),
+combos AS (
+  SELECT c.cohort, k.kind, m.mart FROM (VALUES ('death'), ('injury')) c(cohort),
+       (VALUES ('patient'), ('product')) k(kind), (VALUES ('exploded'), ('category'), ('root_cause')) m(mart)
+),
+mart_counts AS (
+  SELECT cohort, kind, 'exploded' AS mart, count(*) AS n FROM terms GROUP BY 1, 2
+  UNION ALL SELECT cohort, kind, 'category', count(*) FROM categorized GROUP BY 1, 2
+  UNION ALL SELECT cohort, kind, 'root_cause', count(*) FROM primary_cat GROUP BY 1, 2
+)
+SELECT * FROM dims
+UNION ALL
+SELECT c.cohort || '_' || c.kind || '_problems_' || c.mart, CAST(coalesce(m.n, 0) AS BIGINT)
+FROM combos c LEFT JOIN mart_counts m USING (cohort, kind, mart)"""
