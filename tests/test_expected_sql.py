@@ -66,6 +66,7 @@ PAIRS = [
     (runs.backfill_run, R.BACKFILL_RUN_SQL),
     (star.dim_dates, R.DIM_DATES_SQL),
     (extensions.sql_function_apply, R.SQL_FUNCTION_APPLY_SQL),
+    (extensions.dataframe_model, R.DATAFRAME_MODEL_SQL),
     (maintenance.transform_star, R.TRANSFORM_STAR_SQL),
     (rules_audit.unreachable_rules, R.UNREACHABLE_RULES_SQL),
     (history.report_history_deletes, R.REPORT_HISTORY_DELETES_SQL),

@@ -869,3 +869,11 @@ SELECT * FROM dims
 UNION ALL
 SELECT c.cohort || '_' || c.kind || '_problems_' || c.mart, CAST(coalesce(m.n, 0) AS BIGINT)
 FROM combos c LEFT JOIN mart_counts m USING (cohort, kind, mart)"""
+
+DATAFRAME_MODEL_SQL = "WITH " + _STAGING + r""",
+counts AS (
+  SELECT CAST(date_trunc('month', date_received) AS DATE) AS month, product_code, count(*) AS n_reports
+  FROM stg WHERE date_received IS NOT NULL GROUP BY 1, 2
+)
+SELECT c.product_code, c.month, c.n_reports, p.device_name AS registered_device_name
+FROM counts c LEFT JOIN product_codes p USING (product_code)"""
