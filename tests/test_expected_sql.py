@@ -68,6 +68,7 @@ PAIRS = [
     (extensions.sql_function_apply, R.SQL_FUNCTION_APPLY_SQL),
     (extensions.dataframe_model, R.DATAFRAME_MODEL_SQL),
     (maintenance.transform_star, R.TRANSFORM_STAR_SQL),
+    (maintenance.run_quality_tests, R.RUN_QUALITY_TESTS_SQL),
     (rules_audit.unreachable_rules, R.UNREACHABLE_RULES_SQL),
     (history.report_history_deletes, R.REPORT_HISTORY_DELETES_SQL),
     (ingest.extract_weekly_reports, R.EXTRACT_WEEKLY_REPORTS_SQL),

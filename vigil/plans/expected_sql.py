@@ -877,3 +877,68 @@ counts AS (
 )
 SELECT c.product_code, c.month, c.n_reports, p.device_name AS registered_device_name
 FROM counts c LEFT JOIN product_codes p USING (product_code)"""
+
+
+# The 38 assertions over the dimensions and the fact, each stated directly.
+_QUALITY_CHECKS = r"""SELECT 'not_null_dim_dates_date_key' AS test_name, 'not_null' AS kind, 'dim_dates' AS table_name, 'date_key' AS column_name, (SELECT count(*) FROM dim_dates WHERE date_key IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_dates_full_date' AS test_name, 'not_null' AS kind, 'dim_dates' AS table_name, 'full_date' AS column_name, (SELECT count(*) FROM dim_dates WHERE full_date IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_dates_year' AS test_name, 'not_null' AS kind, 'dim_dates' AS table_name, 'year' AS column_name, (SELECT count(*) FROM dim_dates WHERE year IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_dates_month' AS test_name, 'not_null' AS kind, 'dim_dates' AS table_name, 'month' AS column_name, (SELECT count(*) FROM dim_dates WHERE month IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_dates_day' AS test_name, 'not_null' AS kind, 'dim_dates' AS table_name, 'day' AS column_name, (SELECT count(*) FROM dim_dates WHERE day IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_dates_quarter' AS test_name, 'not_null' AS kind, 'dim_dates' AS table_name, 'quarter' AS column_name, (SELECT count(*) FROM dim_dates WHERE quarter IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_dates_day_of_week' AS test_name, 'not_null' AS kind, 'dim_dates' AS table_name, 'day_of_week' AS column_name, (SELECT count(*) FROM dim_dates WHERE day_of_week IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_dates_week_of_year' AS test_name, 'not_null' AS kind, 'dim_dates' AS table_name, 'week_of_year' AS column_name, (SELECT count(*) FROM dim_dates WHERE week_of_year IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_dates_day_name' AS test_name, 'not_null' AS kind, 'dim_dates' AS table_name, 'day_name' AS column_name, (SELECT count(*) FROM dim_dates WHERE day_name IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_dates_month_name' AS test_name, 'not_null' AS kind, 'dim_dates' AS table_name, 'month_name' AS column_name, (SELECT count(*) FROM dim_dates WHERE month_name IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_dates_quarter_name' AS test_name, 'not_null' AS kind, 'dim_dates' AS table_name, 'quarter_name' AS column_name, (SELECT count(*) FROM dim_dates WHERE quarter_name IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_devices_device_key' AS test_name, 'not_null' AS kind, 'dim_devices' AS table_name, 'device_key' AS column_name, (SELECT count(*) FROM dim_devices WHERE device_key IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_devices_manufacturer_name' AS test_name, 'not_null' AS kind, 'dim_devices' AS table_name, 'manufacturer_name' AS column_name, (SELECT count(*) FROM dim_devices WHERE manufacturer_name IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_devices_brand_name' AS test_name, 'not_null' AS kind, 'dim_devices' AS table_name, 'brand_name' AS column_name, (SELECT count(*) FROM dim_devices WHERE brand_name IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_devices_product_code' AS test_name, 'not_null' AS kind, 'dim_devices' AS table_name, 'product_code' AS column_name, (SELECT count(*) FROM dim_devices WHERE product_code IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_devices_device_name' AS test_name, 'not_null' AS kind, 'dim_devices' AS table_name, 'device_name' AS column_name, (SELECT count(*) FROM dim_devices WHERE device_name IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_devices_generic_name' AS test_name, 'not_null' AS kind, 'dim_devices' AS table_name, 'generic_name' AS column_name, (SELECT count(*) FROM dim_devices WHERE generic_name IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_devices_device_class' AS test_name, 'not_null' AS kind, 'dim_devices' AS table_name, 'device_class' AS column_name, (SELECT count(*) FROM dim_devices WHERE device_class IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_event_types_event_type_key' AS test_name, 'not_null' AS kind, 'dim_event_types' AS table_name, 'event_type_key' AS column_name, (SELECT count(*) FROM dim_event_types WHERE event_type_key IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_event_types_event_type' AS test_name, 'not_null' AS kind, 'dim_event_types' AS table_name, 'event_type' AS column_name, (SELECT count(*) FROM dim_event_types WHERE event_type IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_event_types_severity_rank' AS test_name, 'not_null' AS kind, 'dim_event_types' AS table_name, 'severity_rank' AS column_name, (SELECT count(*) FROM dim_event_types WHERE severity_rank IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_manufacturers_manufacturer_key' AS test_name, 'not_null' AS kind, 'dim_manufacturers' AS table_name, 'manufacturer_key' AS column_name, (SELECT count(*) FROM dim_manufacturers WHERE manufacturer_key IS NULL) AS failures
+UNION ALL SELECT 'not_null_dim_manufacturers_manufacturer_name' AS test_name, 'not_null' AS kind, 'dim_manufacturers' AS table_name, 'manufacturer_name' AS column_name, (SELECT count(*) FROM dim_manufacturers WHERE manufacturer_name IS NULL) AS failures
+UNION ALL SELECT 'not_null_fct_adverse_events_event_key' AS test_name, 'not_null' AS kind, 'fct_adverse_events' AS table_name, 'event_key' AS column_name, (SELECT count(*) FROM fct_adverse_events WHERE event_key IS NULL) AS failures
+UNION ALL SELECT 'not_null_fct_adverse_events_date_key' AS test_name, 'not_null' AS kind, 'fct_adverse_events' AS table_name, 'date_key' AS column_name, (SELECT count(*) FROM fct_adverse_events WHERE date_key IS NULL) AS failures
+UNION ALL SELECT 'not_null_fct_adverse_events_loaded_at' AS test_name, 'not_null' AS kind, 'fct_adverse_events' AS table_name, 'loaded_at' AS column_name, (SELECT count(*) FROM fct_adverse_events WHERE loaded_at IS NULL) AS failures
+UNION ALL SELECT 'unique_dim_dates_date_key', 'unique', 'dim_dates', 'date_key', (SELECT count(*) FROM (SELECT date_key FROM dim_dates WHERE date_key IS NOT NULL GROUP BY date_key HAVING count(*) > 1))
+UNION ALL SELECT 'unique_dim_devices_device_key', 'unique', 'dim_devices', 'device_key', (SELECT count(*) FROM (SELECT device_key FROM dim_devices WHERE device_key IS NOT NULL GROUP BY device_key HAVING count(*) > 1))
+UNION ALL SELECT 'unique_dim_event_types_event_type_key', 'unique', 'dim_event_types', 'event_type_key', (SELECT count(*) FROM (SELECT event_type_key FROM dim_event_types WHERE event_type_key IS NOT NULL GROUP BY event_type_key HAVING count(*) > 1))
+UNION ALL SELECT 'unique_dim_manufacturers_manufacturer_key', 'unique', 'dim_manufacturers', 'manufacturer_key', (SELECT count(*) FROM (SELECT manufacturer_key FROM dim_manufacturers WHERE manufacturer_key IS NOT NULL GROUP BY manufacturer_key HAVING count(*) > 1))
+UNION ALL SELECT 'unique_dim_manufacturers_manufacturer_name', 'unique', 'dim_manufacturers', 'manufacturer_name', (SELECT count(*) FROM (SELECT manufacturer_name FROM dim_manufacturers WHERE manufacturer_name IS NOT NULL GROUP BY manufacturer_name HAVING count(*) > 1))
+UNION ALL SELECT 'unique_fct_adverse_events_event_key', 'unique', 'fct_adverse_events', 'event_key', (SELECT count(*) FROM (SELECT event_key FROM fct_adverse_events WHERE event_key IS NOT NULL GROUP BY event_key HAVING count(*) > 1))
+UNION ALL SELECT 'accepted_values_dim_dates_quarter_name', 'accepted_values', 'dim_dates', 'quarter_name', (SELECT count(DISTINCT quarter_name) FROM dim_dates WHERE quarter_name IS NOT NULL AND quarter_name NOT IN ('Q1', 'Q2', 'Q3', 'Q4'))
+UNION ALL SELECT 'accepted_values_dim_event_types_severity_rank', 'accepted_values', 'dim_event_types', 'severity_rank', (SELECT count(DISTINCT severity_rank) FROM dim_event_types WHERE severity_rank IS NOT NULL AND severity_rank NOT IN (1, 2, 3, 4))
+UNION ALL SELECT 'relationships_fct_adverse_events_date_key', 'relationships', 'fct_adverse_events', 'date_key', (SELECT count(*) FROM fct_adverse_events f WHERE f.date_key IS NOT NULL AND f.date_key NOT IN (SELECT date_key FROM dim_dates WHERE date_key IS NOT NULL))
+UNION ALL SELECT 'relationships_fct_adverse_events_device_key', 'relationships', 'fct_adverse_events', 'device_key', (SELECT count(*) FROM fct_adverse_events f WHERE f.device_key IS NOT NULL AND f.device_key NOT IN (SELECT device_key FROM dim_devices WHERE device_key IS NOT NULL))
+UNION ALL SELECT 'relationships_fct_adverse_events_manufacturer_key', 'relationships', 'fct_adverse_events', 'manufacturer_key', (SELECT count(*) FROM fct_adverse_events f WHERE f.manufacturer_key IS NOT NULL AND f.manufacturer_key NOT IN (SELECT manufacturer_key FROM dim_manufacturers WHERE manufacturer_key IS NOT NULL))
+UNION ALL SELECT 'relationships_fct_adverse_events_event_type_key', 'relationships', 'fct_adverse_events', 'event_type_key', (SELECT count(*) FROM fct_adverse_events f WHERE f.event_type_key IS NOT NULL AND f.event_type_key NOT IN (SELECT event_type_key FROM dim_event_types WHERE event_type_key IS NOT NULL))"""
+
+RUN_QUALITY_TESTS_SQL = "WITH " + _FACT + r""",
+dim_dates AS (""" + DIM_DATES_SQL + r"""),
+dim_devices AS (
+  SELECT md5(m || '-' || brand_name || '-' || product_code) AS device_key, m AS manufacturer_name, brand_name,
+         product_code, max(device_name) AS device_name, max(generic_name) AS generic_name,
+         max(device_class) AS device_class
+  FROM (SELECT *, coalesce(manufacturer_name, 'Unknown') AS m FROM stg) GROUP BY m, brand_name, product_code
+),
+dim_manufacturers AS (
+  SELECT DISTINCT md5(coalesce(manufacturer_name, 'Unknown')) AS manufacturer_key,
+         coalesce(manufacturer_name, 'Unknown') AS manufacturer_name FROM stg
+),
+dim_event_types AS (
+  SELECT DISTINCT md5(e) AS event_type_key, e AS event_type,
+         CASE WHEN lower(e) LIKE '%death%' THEN 1 WHEN lower(e) LIKE '%injury%' THEN 2
+              WHEN lower(e) LIKE '%malfunction%' THEN 3 ELSE 4 END AS severity_rank
+  FROM (SELECT coalesce(event_type, 'Unknown') AS e FROM stg)
+),
+fct_adverse_events AS (SELECT * FROM fct),
+checks AS (""" + _QUALITY_CHECKS + r""")
+SELECT test_name, kind, table_name, column_name, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM checks"""
