@@ -83,6 +83,19 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most_epochs: int = MOST_EPO
             .orderBy(F.get("positions", F.lit(0)).asc_nulls_last()))
 
 
+def training_rows(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The documents of a mix in training order: one row per copy, with all
+    columns of ``docs`` and ``position``. The copy that meets its source's target
+    is cut to the words that the mix takes of it."""
+    words = F.split(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), " ")
+    copies = mix.select(F.col("doc_id").alias("mixed_id"), "size", "taken", F.size("positions").alias("copies"),
+                        F.posexplode("positions").alias("copy", "position"))
+    left = F.when(F.col("copy") == F.col("copies") - 1, F.col("taken") - F.col("copy") * F.col("size")).otherwise(F.col("size"))
+    rows = docs.join(copies.withColumn("words", left), F.col("doc_id") == F.col("mixed_id"))
+    text = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(words, 1, F.col("words").cast("int")), " ")).otherwise(F.col("text"))
+    return rows.withColumn("text", text).select(*docs.columns, "position").orderBy("position", "doc_id")
+
+
 def rotating_weights(docs: DataFrame) -> DataFrame:
     """Weights 1, 2, 3, repeating, for the sources in order of code points, null
     last. Light sources come early in training and heavy ones late."""
