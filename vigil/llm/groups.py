@@ -17,21 +17,19 @@ from pyspark.sql import functions as F
 from vigil.storage import materialize
 
 
-def cells(rows: DataFrame, keys: list[str], row_id: str, most: int, least: int = 2) -> DataFrame:
+def cells(rows: DataFrame, keys: list[str], row_id: str, most: int) -> DataFrame:
     """``rows`` laid out by key and ``cell``, sorted by both within each task.
 
-    Keys of fewer than ``least`` rows are left out. A key with more than
-    ``most`` rows is cut into blocks by a hash of ``row_id``, with one cell for
+    A key with more than ``most`` rows is cut into blocks by a hash of ``row_id``, with one cell for
     each two blocks and each block alone (there ``diagonal`` is true), so no task
     gets all its rows. ``block`` tells the rows of two blocks apart.
     The table of crowded keys is stored first: Spark then knows its size and
     broadcasts it only if it is small.
     """
-    floor = most if least <= 2 else least - 1
     crowded = materialize(
-        rows.groupBy(*keys).count().where(F.col("count") > floor)
+        rows.groupBy(*keys).count().where(F.col("count") > most)
         .select(*keys, F.ceil(F.col("count") / most).cast("int").alias("blocks")), "crowded_keys")
-    laid = rows.join(crowded, keys, "left" if least <= 2 else "inner").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    laid = rows.join(crowded, keys, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     block = F.pmod(F.xxhash64(row_id), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (laid.withColumn("block", block).withColumn("other", other)

@@ -4,10 +4,11 @@ Every document becomes the set of its word shingles. Documents with equal sets
 form a class and go on as one row. MinHash bands bring similar classes into
 common buckets. There, odd sketches (parity bitmaps of the MinHash samples,
 whose XOR counts the samples that differ) estimate similarities, and a spanning
-tree of the most similar classes of each bucket is checked on the full sets.
-Classes that trees leave in different components are then compared pair by pair,
-so a bucket of n close copies costs about n checks and loses no link between
-components. See Mitzenmacher, Pagh and Pham, "Efficient estimation for high
+tree of the most similar classes of each bucket is checked on the full sets, so a
+group of n close copies costs about n checks. The trees also join everything that
+might be similar into families. Where a family is left with several components,
+their members are compared in full, in bounded cells that return no pairs but
+only which components meet. No link between components is lost. See Mitzenmacher, Pagh and Pham, "Efficient estimation for high
 similarities using odd sketches" (2014).
 """
 
@@ -30,6 +31,8 @@ BANDS, ROWS = 32, 5
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 256
 BUCKET_ROWS = 4096
+FAMILY_ROWS = 512
+COLUMNS = 4096
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 _SALTS = mix(np.arange(1001, 1001 + SAMPLES, dtype=np.uint64))[:, None]
 
@@ -91,30 +94,20 @@ def _tree(sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return out[0], out[1], out[2]
 
 
-def _candidates(most_bits: float, ratio: float, across: bool):
-    """Pairs to check within each cell of a bucket: a tree of the most similar
-    classes, or with ``across`` all similar ones of different components."""
+def _trees(most_bits: float):
+    """Pairs to check: a tree of the most similar classes of each cell of a
+    bucket, without the links that are surely not similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in complete_groups(batches, ["band", "cell"]):
-            ids, sizes = table["id"].to_numpy(), table["n_shingles"].to_numpy()
-            sketches = fixed_bytes(table["sketch"], SKETCH_BITS // 64, np.uint64)
-            component = table["component"].to_numpy() if across else ids
+            ids, sketches = table["id"].to_numpy(), fixed_bytes(table["sketch"], SKETCH_BITS // 64, np.uint64)
             rows = np.diff(starts)
             two = starts[:-1][rows == 2]
             found = [(two, two + 1, np.bitwise_count(sketches[two] ^ sketches[two + 1]).sum(axis=1))]
             for a, b in zip(starts[:-1][rows > 2].tolist(), starts[1:][rows > 2].tolist()):
-                if not across:
-                    left, right, bits = _tree(sketches[a:b])
-                    found.append((left + a, right + a, bits))
-                elif (component[a:b] != component[a]).any():
-                    for i in range(a, b - 1):
-                        bits = np.bitwise_count(sketches[i + 1:b] ^ sketches[i]).sum(axis=1)
-                        near = np.flatnonzero((bits <= most_bits) & (component[i + 1:b] != component[i]))
-                        found.append((np.full(len(near), i), near + i + 1, bits[near]))
+                left, right, bits = _tree(sketches[a:b])
+                found.append((left + a, right + a, bits))
             left, right, bits = (np.concatenate(x) for x in zip(*found))
-            small, large = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
-            good = (bits <= most_bits) & (small >= ratio * large) & (component[left] != component[right])
-            left, right = ids[left[good]], ids[right[good]]
+            left, right = ids[left[bits <= most_bits]], ids[right[bits <= most_bits]]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], ["a", "b"])
     return run
 
@@ -143,14 +136,67 @@ def _similar(percent: int):
     return run
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    pairs = materialize(pairs.distinct(), "candidate_pairs")
-    ids = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "candidate_ids")
-    sets = materialize(docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets(width), "id long, members binary"), "shingle_sets")
-    return materialize(
-        pairs.join(sets.toDF("a", "members_a"), "a").join(sets.toDF("b", "members_b"), "b")
-        .mapInArrow(_similar(percent), "a long, b long"), "links")
+def _shared(members: list[np.ndarray]) -> np.ndarray:
+    """How many values each two sets have in common."""
+    owner = np.repeat(np.arange(len(members)), [len(m) for m in members])
+    values, column, times = np.unique(np.concatenate(members), return_inverse=True, return_counts=True)
+    common = np.flatnonzero(times > 1)
+    place = np.full(len(values), -1)
+    place[common] = np.arange(len(common))
+    column, shared = place[column], np.zeros((len(members), len(members)), np.float32)
+    for first in range(0, len(common), COLUMNS):
+        here = (column >= first) & (column < first + COLUMNS)
+        has = np.zeros((len(members), min(COLUMNS, len(common) - first)), np.float32)
+        has[owner[here], column[here] - first] = 1
+        shared += has @ has.T
+    return shared
+
+
+def _meetings(percent: int):
+    """Within each cell of a family, links that join components which meet."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in complete_groups(batches, ["family", "cell"]):
+            found = [(np.empty(0, np.int64),) * 2]
+            components = table["component"].to_numpy()
+            for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
+                own = components[a:b]
+                if (own == own[0]).all():
+                    continue
+                members = [np.frombuffer(m.as_buffer(), np.uint64) for m in table["members"].slice(a, b - a)]
+                size, shared = np.array([len(m) for m in members]), _shared(members).astype(np.int64)
+                linked = (100 * shared >= percent * (size + size[:, None] - shared)) & (own != own[:, None])
+                reached, (_, which) = own, np.unique(own, return_inverse=True)
+                while linked.any():  # until every component knows the smallest one it reaches
+                    further = np.minimum(reached, np.where(linked, reached, np.iinfo(np.int64).max).min(axis=1))
+                    least = np.full(which.max() + 1, np.iinfo(np.int64).max)
+                    np.minimum.at(least, which, further)
+                    if (least[which] == reached).all():
+                        break
+                    reached = least[which]
+                found.append((own[reached != own], reached[reached != own]))
+            left, right = (np.concatenate(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(left), pa.array(right)], ["a", "b"])
+    return run
+
+
+def _family_cells(families: DataFrame) -> DataFrame:
+    """Members of families with several components, laid out so that each two of
+    different components share a cell of at most about ``2 * FAMILY_ROWS`` rows.
+
+    The largest component of a family need not be compared with itself: its
+    blocks meet only those of the other members."""
+    sizes = families.groupBy("family", "component").count()
+    largest = sizes.groupBy("family").agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("all")).where("all > main.count")
+    blocks = lambda rows: F.ceil(rows / FAMILY_ROWS).cast("int")
+    open_families = materialize(largest.select(
+        "family", F.col("main.component").alias("main"), blocks(F.col("all") - F.col("main.count")).alias("others"),
+        blocks(F.col("main.count")).alias("mains")), "open_families")
+    is_main, draw = F.col("component") == F.col("main"), F.xxhash64("id")
+    return (families.join(open_families, "family")
+            .withColumn("block", F.when(is_main, F.col("others") + F.pmod(draw, F.col("mains"))).otherwise(F.pmod(draw, F.col("others"))))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1 + F.when(is_main, 0).otherwise(F.col("mains")))))
+            .select("id", "family", "component",
+                    (F.least("block", "other") * (F.col("others") + F.col("mains")) + F.greatest("block", "other")).alias("cell")))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -171,15 +217,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
              F.first("sketch").alias("sketch")), "shingle_classes")
     buckets = classes.select("id", "n_shingles", "sketch", F.explode("bands").alias("band"))
-    most_bits, ratio = most_differing_bits(percent / 100), percent / 100
-    trees = cells(buckets, ["band"], "id", BUCKET_ROWS).mapInArrow(_candidates(most_bits, ratio, False), "a long, b long")
-    links = _linked(docs, trees, width, percent)
+    pairs = materialize(cells(buckets, ["band"], "id", BUCKET_ROWS).mapInArrow(
+        _trees(most_differing_bits(percent / 100)), "a long, b long").distinct(), "candidate_pairs")
+    ids = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "candidate_ids")
+    sets = materialize(docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets(width), "id long, members binary"), "shingle_sets")
+    links = materialize(pairs.join(sets.toDF("a", "members_a"), "a").join(sets.toDF("b", "members_b"), "b")
+                        .mapInArrow(_similar(percent), "a long, b long"), "links")
     joined = components(links)
 
-    apart = buckets.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    rest = cells(apart, ["band"], "id", BUCKET_ROWS, least=3).mapInArrow(_candidates(most_bits, ratio, True), "a long, b long")
-    more = _linked(docs, rest, width, percent)
-    joined = components(links.union(more)) if not more.isEmpty() else joined
+    families = ids.join(components(pairs).alias("f"), F.col("f.id") == F.col("doc_id"), "left").join(
+        joined.alias("c"), F.col("c.id") == F.col("doc_id"), "left").select(
+        F.col("doc_id").alias("id"), F.coalesce("f.component", "doc_id").alias("family"), F.coalesce("c.component", "doc_id").alias("component"))
+    meetings = materialize(
+        _family_cells(materialize(families, "families")).join(sets, "id").repartition("family", "cell").sortWithinPartitions("family", "cell")
+        .mapInArrow(_meetings(percent), "a long, b long").distinct(), "meetings")
+    joined = components(links.union(meetings)) if not meetings.isEmpty() else joined
 
     groups = (classes.select("digest", "id").join(joined, "id", "left")
               .select("digest", F.coalesce("component", "id").alias("component_id")))
