@@ -23,8 +23,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near duplicates."""
-    kept = materialize(near_duplicates.near_duplicates(docs).where("kept").select("doc_id"), "kept_documents")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    copies = materialize(near_duplicates.near_duplicates(docs).where("not kept").select("doc_id"), "near_copies")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
