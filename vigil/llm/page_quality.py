@@ -113,8 +113,9 @@ class CoTrained:
         the others, the result is always the more frequent answer (``default``
         without labels)."""
         self.views = View(WORD_SLOTS), View(FACT_SLOTS)
-        labelled = np.flatnonzero(~np.isnan(answers))
-        held, known, free = labelled[::4], np.setdiff1d(labelled, labelled[::4]), np.flatnonzero(np.isnan(answers))
+        labelled, free = np.flatnonzero(~np.isnan(answers)), np.flatnonzero(np.isnan(answers))
+        drawn = np.random.default_rng(3).permutation(labelled)
+        held, known = drawn[:len(drawn) // 4], np.sort(drawn[len(drawn) // 4:])
         share = answers[labelled].mean() if len(labelled) else default
         self.combine = np.array([0.0, 0.0, 1.0 if share >= 0.5 else -1.0])
         if len(set(answers[known])) < 2 or len(set(answers[held])) < 2:
