@@ -257,3 +257,29 @@ def test_raw_store_writes_only_the_replaced_files(spark, sf001, tmp_path):
     kept = table.join(files.select(F.col("file_key").alias("source_file")), "source_file", "left_anti")
     assert bag(kept.select("raw_data", "loaded_at", "source_file")) == \
         bag(untouched.select("raw_data", "loaded_at", "source_file"))
+
+
+def test_text_after_a_json_value_is_rejected(spark):
+    # Made-up bodies with faults that a lenient parser passes over.
+    from vigil.sources.landing import is_object_array
+    bodies = {"[]": True, '[{"a": 1}]\n': True, "[null]": False, '[{"a": 1}] more': False, "[1]": False, '{"a": 1}': False, "[{": False}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r.body: r.ok for r in rows.select("body", is_object_array(F.col("body")).alias("ok")).collect()} == bodies
+
+
+def test_weekly_run_reads_changed_input(spark, sf001, tmp_path):
+    import os
+    import shutil
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in os.listdir(sf001):
+        (folder / name).symlink_to(f"{sf001}/{name}")
+    first = runs.weekly_run(spark, str(folder))
+    before = bag(first)
+    shutil.copy(f"{sf001}/api_pages.parquet", tmp_path / "pages.parquet")
+    (folder / "api_pages.parquet").unlink()
+    pages = spark.read.parquet(str(tmp_path / "pages.parquet"))
+    code = pages.agg(F.min("product_code")).first()[0]
+    pages.filter(F.col("product_code") == code).write.parquet(str(folder / "api_pages.parquet"))
+    assert 0 < runs.weekly_run(spark, str(folder)).count() < sum(before.values())
+    assert bag(first) == before

@@ -110,6 +110,9 @@ def test_hard_deletes(spark):
     assert closed.count() == h.count()
     marks = tombstones(h, src, "k", at).filter("is_deleted")
     assert [(r.k, r.valid_from, r.valid_to) for r in marks.collect()] == [("b", at, None)]
+    once = tombstones(h, src, "k", at)
+    twice = tombstones(once, src, "k", dt.datetime(2024, 3, 1))
+    assert bag(twice) == bag(once)
 
 
 def test_quality_checks_catch_planted_faults(spark):

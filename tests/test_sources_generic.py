@@ -117,3 +117,24 @@ def test_publish(spark):
     assert spark.table("vigil_view_test").count() == 1
     out = G.publish(df, "vigil_table_test", kind="table")
     assert out.count() == 1 and spark.table("vigil_table_test").count() == 1
+
+
+def test_overfull_windows_are_searched_in_parts(spark):
+    # A made-up API: code BIG has 9,000 reports on each of four days, DAY has 30,000 on one day, OK has two.
+    def fetch(code, start, end, skip, limit):
+        days = (end - start).days
+        total = {"BIG": 9000 * days, "DAY": 30000 if start <= dt.date(2024, 1, 8) < end else 0, "OK": 2}[code]
+        if total == 0:
+            return 404, '{"error": "none"}'
+        got = max(0, min(limit, total - skip))
+        return 200, json.dumps({"meta": {"results": {"skip": skip, "limit": limit, "total": total}}, "results": [{}] * got})
+
+    windows = spark.createDataFrame([(c, dt.date(2024, 1, 7), dt.date(2024, 1, 11)) for c in ("BIG", "DAY", "OK")],
+                                    "product_code string, window_start date, window_end date")
+    pages = read_pages(spark, fetch, windows, limit=9000, pause_seconds=0.0).collect()
+    big = [json.loads(p.body) for p in pages if p.product_code == "BIG"]
+    assert sum(len(b["results"]) for b in big) == 36000
+    assert sorted(b["meta"]["results"]["skip"] for b in big) == [0, 9000, 18000, 27000]
+    assert {b["meta"]["results"]["total"] for b in big} == {36000}
+    assert [p.http_status for p in pages if p.product_code == "DAY"] == [413]
+    assert [p.http_status for p in pages if p.product_code == "OK"] == [200]

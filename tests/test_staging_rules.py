@@ -12,73 +12,44 @@ from vigil.operators.problems import classify_terms, primary_category, problem_t
 from vigil.operators.rules import load_rule_sets
 from vigil.operators.staging import stage_reports
 
-# Brand rules: case-insensitive patterns first, then exact junk values.
 BRAND_RULES = [
-    ("like", "%PERIMOUNT%", "Carpentier-Edwards Perimount Bioprosthesis"),
-    ("like", "%INTUITY%", "Edwards Intuity Elite Valve System"),
-    ("like", "%MITRIS%", "Mitris Reslia Mitral Valve"),
-    ("like", "%PRIMA%", "Edwards Prima Plus Stentless Bioprosthesis"),
-    ("like", "%SAPIEN%", "Sapien Transcatheter Heart Valve"),
-    ("like", "%HANCOCK%", "Hancock II Bioprosthesis"),
-    ("like", "%MOSAIC%", "Mosaic Bioprosthesis"),
-    ("like", "%FREESTYLE%", "Freestyle Aortic Root Bioprosthesis"),
-    ("like", "%AVALUS%", "Avalus Bioprosthesis"),
-    ("like", "%FORE%SIGHT%", "Fore-Sight Tissue Oximeter"),
-    ("like", "%INVOS%", "INVOS Cerebral/Somatic Oximeter"),
-    ("exact", "NI", "Unknown"),
-    ("exact", "SEE H10", "Unknown"),
-    ("exact", "UNKNOWN", "Unknown"),
-    ("exact", "UNKNOWN MITRAL VALVE", "Unknown"),
-    ("exact", "UNKNOWN PROSTHESIS HEART VALVE", "Unknown"),
-    ("exact", "UNSPECIFIED INVOS PRODUCT", "Unknown"),
+    ("like", "%quellon%", "Quellon Pump"),
+    ("exact", "N/A", "Unknown"),
+    ("like", "%ORBI%TAL%", "Orbital Lead"),
+    ("like", "%TAL%", "Talus Screw"),
+    ("exact", "n/a orbital", "never reached"),
 ]
-# Manufacturer rules: junk values give NULL, prefixes give canonical names.
 MAKER_RULES = [
+    ("like", "withheld%", None),
     ("like", "", None),
-    ("like", "UNKNOWN", None),
-    ("like", "REPLACEMENT HEART-VALVE", None),
-    ("like", "EMAIL ADDRESS%", None),
-    ("like", "EDWARDS%", "Edwards Lifesciences"),
-    ("like", "COVIDIEN%", "Covidien"),
-    ("like", "MEDTRONIC%", "Medtronic"),
-    ("like", "JIANGYIN SINBON%", "Jiangyin Sinbon Electronics Co"),
+    ("like", "VARNOK%", "Varnok Devices"),
+    ("exact", "Ostrel", "Ostrel Group"),
 ]
 
 BRAND_CASES = [
-    ("perimount magna ease", "Carpentier-Edwards Perimount Bioprosthesis"),
-    ("INTUITY ELITE", "Edwards Intuity Elite Valve System"),
-    ("MITRIS 29MM", "Mitris Reslia Mitral Valve"),
-    ("PRIMARY SENSOR", "Edwards Prima Plus Stentless Bioprosthesis"),
-    ("MOSAIC SAPIEN", "Sapien Transcatheter Heart Valve"),
-    ("HANCOCK II", "Hancock II Bioprosthesis"),
-    ("Mosaic Ultra", "Mosaic Bioprosthesis"),
-    ("FREESTYLE ROOT", "Freestyle Aortic Root Bioprosthesis"),
-    ("AVALUS", "Avalus Bioprosthesis"),
-    ("FORESIGHT ELITE", "Fore-Sight Tissue Oximeter"),
-    ("UNSPECIFIED INVOS PRODUCT", "INVOS Cerebral/Somatic Oximeter"),
-    ("SEE H10", "Unknown"),
-    ("ni", "Ni"),
+    ("QUELLON 7", "Quellon Pump"),
+    ("my quellon orbital", "Quellon Pump"),
+    ("Orbi-Tal X", "Orbital Lead"),
+    ("n/a orbital", "Orbital Lead"),
+    ("metal", "Talus Screw"),
+    ("N/A", "Unknown"),
+    ("n/a", "N/A"),
     ("  ", "Unknown"),
     (None, "Unknown"),
-    (" ACME TRI-LEAF A/B ", "Acme Tri-Leaf A/B"),
-    ("NI", "Unknown"),
-    ("\tTAB", "\tTab"),
+    (" ZIMBRE DUO-VENT A/B ", "Zimbre Duo-Vent A/B"),
+    ("\tRIM", "\tRim"),
     ("élan 3d-x", "Élan 3d-X"),
 ]
 MAKER_CASES = [
-    ("EDWARDS LFIESCIENCES", "Edwards Lifesciences"),
-    ("COVIDIEN/MEDTRONIC", "Covidien"),
-    ("medtronic / covidien", "Medtronic"),
-    ("JIANGYIN SINBON LTD", "Jiangyin Sinbon Electronics Co"),
-    (" ACME Medical ", "ACME Medical"),
-    (" EDWARDS", "EDWARDS"),
-    ("unknown", None),
-    ("REPLACEMENT HEART-VALVE", None),
-    ("EMAIL ADDRESS WITHHELD", None),
+    ("varnok gmbh", "Varnok Devices"),
+    (" VARNOK", "VARNOK"),
+    ("Ostrel", "Ostrel Group"),
+    ("OSTREL", "OSTREL"),
+    (" Zimbre Medical ", "Zimbre Medical"),
+    ("WITHHELD BY SENDER", None),
     ("", None),
     ("  ", ""),
     (None, None),
-    ("Edwards", "Edwards Lifesciences"),
 ]
 
 
@@ -115,8 +86,8 @@ def test_dirty_reports(spark, name_rules):
         {"mdr_report_key": "k2", "date_received": "2024-01-05", "patient": [{}], "device": [{"openfda": None}]},
         {"mdr_report_key": "k3", "date_received": "20240105", "patient": [{"patient_problems": ["a", None, "b"]}],
          "product_problems": [], "event_type": "death",
-         "device": [{"brand_name": "X"}, {"brand_name": "PERIMOUNT"}]},
-        "{}", "[1, 2]", '{"mdr_report_key": "cut', "null",
+         "device": [{"brand_name": "X"}, {"brand_name": "QUELLON"}]},
+        "{}", '{"mdr_report_key": "k4"} more', "[1, 2]", '{"mdr_report_key": "cut', "null",
     ]
     rows = {r.mdr_report_key: r for r in stage_reports(raw_frame(spark, docs), name_rules).collect()}
     assert set(rows) == {"123", "k2", "k3", None}

@@ -95,13 +95,17 @@ def invalidate_missing(history: DataFrame, source_keys: DataFrame, key: str, at)
 
 
 def tombstones(history: DataFrame, source_keys: DataFrame, key: str, at) -> DataFrame:
-    """The ``new_record`` variant: close missing keys and add a row marking the deletion."""
+    """The ``new_record`` variant: close missing keys and add a row marking the deletion.
+    Keys already marked as deleted are left alone, so it can run on its own result."""
+    marked = F.coalesce(F.col("is_deleted"), F.lit(False)) if "is_deleted" in history.columns else F.lit(False)
+    flagged, history = history.withColumn("is_deleted", marked), history.drop("is_deleted")
+    deleted = flagged.filter("is_deleted and valid_to is null").select(key)
     gone = (history.filter(F.col("valid_to").isNull())
-            .join(source_keys.select(key).distinct(), key, "left_anti"))
-    closed = invalidate_missing(history, source_keys, key, at)
+            .join(source_keys.select(key).union(deleted).distinct(), key, "left_anti"))
+    closed = invalidate_missing(flagged, source_keys.select(key).union(deleted), key, at)
     marks = gone.select(*[F.col(c) for c in history.columns if c not in ("scd_id", "valid_from", "valid_to", "updated_at")],
                         wall_clock(at).alias("valid_from"),
                         wall_clock(at).alias("updated_at"),
                         F.lit(None).cast("timestamp_ntz").alias("valid_to"))
     marks = marks.withColumn("scd_id", scd_id(F.col(key), F.col("valid_from"))).withColumn("is_deleted", F.lit(True))
-    return closed.withColumn("is_deleted", F.lit(False)).unionByName(marks.select(*closed.columns, "is_deleted"))
+    return closed.unionByName(marks.select(*closed.columns))

@@ -551,7 +551,7 @@ WHERE coalesce(na, 0) <> coalesce(ne, 0)"""
 # Each step merges the keys loaded from the previous load time to its own.
 INCREMENTAL_REPLAY_LOG_SQL = "WITH " + _STAGING + r""",
 kl AS (SELECT DISTINCT mdr_report_key AS k, loaded_at FROM stg WHERE mdr_report_key IS NOT NULL),
-steps AS (SELECT loaded_at AS t, lag(loaded_at) OVER (ORDER BY loaded_at) AS prev FROM (SELECT DISTINCT loaded_at FROM kl)),
+steps AS (SELECT loaded_at AS t, lag(loaded_at) OVER (ORDER BY loaded_at) AS prev FROM (SELECT DISTINCT loaded_at FROM raw_reports)),
 firsts AS (SELECT k, min(loaded_at) AS first_t FROM kl GROUP BY k),
 per_step AS (
   SELECT s.t,

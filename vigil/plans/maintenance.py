@@ -119,7 +119,7 @@ def incremental_replay_log(spark: SparkSession, folder: str) -> DataFrame:
     p = Project(spark, folder)
     keyloads = (p.staged(keep=()).filter(F.col("mdr_report_key").isNotNull())
                 .select("mdr_report_key", "loaded_at").distinct())
-    times = keyloads.select("loaded_at").distinct()
+    times = p.tables.raw_reports.select("loaded_at").distinct()
     steps = times.select("loaded_at", F.row_number().over(Window.orderBy("loaded_at")).alias("i"))
     kl = keyloads.join(steps, "loaded_at")
     w = Window.partitionBy("mdr_report_key").orderBy("i")

@@ -5,13 +5,12 @@ example the week being processed) a run keeps its tables under the
 configured shared folder, and running again with the same id, also from a new
 application after a crash, skips the finished steps and recomputes the rest
 from the same inputs, so a rerun after a stop yields the same tables. Without
-an id a run is private to the current application.
+an id every call is a run of its own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +19,24 @@ from ..functions.dates import wall_clock
 from ..operators.quality import quality_report
 from ..sources.landing import checked_files, file_rows, latest_versions
 from ..sources.raw_store import RawStore
-from ..storage import exists, list_names, shared_dir, stable_dir, touch
+from ..storage import exists, run_folder, stable_dir, touch
 from .context import RUN_TIME, Project
 from .ingest import STATUS_COLUMNS, landed_files, load_into_store, window_status
 from .maintenance import publish_transform, quality_checks
 
 
-def run_root(spark: SparkSession, job: str, run_id: str | None, *parts) -> str:
+VERSIONS = "file_key string, landed_at timestamp_ntz, body string, source string, part long"
+
+
+def run_root(spark: SparkSession, job: str, run_id: str | None) -> str:
     """The folder of a run: under the stable shared folder for an explicit
-    ``run_id``, else a folder of this application determined by the inputs."""
-    if run_id is not None:
-        return f"{stable_dir(spark)}/runs/{job}/{run_id}"
-    digest = hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark).rstrip('/')}/runs/{job}/{digest}"
+    ``run_id``, else a fresh one, so the run reads its inputs as they are now."""
+    return run_folder(spark, job) if run_id is None else f"{stable_dir(spark)}/runs/{job}/{run_id}"
+
+
+def raw_loaded(spark: SparkSession, root: str) -> bool:
+    """Whether the run in ``root`` has loaded its files into its raw table."""
+    return exists(spark, f"{root}/raw_reports/files/_commits/1")
 
 
 def step(spark: SparkSession, root: str, name: str, build) -> DataFrame:
@@ -55,11 +59,11 @@ def weekly_run(spark: SparkSession, folder: str, windows: list[dt.date] | None =
     pages = p.tables.api_pages
     if windows is not None:
         pages = pages.filter(F.col("window_start").isin(list(windows)))
-    root = run_root(spark, "weekly_run", run_id, folder, sorted(map(str, windows or [])), run_time)
+    root = run_root(spark, "weekly_run", run_id)
     status = step(spark, root, "windows", lambda: window_status(pages, p.tables.product_codes))
     landing = step(spark, root, "landing", lambda: landed_files(status, run_time))
     store = RawStore(spark, f"{root}/raw_reports", p.tables.raw_reports)
-    if not exists(spark, f"{root}/raw_reports/_commits/1"):
+    if not raw_loaded(spark, root):
         load_into_store(store, landing, run_time, 1, f"{root}/load_record")
     raw = store.table()
     if not exists(spark, f"{root}/published/_DONE"):
@@ -90,24 +94,26 @@ def _window_versions(p: Project, run_time: dt.datetime) -> DataFrame:
 
 def backfill_run(spark: SparkSession, folder: str, run_time: dt.datetime = RUN_TIME,
                  chunk: int = 1000, run_id: str | None = None) -> DataFrame:
-    """Reprocess every landed file and every API window, ``chunk`` windows per
-    committed step (one Spark job each, so a stop loses at most one chunk).
-    Finished chunks are recorded; a resumed run skips their windows. The star
-    schema and marts are rebuilt once at the end."""
+    """Reprocess every landed file and every API window, about ``chunk`` windows
+    per committed step (one Spark job each, so a stop loses at most one step).
+    Windows are grouped by a hash of their key and stored by group, so each step
+    reads only its own files. A resumed run skips finished groups, failed and
+    empty windows included. The star schema and marts are rebuilt once at the end."""
     p = Project(spark, folder)
-    root = run_root(spark, "backfill_run", run_id, folder, run_time)
-    versions = step(spark, root, "versions", lambda: _window_versions(p, run_time))
-    keys = [r.file_key for r in versions.select("file_key").distinct().orderBy("file_key").collect()]
-    done = set()
-    for name in list_names(spark, f"{root}/chunks"):
-        if exists(spark, f"{root}/chunks/{name}/_DONE"):
-            done |= {r.file_key for r in spark.read.parquet(f"{root}/chunks/{name}/data")
-                     .select("file_key").distinct().collect()}
-    todo = [k for k in keys if k not in done]
-    for i in range(0, len(todo), chunk):
-        part = todo[i:i + chunk]
-        name = hashlib.sha1("|".join(part).encode()).hexdigest()[:16]
-        sel = versions.filter(F.col("file_key").isin(part))
+    root = run_root(spark, "backfill_run", run_id)
+    path = f"{root}/versions"
+    if not exists(spark, f"{path}/_DONE"):
+        found = _window_versions(p, run_time)
+        groups = 1 + found.select("file_key").distinct().count() // chunk
+        (found.withColumn("part", F.pmod(F.xxhash64("file_key"), F.lit(groups)))
+         .write.mode("overwrite").partitionBy("part").parquet(f"{path}/data"))
+        touch(spark, f"{path}/_DONE")
+    versions = spark.read.schema(VERSIONS).parquet(f"{path}/data")
+    parts = sorted(r.part for r in versions.select("part").distinct().collect())
+    if not parts:
+        return spark.createDataFrame([], "file_key string, source string, n_loaded bigint")
+    for part in parts:
+        sel = versions.filter(F.col("part") == part)
         latest = latest_versions(sel.filter(F.col("landed_at").isNotNull()).select("file_key", "landed_at", "body"))
         checked = checked_files(latest)
         rows = file_rows(checked, run_time).select(F.col("source_file").alias("file_key"), "raw_data", "loaded_at")
@@ -115,16 +121,14 @@ def backfill_run(spark: SparkSession, folder: str, run_time: dt.datetime = RUN_T
         out = (rows.withColumn("accepted", F.lit(True))
                .unionByName(markers.select("file_key", F.lit(None).cast("string").alias("raw_data"),
                                            F.lit(None).cast("timestamp_ntz").alias("loaded_at"), "accepted")))
-        step(spark, f"{root}/chunks", name, lambda out=out: out)
-    chunks = spark.read.parquet(f"{root}/chunks/*/data") if keys else None
-    if chunks is None:
-        return spark.createDataFrame([], "file_key string, source string, n_loaded bigint")
+        step(spark, f"{root}/chunks", f"part={part}", lambda out=out: out)
+    chunks = spark.read.parquet(*[f"{root}/chunks/part={part}/data" for part in parts])
     accepted = (chunks.filter(F.col("raw_data").isNull() & F.col("accepted")).select("file_key").distinct()
                 .withColumn("landed_at", F.lit(None).cast("timestamp_ntz")))
     new_rows = chunks.filter(F.col("raw_data").isNotNull()).select(
         "raw_data", "loaded_at", F.col("file_key").alias("source_file"))
     store = RawStore(spark, f"{root}/raw_reports", p.tables.raw_reports)
-    if not exists(spark, f"{root}/raw_reports/_commits/1"):
+    if not raw_loaded(spark, root):
         store.replace(1, new_rows, accepted)
     raw = store.table()
     if not exists(spark, f"{root}/published/_DONE"):

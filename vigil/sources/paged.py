@@ -6,7 +6,9 @@ reaches the reported total or a page comes back empty, and yields every
 response as a row shaped like the ``api_pages`` table. A non-200 reply ends the
 window (404 means no data). Windows are fetched in parallel by the executors;
 within a window pages are serial, with a pause between requests to spare the
-API. The ``fetch(code, start, end, skip, limit) -> (status, body)`` function is
+API. A window with more reports than offsets can reach is searched in halves, down
+to single days, and comes out as one window; if a day alone has too many, only that
+window fails. The ``fetch(code, start, end, skip, limit) -> (status, body)`` function is
 injected, so tests and other transports plug in without network access.
 """
 
@@ -25,6 +27,8 @@ PAGES_SCHEMA = ("product_code string, window_start date, window_end date, page_s
 # The API returns at most this many reports per page, and no offset beyond the ceiling.
 PAGE_LIMIT = 1000
 PAGING_CEILING = 26000
+# Status of a window that cannot be paged because one day alone exceeds the ceiling.
+TOO_MANY = 413
 
 Fetch = Callable[[str, dt.date, dt.date, int, int], tuple[int, str]]
 
@@ -47,21 +51,37 @@ class _Reader(DataSourceReader):
 
     def read(self, partition: _Window):
         start, end = dt.date.fromisoformat(partition.start), dt.date.fromisoformat(partition.end)
-        skip = 0
-        while True:
-            status, body = self.fetch(partition.code, start, end, skip, self.limit)
-            yield (partition.code, start, end, skip, status, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body)
-            if status != 200:
-                return
-            page = json.loads(body)
-            got = len(page.get("results") or [])
-            total = int(((page.get("meta") or {}).get("results") or {}).get("total") or 0)
-            if total > PAGING_CEILING:
-                raise ValueError(f"{partition.code} {start}: {total} reports exceed the paging ceiling")
-            skip += got
-            if got == 0 or skip >= total:
-                return
-            time.sleep(self.pause)
+        row = lambda skip, status, body: (partition.code, start, end, skip, status, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body)
+        waiting, read, total = [(start, end)], 0, None
+        while waiting:
+            first, last = waiting.pop()
+            skip = 0
+            while True:
+                status, body = self.fetch(partition.code, first, last, skip, self.limit)
+                if status == 404 and total is not None:  # an empty part of a window that has reports
+                    break
+                if status != 200:
+                    yield row(read, status, body)
+                    return
+                page = json.loads(body)
+                got = len(page.get("results") or [])
+                here = int(((page.get("meta") or {}).get("results") or {}).get("total") or 0)
+                if here > PAGING_CEILING:
+                    total = here if total is None else total
+                    if (last - first).days < 2:
+                        yield row(read, TOO_MANY, json.dumps({"error": f"{here} reports on {first}"}))
+                        return
+                    middle = first + (last - first) // 2
+                    waiting += [(middle, last), (first, middle)]
+                    break
+                if total is not None:  # pages of a part count as pages of the whole window
+                    page["meta"]["results"] |= {"skip": read, "total": total}
+                    body = json.dumps(page)
+                yield row(read, status, body)
+                skip, read = skip + got, read + got
+                if got == 0 or skip >= here:
+                    break
+                time.sleep(self.pause)
 
 
 def paged_source(fetch: Fetch) -> type[DataSource]:

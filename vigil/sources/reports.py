@@ -53,6 +53,12 @@ def parse_report(text: Column) -> Column:
     return F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
+def ends_with(text: Column, bracket: str) -> Column:
+    """Whether the last character but for white space is ``bracket``: the parser
+    stops at the end of a value and would pass over text that follows it."""
+    return F.rtrim(text, F.lit(" \t\r\n")).endswith(bracket)
+
+
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is a valid JSON object.
 
@@ -62,7 +68,7 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     is NULL for anything but a valid object.
     """
     return (
-        F.when(parsed.isNull(), F.lit(False))
+        F.when(parsed.isNull() | ~ends_with(text, "}"), F.lit(False))
         .when(parsed.getField(CORRUPT).isNull(), F.lit(True))
         .otherwise(F.json_object_keys(text).isNotNull())
     )
