@@ -164,3 +164,11 @@ def test_array_split_mode_keeps_comma_terms_whole(spark, name_rules):
     assert best.problem_category == "Structural"
     pieces = problem_terms(fact).filter(F.col("kind") == "product")
     assert primary_category(classify_terms(pieces, sets, with_code=True), sets).first().problem_category == "Other"
+
+
+def test_thousands_of_rules(spark):
+    rules = spark.createDataFrame([(i, "brand", i, "exact" if i % 2 else "like", f"Made up {i}", f"Brand {i}") for i in range(5000)],
+                                  "rule_id bigint, field string, rule_order int, match_kind string, pattern string, canonical string")
+    docs = [{"mdr_report_key": str(i), "device": [{"brand_name": f"Made up {i}"}]} for i in (0, 2501, 4999, 5000)]
+    got = {r.mdr_report_key: r.brand_name for r in stage_reports(raw_frame(spark, docs), rules).collect()}
+    assert got == {"0": "Brand 0", "2501": "Brand 2501", "4999": "Brand 4999", "5000": "Made Up 5000"}

@@ -3,12 +3,13 @@
 Name standardization and problem classification are driven by small rule
 tables (tens to a few thousand rows). Each table is read once on the driver and
 compiled into one ``CASE WHEN`` chain that respects the rule order, so the
-classification runs inside generated code on the executors with no join and
-no shuffle. The number of rules compiled at once is checked.
+classification runs on the executors with no join and no shuffle. Rules are
+maintained by hand, so their number does not grow with the reports.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import is_blank, title_case
 
-# Rule tables are hand-maintained lookups; a longer chain would no longer fit
-# comfortably in generated code, so a bigger table is refused loudly.
-MAX_RULES = 4000
+# Rules compiled into branches of one expression.
+COMPILED = 500
 UNLISTED_PRIORITY = 10
 
 
@@ -37,19 +37,16 @@ class NameRule:
             return value == F.lit(self.pattern)
         raise ValueError(f"unknown match_kind {self.match_kind!r}")
 
-
-def _collect_bounded(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"{what}: more than {MAX_RULES} rules")
-    return rows
+    def as_entry(self) -> dict:
+        if self.match_kind not in ("like", "exact"):
+            raise ValueError(f"unknown match_kind {self.match_kind!r}")
+        return {"kind": self.match_kind, "text": self.pattern}
 
 
 def load_all_name_rules(name_rules: DataFrame) -> dict[str, list[NameRule]]:
     """The rules of every field in match order, read in one pass."""
-    rows = _collect_bounded(
-        name_rules.select("field", "rule_id", "rule_order", "match_kind", "pattern", "canonical")
-        .orderBy("field", "rule_order", "rule_id"), "name rules")
+    rows = (name_rules.select("field", "rule_id", "rule_order", "match_kind", "pattern", "canonical")
+            .orderBy("field", "rule_order", "rule_id").collect())
     out: dict[str, list[NameRule]] = {}
     for r in rows:
         out.setdefault(r.field, []).append(
@@ -62,37 +59,46 @@ def load_name_rules(name_rules: DataFrame, field_name: str) -> list[NameRule]:
     return load_all_name_rules(name_rules.filter(F.col("field") == field_name)).get(field_name, [])
 
 
-def _first_match(value: Column, rules: list[NameRule], pick, otherwise: Column) -> Column:
+def _first_match(value: Column, rules: list, kind: str, values: list, otherwise: Column) -> Column:
+    """The value (of SQL type ``kind``) of the first rule that matches, else ``otherwise``.
+
+    The first COMPILED rules become branches; a longer list goes on as an array
+    that is looked through for the rows that none of them decides."""
+    if len(rules) > COMPILED:
+        rest = [r.as_entry() | {"value": v} for r, v in zip(rules[COMPILED:], values[COMPILED:])]
+        entries = F.from_json(F.lit(json.dumps(rest)), f"array<struct<kind:string,text:string,value:{kind}>>")
+        hit = F.get(F.filter(entries, lambda e: entry_matches(value, e)), F.lit(0))
+        otherwise = F.when(hit.isNotNull(), hit["value"]).otherwise(otherwise)
     expr = None
-    for rule in rules:
-        cond = rule.matches(value)
-        expr = F.when(cond, pick(rule)) if expr is None else expr.when(cond, pick(rule))
+    for rule, v in zip(rules[:COMPILED], values):
+        cond, result = rule.matches(value), F.lit(v).cast(kind)
+        expr = F.when(cond, result) if expr is None else expr.when(cond, result)
     return otherwise if expr is None else expr.otherwise(otherwise)
 
 
-def _lit_str(v):
-    return F.lit(v).cast("string")
+def entry_matches(value: Column, entry: Column) -> Column:
+    """Whether a rule held as data matches ``value``."""
+    return (F.when(entry["kind"] == "like", F.ilike(value, entry["text"]))
+            .when(entry["kind"] == "exact", value == entry["text"]).otherwise(F.contains(value, entry["text"])))
 
 
 def standardize_brand(value: Column, rules: list[NameRule]) -> Column:
     """Blank gives 'Unknown'; else the first matching rule's canonical; else the
     space-trimmed value in title case."""
-    matched = _first_match(value, rules, lambda r: _lit_str(r.canonical),
-                           title_case(F.trim(value)))
+    matched = _first_match(value, rules, "string", [r.canonical for r in rules], title_case(F.trim(value)))
     return F.when(is_blank(value), F.lit("Unknown")).otherwise(matched)
 
 
 def brand_rule_id(value: Column, rules: list[NameRule]) -> Column:
     """The rule that decided the brand; NULL for blanks and the title-case fallback."""
-    matched = _first_match(value, rules, lambda r: F.lit(r.rule_id).cast("bigint"),
-                           F.lit(None).cast("bigint"))
+    matched = _first_match(value, rules, "bigint", [r.rule_id for r in rules], F.lit(None).cast("bigint"))
     return F.when(is_blank(value), F.lit(None).cast("bigint")).otherwise(matched)
 
 
 def standardize_manufacturer(value: Column, rules: list[NameRule]) -> Column:
     """NULL stays NULL; else the first matching rule's canonical (possibly NULL);
     else the space-trimmed value with its case kept."""
-    matched = _first_match(value, rules, lambda r: _lit_str(r.canonical), F.trim(value))
+    matched = _first_match(value, rules, "string", [r.canonical for r in rules], F.trim(value))
     return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(matched)
 
 
@@ -109,6 +115,9 @@ class ProblemRule:
             return term == F.lit(self.term)
         return term.contains(F.lit(self.term))
 
+    def as_entry(self) -> dict:
+        return {"kind": "exact" if self.exact else "contains", "text": self.term}
+
 
 @dataclass
 class RuleSet:
@@ -136,20 +145,11 @@ class RuleSet:
         return self.categories.index(category)
 
     def classify_code(self, term: Column) -> Column:
-        expr = None
-        for rule in self.rules:
-            c = F.lit(self.code(rule.category))
-            expr = F.when(rule.matches(term), c) if expr is None else expr.when(rule.matches(term), c)
-        default = F.lit(self.code(self.default))
-        return default if expr is None else expr.otherwise(default)
+        codes = {c: i for i, c in enumerate(self.categories)}
+        return _first_match(term, self.rules, "int", [codes[r.category] for r in self.rules], F.lit(codes[self.default]))
 
     def matched_rule(self, term: Column) -> Column:
-        expr = None
-        for rule in self.rules:
-            c = F.lit(rule.rule_id).cast("bigint")
-            expr = F.when(rule.matches(term), c) if expr is None else expr.when(rule.matches(term), c)
-        none = F.lit(None).cast("bigint")
-        return none if expr is None else expr.otherwise(none)
+        return _first_match(term, self.rules, "bigint", [r.rule_id for r in self.rules], F.lit(None).cast("bigint"))
 
     def category_of(self, code: Column) -> Column:
         return F.element_at(F.array(*[F.lit(c) for c in self.categories]), code + 1)
@@ -157,12 +157,9 @@ class RuleSet:
 
 def load_rule_sets(problem_rules: DataFrame, problem_priorities: DataFrame) -> dict[str, RuleSet]:
     """All problem rule sets, keyed by name such as ``injury_product``."""
-    rules = _collect_bounded(
-        problem_rules.select("rule_id", "rule_set", "rule_order", "term", "exact", "category")
-        .orderBy("rule_set", "rule_order", "rule_id"), "problem rules")
-    prios = _collect_bounded(
-        problem_priorities.select("rule_set", "category", "priority", "is_default").distinct(),
-        "problem priorities")
+    rules = (problem_rules.select("rule_id", "rule_set", "rule_order", "term", "exact", "category")
+             .orderBy("rule_set", "rule_order", "rule_id").collect())
+    prios = problem_priorities.select("rule_set", "category", "priority", "is_default").distinct().collect()
     sets: dict[str, RuleSet] = {}
     names = sorted({r.rule_set for r in rules} | {p.rule_set for p in prios})
     for name in names:
