@@ -80,7 +80,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most_epochs: int = MOST_EPO
     positions = F.when((copies > 0) & (F.col("size") > 0), F.transform(F.sequence(F.lit(0).cast("long"), copies - 1), lambda k: F.abs(position(k))))
     return (placed.select("doc_id", "size", "source_size", "target", (F.col("epochs") * F.col("size") + F.col("part")).alias("taken"),
                           F.coalesce(positions, F.array().cast("array<double>")).alias("positions"))
-            .orderBy(F.get("positions", F.lit(0)).asc_nulls_last()))
+            .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id"))
 
 
 def training_rows(docs: DataFrame, mix: DataFrame) -> DataFrame:
