@@ -3,7 +3,7 @@
 import pytest
 
 from vigil.plans import (coverage, dashboard, estimates, extensions, history, ingest, maintenance, rules_audit, runs,
-                         star)
+                         signals, star)
 from vigil.plans import expected_sql as R
 
 from .conftest import assert_same_rows
@@ -76,6 +76,11 @@ PAIRS = [
     (coverage.event_type_variants, R.EVENT_TYPE_VARIANTS_SQL),
     (coverage.weekly_signal_spikes_by_code, R.WEEKLY_SIGNAL_SPIKES_BY_CODE_SQL),
     (coverage.problem_term_trend, R.PROBLEM_TERM_TREND_SQL),
+    (signals.manufacturer_response_lag, R.MANUFACTURER_RESPONSE_LAG_SQL),
+    (signals.brand_problem_signals, R.BRAND_PROBLEM_SIGNALS_SQL),
+    (signals.event_month_nowcast, R.EVENT_MONTH_NOWCAST_SQL),
+    (signals.report_devices, R.REPORT_DEVICES_SQL),
+    (coverage.staging_quality_thresholds, R.STAGING_QUALITY_THRESHOLDS_SQL),
 ]
 
 
@@ -88,6 +93,8 @@ def test_job_matches_expected_sql(spark, sf001, job, sql):
     (star.stg_adverse_events, R.STAGED_REPORTS_SQL),
     (star.fct_full_build, R.FACT_SQL),
     (star.primary_problem_category, R.PRIMARY_PROBLEM_CATEGORY_SQL),
-], ids=["staging", "fact", "primary"])
+    (signals.brand_problem_signals, R.BRAND_PROBLEM_SIGNALS_SQL),
+    (signals.event_month_nowcast, R.EVENT_MONTH_NOWCAST_SQL),
+], ids=["staging", "fact", "primary", "signals", "nowcast"])
 def test_odd_tables_match_expected_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)

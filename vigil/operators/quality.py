@@ -92,6 +92,21 @@ def quality_report(tables: dict[str, DataFrame], checks: list[Check]) -> DataFra
             .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")))
 
 
+def with_thresholds(report: DataFrame, n_rows: int, limits: dict[str, tuple[str, str]]) -> DataFrame:
+    """Judge the checks of a ``quality_report`` by a warning and an error limit each.
+
+    ``limits`` maps the name of a check to two SQL conditions over ``failures``
+    and ``n_rows``, the size of the tested table. An error outranks a warning;
+    a check without limits passes."""
+    def met(which: int) -> Column:
+        of_check = [F.when(F.col("test_name") == name, F.expr(pair[which])) for name, pair in limits.items()]
+        return F.coalesce(*of_check, F.lit(False))
+
+    return (report.drop("status").withColumn("n_rows", F.lit(n_rows))
+            .withColumns({"should_warn": met(0), "should_error": met(1)})
+            .withColumn("status", F.when(F.col("should_error"), "error").when(F.col("should_warn"), "warn").otherwise("pass")))
+
+
 def contract_problems(actual: T.StructType, declared: dict[str, str]) -> list[tuple]:
     """Differences between a schema and a declared contract ``{name: type}``,
     as (column_name, problem, expected_type, actual_type). Order is ignored."""

@@ -7,7 +7,9 @@ fields default to 'Unknown'; problem lists are joined with ', '.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_yyyymmdd
@@ -58,16 +60,17 @@ def problem_lists() -> list:
 
 
 def stage_reports(raw: DataFrame, name_rules: DataFrame, *, keep: tuple[str, ...] = (),
-                  with_lists: bool = False) -> DataFrame:
+                  with_lists: bool = False, extra: Sequence[Column] = ()) -> DataFrame:
     """Staging rows for every raw row whose ``raw_data`` is a JSON object.
 
     Repeats are kept. ``keep`` carries extra raw columns (``raw_data``,
     ``source_file``) through for jobs that need them, such as the
-    de-duplication of the fact. ``with_lists`` adds the problem lists as arrays.
+    de-duplication of the fact. ``with_lists`` adds the problem lists as arrays,
+    ``extra`` any columns computed from the parsed report ``r``.
     """
     rules = load_all_name_rules(name_rules)
     brand_rules, maker_rules = rules.get("brand", []), rules.get("manufacturer", [])
     parsed = with_report(raw.select("raw_data", "loaded_at", *[c for c in keep if c != "raw_data"]))
     lists = problem_lists() if with_lists else []
     return (parsed.filter(F.col("is_object"))
-            .select(*staged_columns(brand_rules, maker_rules), *lists, *[F.col(c) for c in keep]))
+            .select(*staged_columns(brand_rules, maker_rules), *lists, *extra, *[F.col(c) for c in keep]))

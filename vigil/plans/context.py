@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keys import or_unknown
@@ -34,18 +35,19 @@ class Project:
 
     # ---- staging -------------------------------------------------------
     def staged(self, raw: DataFrame | None = None, keep: tuple[str, ...] = ("raw_data",),
-               with_lists: bool = False) -> DataFrame:
+               with_lists: bool = False, extra: Sequence[Column] = ()) -> DataFrame:
         """Staging rows (with extra raw columns) of ``raw`` (default: raw_reports)."""
         raw = self.tables.raw_reports if raw is None else raw
-        return stage_reports(raw, self.tables.name_rules, keep=keep, with_lists=with_lists)
+        return stage_reports(raw, self.tables.name_rules, keep=keep, with_lists=with_lists, extra=extra)
 
     def stg(self, raw: DataFrame | None = None) -> DataFrame:
         return self.staged(raw, keep=()).select(*STAGING_COLUMNS)
 
     # ---- fact ----------------------------------------------------------
-    def reports(self, raw: DataFrame | None = None, with_lists: bool = False) -> DataFrame:
-        """The latest staged row per report key, all staging columns kept."""
-        return latest_reports(self.staged(raw, with_lists=with_lists))
+    def reports(self, raw: DataFrame | None = None, with_lists: bool = False, extra: Sequence[Column] = ()) -> DataFrame:
+        """The latest staged row per report key, with all staging columns and
+        ``extra`` columns computed from its parsed report ``r``."""
+        return latest_reports(self.staged(raw, with_lists=with_lists, extra=extra))
 
     def fact_with_lists(self, raw: DataFrame | None = None) -> DataFrame:
         """The fact plus each report's problem lists as arrays (for whole-term splitting)."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import analytics as A
 from ..operators.dimensions import severity_rank
+from ..operators.quality import Check, quality_report, with_thresholds
 from ..storage import materialize
 from .context import Project
 
@@ -69,3 +70,24 @@ def problem_term_trend(spark: SparkSession, folder: str) -> DataFrame:
                             carry=("product_code", "month"))
     return (best.groupBy("product_code", "month", "cohort", "problem_category")
             .agg(F.count(F.lit(1)).alias("n_events")))
+
+
+REQUIRED = ["mdr_report_key", "date_received", "event_type", "manufacturer_name", "patient_problems", "product_problems"]
+
+
+def staging_quality_thresholds(spark: SparkSession, folder: str, warn_if: str = "failures != 0",
+                               error_if: str = "failures > 0.01 * n_rows",
+                               limits: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Test the staged reports before a star schema is built on them: required
+    columns, repeated report keys and unregistered product codes.
+
+    A check warns and errs by ``warn_if`` and ``error_if``, unless ``limits``
+    has a pair of its own under the check's name, such as ``not_null_event_type``."""
+    p = Project(spark, folder)
+    staged = materialize(p.stg().select(*REQUIRED, "product_code"), "tested_reports")
+    checks = [Check("not_null", "staged", c) for c in REQUIRED] + [
+        Check("unique", "staged", "mdr_report_key"), Check("relationships", "staged", "product_code", parent="codes")]
+    report = (quality_report({"staged": staged, "codes": p.tables.product_codes}, checks)
+              .withColumn("test_name", F.concat_ws("_", "kind", "column_name")))
+    pairs = {f"{c.kind}_{c.column}": (warn_if, error_if) for c in checks} | (limits or {})
+    return with_thresholds(report, staged.count(), pairs).select("test_name", "failures", "should_warn", "should_error", "status")

@@ -942,3 +942,94 @@ checks AS (""" + _QUALITY_CHECKS + r""")
 SELECT test_name, kind, table_name, column_name, CAST(failures AS BIGINT) AS failures,
        CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM checks"""
+
+
+_DATED = _FACT + r""",
+dated AS (
+  SELECT coalesce(manufacturer_name, 'Unknown') AS manufacturer_name, product_code, date_received,
+         CASE WHEN regexp_full_match(json_extract_string(raw_data, '$.date_of_event'), '[0-9]{8}')
+              THEN CAST(try_strptime(json_extract_string(raw_data, '$.date_of_event'), '%Y%m%d') AS DATE) END AS event_date
+  FROM latest
+)"""
+
+MANUFACTURER_RESPONSE_LAG_SQL = "WITH " + _DATED + r"""
+SELECT manufacturer_name, count(*) AS n_events, count(date_received - event_date) AS n_dated,
+       avg(date_received - event_date) AS mean_days, CAST(median(date_received - event_date) AS DOUBLE) AS median_days,
+       CAST(max(date_received - event_date) AS INTEGER) AS max_days
+FROM dated GROUP BY manufacturer_name"""
+
+BRAND_PROBLEM_SIGNALS_SQL = "WITH " + _FACT + r""",
+pieces AS (
+  SELECT DISTINCT event_key, brand_name, trim(t.piece, ' ') AS problem_term
+  FROM star, LATERAL (SELECT unnest(string_split(product_problems, ',')) AS piece) t
+  WHERE trim(t.piece, ' ') <> ''
+),
+cells AS (
+  SELECT brand_name, problem_term, count(*) AS a,
+         (SELECT count(DISTINCT event_key) FROM pieces q WHERE q.brand_name = p.brand_name) AS nb,
+         (SELECT count(*) FROM pieces q WHERE q.problem_term = p.problem_term) AS nt,
+         (SELECT count(DISTINCT event_key) FROM pieces) AS n
+  FROM pieces p GROUP BY brand_name, problem_term
+),
+table4 AS (SELECT *, a::DOUBLE AS w, (nb - a)::DOUBLE AS x, (nt - a)::DOUBLE AS y, (n - nb - nt + a)::DOUBLE AS z FROM cells)
+SELECT brand_name, problem_term, a AS n_both, nb AS n_brand, nt AS n_term,
+       CASE WHEN y <> 0 THEN (w / (w + x)) / (y / (y + z)) END AS prr,
+       CASE WHEN (w + x) * (y + z) * (w + y) * (x + z) <> 0
+            THEN n::DOUBLE * (w * z - x * y) * (w * z - x * y) / ((w + x) * (y + z) * (w + y) * (x + z)) END AS chi_square
+FROM table4"""
+
+EVENT_MONTH_NOWCAST_SQL = "WITH " + _DATED + r""",
+kept AS (
+  SELECT product_code, year(event_date) * 12 + month(event_date) AS m, date_trunc('month', event_date)::DATE AS event_month,
+         year(date_received) * 12 + month(date_received) AS seen
+  FROM dated
+  WHERE date_received BETWEEN DATE '2020-01-01' AND DATE '2025-12-31' AND event_date >= DATE '2024-01-01'
+    AND date_received >= event_date
+    AND year(date_received) * 12 + month(date_received) - year(event_date) * 12 - month(event_date) <= 12
+),
+factors AS (
+  SELECT c.product_code, d.d,
+         coalesce(count(*) FILTER (WHERE seen - m <= d.d + 1) / nullif(count(*) FILTER (WHERE seen - m <= d.d), 0)::DOUBLE, 1) AS f
+  FROM kept c, range(12) d(d)
+  WHERE m + d.d + 1 <= (SELECT max(seen) FROM kept) GROUP BY ALL
+)
+SELECT product_code, event_month, count(*) AS n_reported,
+       count(*) * coalesce((SELECT product(f) FROM factors x WHERE x.product_code = k.product_code
+                            AND x.d >= (SELECT max(seen) FROM kept) - k.m), 1) AS n_expected
+FROM kept k GROUP BY product_code, event_month, m"""
+
+# Each device as a report of its own, so that the staging rules name it.
+REPORT_DEVICES_SQL = r"""WITH chosen AS (
+  SELECT k, raw_data, loaded_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY k ORDER BY loaded_at DESC, raw_data DESC) AS rn
+    FROM (SELECT json_extract_string(raw_data, '$.mdr_report_key') AS k, raw_data, loaded_at FROM raw_reports
+          WHERE json_valid(raw_data) AND json_type(raw_data) = 'OBJECT') WHERE k IS NOT NULL) WHERE rn = 1
+),
+elements AS (
+  SELECT k, i, loaded_at, json_extract(raw_data, '$.device[' || (i - 1) || ']') AS e
+  FROM chosen, LATERAL (SELECT unnest(range(1, json_array_length(raw_data, '$.device')::BIGINT + 1)) AS i) t
+  WHERE json_type(raw_data, '$.device') = 'ARRAY'
+),
+device_reports AS (
+  SELECT CAST(json_object('mdr_report_key', k || '#' || i, 'device', json_array(e)) AS VARCHAR) AS raw_data, loaded_at, '' AS source_file
+  FROM elements WHERE json_type(e) = 'OBJECT'
+),""" + _STAGING.replace("FROM raw_reports", "FROM device_reports") + r"""
+SELECT regexp_extract(mdr_report_key, '^(.*)#', 1) AS event_key,
+       CAST(regexp_extract(mdr_report_key, '#([0-9]+)$', 1) AS INTEGER) AS device_index,
+       md5(coalesce(manufacturer_name, 'Unknown') || '-' || brand_name || '-' || product_code) AS device_key,
+       coalesce(manufacturer_name, 'Unknown') AS manufacturer_name, brand_name, product_code
+FROM stg"""
+
+STAGING_QUALITY_THRESHOLDS_SQL = "WITH " + _STAGING + r""",
+counted AS (
+  SELECT unnest(['not_null_mdr_report_key', 'not_null_date_received', 'not_null_event_type', 'not_null_manufacturer_name',
+                 'not_null_patient_problems', 'not_null_product_problems', 'unique_mdr_report_key', 'relationships_product_code']) AS test_name,
+         unnest([count(*) - count(mdr_report_key), count(*) - count(date_received), count(*) - count(event_type),
+                 count(*) - count(manufacturer_name), count(*) - count(patient_problems), count(*) - count(product_problems),
+                 (SELECT count(*) FROM (SELECT 1 FROM stg WHERE mdr_report_key IS NOT NULL GROUP BY mdr_report_key HAVING count(*) > 1)),
+                 count(*) FILTER (WHERE product_code NOT IN (SELECT product_code FROM product_codes))]) AS failures
+  FROM stg
+)
+SELECT test_name, failures, failures <> 0 AS should_warn, failures > 0.01 * (SELECT count(*) FROM stg) AS should_error,
+       CASE WHEN failures > 0.01 * (SELECT count(*) FROM stg) THEN 'error' WHEN failures <> 0 THEN 'warn' ELSE 'pass' END AS status
+FROM counted"""

@@ -37,6 +37,7 @@ PATIENT_SCHEMA = T.StructType([
 REPORT_SCHEMA = T.StructType([
     T.StructField("mdr_report_key", _S),
     T.StructField("date_received", _S),
+    T.StructField("date_of_event", _S),
     T.StructField("event_type", _S),
     T.StructField("health_professional", _S),
     T.StructField("product_problems", T.ArrayType(_S)),
