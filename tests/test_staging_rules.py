@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from vigil.operators.fact import fact_from_staged
+from vigil.operators.fact import fact_from_staged, latest_reports
 from vigil.operators.problems import classify_terms, primary_category, problem_terms
 from vigil.operators.rules import load_rule_sets
 from vigil.operators.staging import stage_reports
@@ -156,7 +156,7 @@ def test_array_split_mode_keeps_comma_terms_whole(spark, name_rules):
     sets = load_rule_sets(rules, prios)
     docs = [{"mdr_report_key": "c1", "event_type": "Injury", "product_problems": ["Split, Cut or Torn", None, " x "]}]
     staged = stage_reports(raw_frame(spark, docs), name_rules, keep=("raw_data",), with_lists=True)
-    from vigil.operators.fact import fact_columns, latest_reports
+    from vigil.operators.fact import fact_columns
     fact = latest_reports(staged).select(*fact_columns(), "patient_problem_list", "product_problem_list")
     whole = problem_terms(fact, split_mode="array").filter(F.col("kind") == "product")
     assert [r.problem_term for r in whole.orderBy("term_index").collect()] == ["Split, Cut or Torn", "x"]
@@ -172,3 +172,15 @@ def test_thousands_of_rules(spark):
     docs = [{"mdr_report_key": str(i), "device": [{"brand_name": f"Made up {i}"}]} for i in (0, 2501, 4999, 5000)]
     got = {r.mdr_report_key: r.brand_name for r in stage_reports(raw_frame(spark, docs), rules).collect()}
     assert got == {"0": "Brand 0", "2501": "Brand 2501", "4999": "Brand 4999", "5000": "Made Up 5000"}
+
+
+def test_greatest_text_of_one_load_wins_without_shuffling_texts(spark, name_rules):
+    """Three texts of one report at one load time, one of them repeated, and two without a load time."""
+    docs = [('{"mdr_report_key":"7","event_type":"%s"}' % kind, "2025-01-02 00:00:00") for kind in ("B", "D", "C", "D")]
+    docs += [('{"mdr_report_key":"8","event_type":"%s"}' % kind, None) for kind in ("Y", "X")]
+    docs += [('{"mdr_report_key":"7","event_type":"Z"}', "2025-01-01 00:00:00")]
+    raw = (spark.createDataFrame(docs, "raw_data string, ts string")
+           .select("raw_data", F.to_timestamp_ntz("ts").alias("loaded_at")))
+    latest = latest_reports(stage_reports(raw, name_rules, keep=("raw_data",)))
+    assert {(r.mdr_report_key, r.event_type) for r in latest.collect()} == {("7", "D"), ("8", "Y")}
+    assert "raw_data" not in latest._jdf.queryExecution().toString()

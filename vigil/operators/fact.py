@@ -4,7 +4,9 @@ De-duplication keeps, per key, the row with the latest ``loaded_at`` and, among
 those, the greatest raw text. It is written as a ``max`` over a struct whose
 first fields are the ordering, so Spark combines rows of a key before the
 shuffle. A report that fills a third of the input therefore costs one row per
-map task in the exchange, never one task holding all its copies.
+map task in the exchange, never one task holding all its copies. Rows carry a
+digest of their text; the texts themselves are only fetched for reports that
+came with different texts at one load time.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import date_key, wall_clock
 from ..functions.keys import md5_text, or_unknown
+from ..storage import materialize
 from .dimensions import CALENDAR_START, device_key
 
 FACT_COLUMNS = [
@@ -46,13 +49,45 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: list[str],
     return out.select(*cols)
 
 
-def latest_reports(staged: DataFrame) -> DataFrame:
-    """The latest staged row per non-NULL report key.
-
-    ``staged`` must carry ``raw_data`` (the tie-breaker) next to the staging columns.
-    """
-    keyed = staged.filter(F.col("mdr_report_key").isNotNull())
-    return latest_per_key(keyed, "mdr_report_key", ["loaded_at", "raw_data"])
+def with_greatest_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """``rows`` with a report key, less those whose key came with a greater text
+    at the same load time.
+
+    ``rows`` is a stored table with ``text_digest``, the MD5 of each row's text;
+    ``texts`` holds the texts as ``raw_data``. They are only read if some key has
+    several texts at one load time, and only the texts of those keys are shuffled."""
+    keyed = rows.filter(F.col("mdr_report_key").isNotNull())
+    several = materialize(
+        keyed.groupBy("mdr_report_key", "loaded_at").agg(F.min("text_digest").alias("low"), F.max("text_digest").alias("high"))
+        .where("low < high").select(F.col("mdr_report_key").alias("_key"), F.col("loaded_at").alias("_load")), "several_texts")
+    if several.isEmpty():
+        return keyed
+    same_load = (F.col("mdr_report_key") == F.col("_key")) & F.col("loaded_at").eqNullSafe(F.col("_load"))
+    tied = materialize(keyed.join(several, same_load, "left_semi").select("mdr_report_key", "loaded_at", "text_digest").distinct(),
+                       "tied_texts")
+    fetched = (texts.select(F.md5("raw_data").alias("text_digest"), "raw_data")
+               .join(tied.select("text_digest"), "text_digest", "left_semi")
+               .groupBy("text_digest").agg(F.max("raw_data").alias("raw_data")))
+    greatest = materialize(
+        tied.join(fetched, "text_digest").groupBy(F.col("mdr_report_key").alias("_key"), F.col("loaded_at").alias("_load"))
+        .agg(F.max_by("text_digest", "raw_data").alias("_digest")), "greatest_texts")
+    return (keyed.join(greatest, same_load, "left")
+            .filter(F.col("_digest").isNull() | (F.col("_digest") == F.col("text_digest"))).select(*keyed.columns))
+
+
+def without_texts(staged: DataFrame) -> DataFrame:
+    """Staged rows stored with a digest in place of their text."""
+    return materialize(staged.withColumn("text_digest", F.md5("raw_data")).drop("raw_data"), "staged_rows")
+
+
+def latest_reports(staged: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+    """The latest staged row per non-NULL report key (greatest text on ties).
+
+    ``staged`` carries ``raw_data`` next to the staging columns or, if it is
+    given with ``texts``, is the result of ``without_texts``."""
+    if texts is None:
+        staged, texts = without_texts(staged), staged
+    return latest_per_key(with_greatest_text(staged, texts), "mdr_report_key", ["loaded_at", "text_digest"])
 
 
 def calendar_date_key(d: Column, start: dt.date = CALENDAR_START, end: dt.date = DEFAULT_AS_OF) -> Column:

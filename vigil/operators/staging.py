@@ -59,16 +59,17 @@ def problem_lists() -> list:
             F.array_compact(r.getField("product_problems")).alias("product_problem_list")]
 
 
-def stage_reports(raw: DataFrame, name_rules: DataFrame, *, keep: tuple[str, ...] = (),
+def stage_reports(raw: DataFrame, name_rules: DataFrame | dict[str, list[NameRule]], *, keep: tuple[str, ...] = (),
                   with_lists: bool = False, extra: Sequence[Column] = ()) -> DataFrame:
     """Staging rows for every raw row whose ``raw_data`` is a JSON object.
 
     Repeats are kept. ``keep`` carries extra raw columns (``raw_data``,
     ``source_file``) through for jobs that need them, such as the
     de-duplication of the fact. ``with_lists`` adds the problem lists as arrays,
-    ``extra`` any columns computed from the parsed report ``r``.
+    ``extra`` any columns computed from the parsed report ``r``. ``name_rules``
+    is the rule table or what ``load_all_name_rules`` returned for it.
     """
-    rules = load_all_name_rules(name_rules)
+    rules = name_rules if isinstance(name_rules, dict) else load_all_name_rules(name_rules)
     brand_rules, maker_rules = rules.get("brand", []), rules.get("manufacturer", [])
     parsed = with_report(raw.select("raw_data", "loaded_at", *[c for c in keep if c != "raw_data"]))
     lists = problem_lists() if with_lists else []

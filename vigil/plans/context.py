@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import or_unknown
 from ..operators.dimensions import CALENDAR_START, severity_rank
-from ..operators.fact import DEFAULT_AS_OF, fact_columns, latest_reports
-from ..operators.rules import RuleSet, load_rule_sets
+from ..operators.fact import DEFAULT_AS_OF, fact_columns, latest_reports, without_texts
+from ..operators.rules import NameRule, RuleSet, load_all_name_rules, load_rule_sets
 from ..operators.staging import STAGING_COLUMNS, stage_reports
 from ..sources.tables import Tables
 
@@ -38,16 +38,24 @@ class Project:
                with_lists: bool = False, extra: Sequence[Column] = ()) -> DataFrame:
         """Staging rows (with extra raw columns) of ``raw`` (default: raw_reports)."""
         raw = self.tables.raw_reports if raw is None else raw
-        return stage_reports(raw, self.tables.name_rules, keep=keep, with_lists=with_lists, extra=extra)
+        return stage_reports(raw, self.name_rules, keep=keep, with_lists=with_lists, extra=extra)
 
     def stg(self, raw: DataFrame | None = None) -> DataFrame:
         return self.staged(raw, keep=()).select(*STAGING_COLUMNS)
 
+    def stored(self, raw: DataFrame | None = None, with_lists: bool = False, extra: Sequence[Column] = ()) -> DataFrame:
+        """Staging rows written once, with a digest of each text. Jobs that build
+        several tables start from them, so every report is parsed once."""
+        return without_texts(self.staged(raw, with_lists=with_lists, extra=extra))
+
     # ---- fact ----------------------------------------------------------
-    def reports(self, raw: DataFrame | None = None, with_lists: bool = False, extra: Sequence[Column] = ()) -> DataFrame:
+    def reports(self, raw: DataFrame | None = None, with_lists: bool = False, extra: Sequence[Column] = (),
+                stored: DataFrame | None = None) -> DataFrame:
         """The latest staged row per report key, with all staging columns and
-        ``extra`` columns computed from its parsed report ``r``."""
-        return latest_reports(self.staged(raw, with_lists=with_lists, extra=extra))
+        ``extra`` columns computed from its parsed report ``r``. ``stored`` gives
+        the staging rows of ``raw`` if they have been stored before."""
+        texts = self.tables.raw_reports if raw is None else raw
+        return latest_reports(self.stored(raw, with_lists, extra) if stored is None else stored, texts)
 
     def fact_with_lists(self, raw: DataFrame | None = None) -> DataFrame:
         """The fact plus each report's problem lists as arrays (for whole-term splitting)."""
@@ -55,8 +63,8 @@ class Project:
         return self.reports(raw, with_lists=True).select(*fact_columns(self.calendar_start, self.as_of),
                                                            *LIST_COLUMNS)
 
-    def fact(self, raw: DataFrame | None = None) -> DataFrame:
-        return self.reports(raw).select(*fact_columns(self.calendar_start, self.as_of))
+    def fact(self, raw: DataFrame | None = None, stored: DataFrame | None = None) -> DataFrame:
+        return self.reports(raw, stored=stored).select(*fact_columns(self.calendar_start, self.as_of))
 
     def star(self, raw: DataFrame | None = None) -> DataFrame:
         """Fact rows with the dimension attributes of each report.
@@ -75,6 +83,10 @@ class Project:
         )
 
     # ---- rules ---------------------------------------------------------
+    @cached_property
+    def name_rules(self) -> dict[str, list[NameRule]]:
+        return load_all_name_rules(self.tables.name_rules)
+
     @cached_property
     def rule_sets(self) -> dict[str, RuleSet]:
         return load_rule_sets(self.tables.problem_rules, self.tables.problem_priorities)

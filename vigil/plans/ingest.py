@@ -84,15 +84,15 @@ def late_report_audit(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Report keys found in two or more raw rows and how their copies differ.
 
-    Rows are first reduced to distinct (key, file, load, text) combinations,
+    Rows are first reduced to distinct (key, file, load, text digest) combinations,
     so a key with very many identical copies is combined before the shuffle."""
     objs = keyed_objects(Project(spark, folder).tables.raw_reports).filter(F.col("mdr_report_key").isNotNull())
-    combos = objs.groupBy("mdr_report_key", "source_file", "loaded_at", "raw_data").agg(F.count(F.lit(1)).alias("_n"))
+    combos = objs.groupBy("mdr_report_key", "source_file", "loaded_at", F.md5("raw_data").alias("digest")).agg(F.count(F.lit(1)).alias("_n"))
     per_key = combos.groupBy("mdr_report_key").agg(
         F.sum("_n").alias("n_rows"),
         F.countDistinct("source_file").alias("n_files"),
         F.countDistinct("source_file", "loaded_at").alias("n_loads"),
-        F.countDistinct("raw_data").alias("n_contents"),
+        F.countDistinct("digest").alias("n_contents"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"))
     return per_key.filter(F.col("n_rows") >= 2)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import wall_clock
 from ..operators import merge as M
-from ..operators.fact import FACT_COLUMNS, fact_columns, fact_rows_without_dedup, high_water_mark, latest_reports, since
+from ..operators.fact import FACT_COLUMNS, fact_columns, fact_rows_without_dedup, high_water_mark, since
 from ..operators.problems import classify_terms, primary_category, problem_terms
 from ..operators.quality import (Check, ContractError, contract_problems, freshness, quality_report, table_diff,
                                  write_with_contract)
 from ..operators.raw import file_parts
+from ..operators.staging import STAGING_COLUMNS
 from ..sources.fact_store import FactStore
 from ..storage import run_folder, write_table
 from .context import BATCH_CUTOFF, RUN_TIME, Project
@@ -90,7 +91,7 @@ def schema_evolution_merge(spark: SparkSession, folder: str, mode: str = "append
     the new column is added to the stored table (or the merge fails in 'fail' mode)."""
     p = Project(spark, folder)
     target = p.fact(_old(p, cutoff))
-    rep = latest_reports(p.staged(_new(p, cutoff)))
+    rep = p.reports(_new(p, cutoff))
     batch = rep.select(*fact_columns(p.calendar_start, p.as_of), "health_professional").drop("product_problems")
     t, b = M.evolve_schema(target, batch, mode)
     update = [c for c in batch.columns if c != "event_key"]
@@ -223,8 +224,9 @@ def quality_checks() -> list[Check]:
 
 def publish_star(p: Project, root: str) -> dict[str, DataFrame]:
     """Write the four dimensions and the fact under ``root``."""
-    tables = publish_dimensions(p, p.stg(), root)
-    tables["fct_adverse_events"] = write_table(p.fact(), "fct_adverse_events", path=f"{root}/fct_adverse_events")
+    rows = p.stored()
+    tables = publish_dimensions(p, rows, root)
+    tables["fct_adverse_events"] = write_table(p.fact(stored=rows), "fct_adverse_events", path=f"{root}/fct_adverse_events")
     return tables
 
 
@@ -248,13 +250,14 @@ def publish_transform(p: Project, raw: DataFrame, root: str, existing_fact: str
     ``existing_fact`` (a stored fact) unless it is absent or a full refresh is
     asked for; the marts are rebuilt from the fact."""
     spark = p.spark
-    stg = write_table(p.stg(raw), "stg_adverse_events", path=f"{root}/stg_adverse_events")
+    rows = p.stored(raw)
+    stg = write_table(rows.select(*STAGING_COLUMNS), "stg_adverse_events", path=f"{root}/stg_adverse_events")
     tables = publish_dimensions(p, stg, root)
     target = spark.read.parquet(existing_fact) if existing_fact else None
     if target is None or full_refresh:
-        fact = p.fact(raw)
+        fact = p.fact(raw, rows)
     else:
-        fact = M.upsert(target, p.fact(since(raw, high_water_mark(target))), "event_key")
+        fact = M.upsert(target, p.fact(raw, since(rows, high_water_mark(target))), "event_key")
     tables["fct_adverse_events"] = write_table(fact, "fct_adverse_events", path=f"{root}/fct_adverse_events")
     tables["stg_adverse_events"] = stg
     terms = problem_terms(tables["fct_adverse_events"])

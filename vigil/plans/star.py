@@ -64,8 +64,9 @@ def fct_full_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build the fact from scratch, write it and the four dimensions it refers to."""
     p = Project(spark, folder)
     root = run_folder(spark, "fct_full_build")
-    publish_dimensions(p, p.stg(), root)
-    return write_table(p.fact(), "fct_adverse_events", path=f"{root}/fct_adverse_events").select(*FACT_COLUMNS)
+    rows = p.stored()
+    publish_dimensions(p, rows, root)
+    return write_table(p.fact(stored=rows), "fct_adverse_events", path=f"{root}/fct_adverse_events").select(*FACT_COLUMNS)
 
 
 def _write_by_cohort_kind(df: DataFrame, name: str, root: str, columns: list[str]) -> DataFrame:
