@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from vigil.storage import materialize
 
 STARS = "id long, component long"
+#: Links that a task joins at first, held in its memory (some 50 MB).
+TASK_LINKS = 200_000
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,9 +57,12 @@ def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id it reaches) of every linked id
     that is not itself the smallest of its component.
 
-    ``links`` has two columns of ids, never null; direction, repeats and links
-    of an id to itself do not matter. Without links the result is empty."""
-    stars = materialize(links.mapInArrow(_stars, STARS), "components")
+    ``links`` is a stored table of two columns of ids, never null; direction,
+    repeats and links of an id to itself do not matter. Without links the result
+    is empty. Few links spread over many files are read by few tasks, as every
+    further task adds stars to merge."""
+    tasks = 1 + links.count() // TASK_LINKS
+    stars = materialize(links.coalesce(tasks).mapInArrow(_stars, STARS), "components")
     while True:
         several = stars.groupBy("id").count().where("count > 1").select("id")
         chained = stars.select("id").join(stars.select(F.col("component").alias("id")), "id", "left_semi")
