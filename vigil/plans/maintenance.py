@@ -17,7 +17,7 @@ from ..operators.quality import (Check, ContractError, contract_problems, freshn
 from ..operators.raw import file_parts
 from ..operators.staging import STAGING_COLUMNS
 from ..sources.fact_store import FactStore
-from ..storage import run_folder, write_table
+from ..storage import name_table, run_folder, write_table
 from .context import BATCH_CUTOFF, RUN_TIME, Project
 from .star import publish_dimensions
 
@@ -244,7 +244,8 @@ MART_KINDS = ("exploded", "category", "root_cause")
 def publish_transform(p: Project, raw: DataFrame, root: str, existing_fact: str | None = None,
                       full_refresh: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
     """Publish staging, the four dimensions, the fact and the twelve problem
-    marts of ``raw`` under ``root``; returns the tables and their row counts.
+    marts of ``raw`` under ``root`` and name them in the catalog; returns the
+    tables and their row counts.
 
     Staging and the dimensions are rebuilt in full; the fact is upserted into
     ``existing_fact`` (a stored fact) unless it is absent or a full refresh is
@@ -281,11 +282,10 @@ def publish_transform(p: Project, raw: DataFrame, root: str, existing_fact: str
         counts = counts.unionByName(c)
         for cohort in ("death", "injury"):
             for kind in ("patient", "product"):
-                view = f"{cohort}_{kind}_problems_{kind_of_mart}"
-                names.append(view)
-                df.filter((F.col("cohort") == cohort) & (F.col("kind") == kind)).createOrReplaceTempView(view)
+                names.append(f"{cohort}_{kind}_problems_{kind_of_mart}")
+                name_table(df, names[-1], f"{root}/problems_{kind_of_mart}", f"cohort = '{cohort}' AND kind = '{kind}'")
     for name, df in tables.items():
-        df.createOrReplaceTempView(name)
+        name_table(df, name, f"{root}/{name}")
     all_names = spark.createDataFrame([(n,) for n in list(tables) + names], "table_name string")
     counts = all_names.join(counts, "table_name", "left").select(
         "table_name", F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))

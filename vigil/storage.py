@@ -71,9 +71,19 @@ def write_table(df: DataFrame, name: str, *, partition_by: list[str] | None = No
     return spark.read.schema(df.schema).parquet(location).select(*df.columns)
 
 
-def local_path(location: str) -> str:
-    """The file-system path of a ``file:`` location, for driver-side listings."""
-    return location[len("file:"):] if location.startswith("file:") else location
+def name_table(df: DataFrame, name: str, path: str, where: str = "true") -> None:
+    """Make the rows of the stored table ``path`` that meet ``where`` readable as
+    ``name`` in the catalog's current database, for other sessions too.
+
+    ``df`` is that table as read back. The name is a view that moves on to the new
+    files in one step; those it led to before stay, so running readers finish."""
+    spark = df.sparkSession
+    if df.isEmpty():  # a partitioned table without rows has no file that tells its columns
+        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in df.schema)
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {columns} WHERE false")
+        return
+    columns = ", ".join(f"`{c}`" for c in df.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {columns} FROM parquet.`{path}` WHERE {where}")
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -133,4 +143,4 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 __all__ = ["shared_dir", "stable_dir", "new_location", "write_table", "exists", "list_names", "touch",
-           "run_folder", "local_path", "materialize", "latest_version", "commit_version", "committed_versions"]
+           "run_folder", "name_table", "materialize", "latest_version", "commit_version", "committed_versions"]
