@@ -24,18 +24,6 @@ def week_start(d: Column) -> Column:
     return F.date_sub(d, F.dayofweek(d) - 1)
 
 
-def month_start(d: Column) -> Column:
-    return F.trunc(d, "month")
-
-
-def quarter_start(d: Column) -> Column:
-    return F.trunc(d, "quarter")
-
-
-def year_start(d: Column) -> Column:
-    return F.trunc(d, "year")
-
-
 def period_start(d: Column, grain: str) -> Column:
     """First day of the week (Sunday), month, quarter or year containing ``d``."""
     if grain == "week":
@@ -51,11 +39,6 @@ def months_crossed(start: Column, end: Column) -> Column:
     return ((F.year(end) - F.year(start)) * 12 + (F.month(end) - F.month(start))).cast("int")
 
 
-def date_from_key_text(c: Column) -> Column:
-    """A yyyyMMdd text to a date, NULL when it is not one."""
-    return parse_yyyymmdd(c)
-
-
 def wall_clock_text(ts: Column) -> Column:
     """A time without zone as ``yyyy-MM-dd HH:mm:ss.SSSSSS``, built from its
     parts so that no session time zone is involved (``date_format`` would

@@ -77,22 +77,23 @@ def event_trend(star: DataFrame, grains=GRAINS) -> DataFrame:
             .groupBy("grain", "period_start").agg(F.count(F.lit(1)).alias("n_events")))
 
 
-def week_bounds(star: DataFrame) -> tuple[dt.date | None, dt.date | None]:
-    """First and last Sunday-start week of dated events (two scalars)."""
-    row = (star.filter(F.col("date_key").isNotNull())
-           .agg(F.min(week_start(F.col("date_received"))).alias("a"),
-                F.max(week_start(F.col("date_received"))).alias("b")).first())
+def weekly_counts(star: DataFrame, by: str) -> DataFrame:
+    """Dated events per ``by`` and Sunday-start week; weeks without events have no row."""
+    return (star.filter(F.col("date_key").isNotNull())
+            .groupBy(by, week_start(F.col("date_received")).alias("week_start")).agg(F.count(F.lit(1)).alias("n_events")))
+
+
+def week_bounds(counts: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    """First and last week of weekly counts (two scalars)."""
+    row = counts.agg(F.min("week_start").alias("a"), F.max("week_start").alias("b")).first()
     return row["a"], row["b"]
 
 
-def weekly_counts_filled(star: DataFrame, by: str, first: dt.date, last: dt.date) -> DataFrame:
-    """Events per ``by`` and week over the whole series ``first``..``last``,
-    zero-filled. Each group with a dated event gets every week of the series:
-    the zero rows are generated per group row and summed with the counts, so
-    there is one aggregation and no join."""
-    dated = star.filter(F.col("date_key").isNotNull())
-    counts = dated.groupBy(by, week_start(F.col("date_received")).alias("week_start")).agg(
-        F.count(F.lit(1)).alias("n_events"))
+def weekly_counts_filled(counts: DataFrame, by: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Weekly counts over the whole series ``first``..``last``, zero-filled.
+    Each group with a dated event gets every week of the series: the zero rows
+    are generated per group row and summed with the counts, so there is one
+    aggregation and no join."""
     series = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 7 DAYS"))
     zeros = (counts.select(by).distinct()
              .select(by, F.explode(series).alias("week_start"), F.lit(0).cast("bigint").alias("n_events")))
@@ -121,7 +122,9 @@ def brand_distribution(star: DataFrame) -> DataFrame:
     n = (star.select(cohort_col(F.col("event_type")).alias("cohort"), "brand_name")
          .filter(F.col("cohort").isNotNull())
          .groupBy("cohort", "brand_name").agg(F.count(F.lit(1)).alias("n_events")))
-    return n.select("cohort", "brand_name", "n_events", share_of(F.col("n_events"), "cohort").alias("share"))
+    totals = n.groupBy("cohort").agg(F.sum("n_events").alias("total"))  # one row per cohort, of which there are two
+    return n.join(F.broadcast(totals), "cohort").select(
+        "cohort", "brand_name", "n_events", (F.col("n_events") / F.col("total")).cast("double").alias("share"))
 
 
 def brand_severity_profile(star: DataFrame) -> DataFrame:
@@ -152,13 +155,15 @@ def manufacturer_severity_trend(star: DataFrame) -> DataFrame:
                     (F.col("n_deaths") / F.col("n_events")).cast("double").alias("death_share"))
 
 
-def signal_spikes(weekly: DataFrame, by: str, *, lookback: int = 8, min_events: int = 10,
+def signal_spikes(counts: DataFrame, by: str, first: dt.date, *, lookback: int = 8, min_events: int = 10,
                   factor: float = 3.0) -> DataFrame:
     """Weeks whose count is at least ``min_events`` and more than ``factor``
-    times the mean of the ``lookback`` weeks before. Each group's window is
-    its own series of weeks, so its size is bounded by the calendar."""
-    w = Window.partitionBy(by).orderBy("week_index").rowsBetween(-lookback, -1)
-    base = weekly.withColumn("baseline", F.avg("n_events").over(w).cast("double"))
+    times the mean of the ``lookback`` weeks before, in a series that starts at
+    ``first``. The window spans week numbers, so weeks without events count as
+    zero without having a row."""
+    weekly = counts.withColumn("week_index", (F.datediff(F.col("week_start"), F.lit(first)) / 7 + 1).cast("int"))
+    w = Window.partitionBy(by).orderBy("week_index").rangeBetween(-lookback, -1)
+    base = weekly.withColumn("baseline", F.coalesce(F.sum("n_events").over(w), F.lit(0)) / F.lit(float(lookback)))
     return (base.filter((F.col("week_index") > lookback) & (F.col("n_events") >= min_events)
                         & (F.col("n_events") > factor * F.col("baseline")))
             .select(by, "week_start", "n_events", "baseline"))

@@ -48,12 +48,11 @@ def event_type_variants(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_signal_spikes_by_code(spark: SparkSession, folder: str) -> DataFrame:
     """Product-code weeks whose event count is at least 10 and more than three
     times the mean of the eight weeks before (weeks without events count 0)."""
-    star = materialize(Project(spark, folder).star().select("date_key", "date_received", "product_code"),
-                       "dated_events_by_code")
-    first, last = A.week_bounds(star)
+    counts = materialize(A.weekly_counts(Project(spark, folder).star(), "product_code"), "weekly_events_by_code")
+    first, _ = A.week_bounds(counts)
     if first is None:
         return spark.createDataFrame([], "product_code string, week_start date, n_events bigint, baseline double")
-    return A.signal_spikes(A.weekly_counts_filled(star, "product_code", first, last), "product_code")
+    return A.signal_spikes(counts, "product_code", first)
 
 
 def problem_term_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,13 +28,11 @@ def event_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_trend_gap_filled(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly events per product code over one continuous week series."""
-    star = (Project(spark, folder).star()
-            .select("date_key", "date_received", "product_code"))
-    star = materialize(star, "dated_events_by_code")
-    first, last = A.week_bounds(star)
+    counts = materialize(A.weekly_counts(Project(spark, folder).star(), "product_code"), "weekly_events_by_code")
+    first, last = A.week_bounds(counts)
     if first is None:
         return spark.createDataFrame([], "product_code string, week_start date, week_index int, n_events bigint")
-    return A.weekly_counts_filled(star, "product_code", first, last)
+    return A.weekly_counts_filled(counts, "product_code", first, last)
 
 
 def severity_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,14 +134,11 @@ def manufacturer_severity_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_signal_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Manufacturer weeks with a sudden jump over the eight weeks before."""
-    star = (Project(spark, folder).star()
-            .select("date_key", "date_received", "manufacturer_name"))
-    star = materialize(star, "dated_events_by_manufacturer")
-    first, last = A.week_bounds(star)
+    counts = materialize(A.weekly_counts(Project(spark, folder).star(), "manufacturer_name"), "weekly_events_by_manufacturer")
+    first, _ = A.week_bounds(counts)
     if first is None:
         return spark.createDataFrame([], "manufacturer_name string, week_start date, n_events bigint, baseline double")
-    weekly = A.weekly_counts_filled(star, "manufacturer_name", first, last)
-    return A.signal_spikes(weekly, "manufacturer_name")
+    return A.signal_spikes(counts, "manufacturer_name", first)
 
 
 def report_problem_arrays(spark: SparkSession, folder: str) -> DataFrame:

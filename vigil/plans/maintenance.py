@@ -101,11 +101,12 @@ def schema_evolution_merge(spark: SparkSession, folder: str, mode: str = "append
 
 def clustered_fact_write(spark: SparkSession, folder: str, files: int | None = None) -> DataFrame:
     """Write the fact range-partitioned and sorted by (date_key, event_key), so
-    each file covers its own key range and range scans skip most files."""
+    each file covers its own key range and range scans skip most files. Unless
+    ``files`` sets their number, there are up to as many as shuffle partitions,
+    small ones merged."""
     p = Project(spark, folder)
     fact = p.fact()
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clustered = fact.repartitionByRange(n, "date_key", "event_key").sortWithinPartitions("date_key", "event_key")
+    clustered = fact.repartitionByRange(*([files] if files else []), "date_key", "event_key").sortWithinPartitions("date_key", "event_key")
     return write_table(clustered, "fct_adverse_events", path=f"{run_folder(spark, 'clustered_fact_write')}/fct")
 
 

@@ -27,8 +27,9 @@ def month_key(date_key: Column) -> Column:
 
 
 class FactStore:
-    """A fact under ``root``: ``base`` (partitioned by month at ``base_path``)
-    plus month replacements."""
+    """A fact under ``root``: ``base`` (partitioned by month) plus month
+    replacements. Rows are rebalanced by month before the base is written, so a
+    month gets few files, and a large month several."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType | str):
         self.spark, self.root = spark, root
@@ -38,7 +39,7 @@ class FactStore:
     @classmethod
     def create(cls, df: DataFrame, root: str) -> "FactStore":
         """Start a store from a full build, written partitioned by month."""
-        df.withColumn(MONTH, month_key(F.col("date_key"))).write.mode("overwrite") \
+        df.withColumn(MONTH, month_key(F.col("date_key"))).hint("rebalance", MONTH).write.mode("overwrite") \
             .partitionBy(MONTH).parquet(f"{root}/base")
         return cls(df.sparkSession, root, df.schema)
 
