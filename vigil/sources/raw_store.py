@@ -6,7 +6,8 @@ instead a load writes only the rows of the files it replaces (under
 ``rows/load=<id>``) and a new version of a small registry that names, for every
 replaced file, the load holding its current rows. The raw table is the base
 table without the replaced files plus the registered rows. A file accepted
-with no reports clears its rows by its registry entry alone, so nothing is
+with no reports clears its rows by its registry entry alone, and one whose latest
+version was rejected has an entry without a load and keeps its base rows. Nothing is
 ever deleted, and an unfinished load is invisible until its registry version
 is committed.
 """
@@ -33,13 +34,15 @@ class RawStore:
         self.spark, self.root, self.base = spark, root, base.select(*self.columns)
 
     def registry(self, before: int | None = None) -> DataFrame | None:
-        """(file_key, landed_at, load) of every replaced file, as of a load."""
+        """(file_key, landed_at, load) of the latest version of every file, as of
+        a load; ``load`` is NULL where that version was rejected."""
         return latest_version(self.spark, f"{self.root}/files", before)
 
     def table(self, before: int | None = None) -> DataFrame:
         files = self.registry(before)
         if files is None:
             return self.base
+        files = files.filter(F.col("load").isNotNull())
         kept = (self.base.join(files.select(F.col("file_key").alias("source_file")), "source_file", "left_anti")
                 .select(*self.columns))
         if not exists(self.spark, f"{self.root}/rows"):
@@ -48,12 +51,15 @@ class RawStore:
                   .join(files.select(F.col("file_key").alias("source_file"), "load"), ["source_file", "load"], "left_semi"))
         return kept.unionByName(loaded.select(*self.columns))
 
-    def replace(self, load: int, rows: DataFrame, files: DataFrame) -> DataFrame:
+    def replace(self, load: int, rows: DataFrame, files: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
         """Replace every file of ``files`` (file_key, landed_at) by ``rows``
-        (raw rows of those files) as load ``load``; returns the new table.
+        (raw rows of those files) as load ``load``, and give the files of
+        ``rejected`` their base rows back; returns the new table.
         Repeating a load rewrites the same folders with the same rows."""
         rows.select(*self.columns).write.mode("overwrite").parquet(f"{self.root}/rows/load={load}")
         entries = files.select("file_key", "landed_at", F.lit(load).cast("bigint").alias("load")).distinct()
+        if rejected is not None:
+            entries = entries.unionByName(rejected.select("file_key", "landed_at", F.lit(None).cast("bigint").alias("load")))
         before = self.registry(before=load)
         after = entries if before is None else (
             before.join(entries.select("file_key"), "file_key", "left_anti").unionByName(entries))
