@@ -5,17 +5,16 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
-import pyarrow as pa
 import zstandard
 from pyspark.sql import functions as F
 
+from vigil.llm import text_likelihood
 from vigil.llm.archives import read_archives, write_archives
 from vigil.llm.benchmark_leaks import benchmark_leaks
 from vigil.llm.page_quality import good_documents, judge_documents
 from vigil.llm.personal_data import find_personal_data, fixed_formats, redact_personal_data
 from vigil.llm.source_mixing import mix_sources, rotating_weights, training_rows
-from vigil.llm.text_likelihood import byte_model, score_documents
+from vigil.llm.text_likelihood import score_documents
 from vigil.llm.url_reputation import admit_pages
 
 
@@ -122,9 +121,45 @@ def test_likelihoods(spark):
         want = sum(math.log10((seen[w] + 1) / (everything + len(seen) + 1)) for w in tokens[r.doc_id])
         assert math.isclose(r.base_score, want, rel_tol=1e-9) and r.train_tokens == everything
         assert (r.n_tokens, r.n_known) == (len(tokens[r.doc_id]), sum(seen[w] > 0 for w in tokens[r.doc_id]))
-    model = byte_model(docs.where("not held_out"))
-    assert np.allclose((10.0 ** model.scores.astype(float)).sum(axis=1), 1, atol=1e-4)
-    likely, unlikely = model.text_scores(pa.array(["the cat sat", "qxz vwk jjj"]))
-    assert likely > unlikely
+    unseen = spark.createDataFrame([(100, "the cat sat", True), (101, "qxz vwk jjj", True)], docs.schema)
+    score = {r.doc_id: r.score for r in score_documents(docs.unionAll(unseen)).collect()}
+    assert score[100] > score[101]
     assert score_documents(docs.withColumn("held_out", F.lit(True))).where("score < 0").count() == len(texts)
     assert score_documents(docs.limit(0)).count() == 0
+
+
+def next_bytes(seen, before):
+    """Chances of all bytes after ``before``, by plain prediction by partial matching."""
+    chances, left, ruled_out = [0.0] * 256, 1.0, set()
+    for length in range(text_likelihood.ORDER, -1, -1):
+        followers = seen.get(before[-length:] if length else b"", {}) if length <= len(before) else {}
+        if length and sum(followers.values()) < text_likelihood.LEAST_SEEN:
+            continue
+        new = {b: n for b, n in followers.items() if b not in ruled_out}
+        for b, n in new.items():
+            chances[b] = left * n / (sum(new.values()) + len(new))
+        left *= len(new) / (sum(new.values()) + len(new)) if new else 1
+        ruled_out |= set(new)
+    return [left / (256 - len(ruled_out)) if b not in ruled_out else c for b, c in enumerate(chances)]
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark, monkeypatch):
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices(["tin", "ten", "net", "é"], k=6000)) for _ in range(12)]
+    texts += ["a quartz xylophone", "my quartz xylophone", "no\0 quartz", "the quartz xylophone", "xyz quartz\0", "", "n\0t"]
+    held_out = {len(texts) - k for k in range(1, 5)}
+    seen = {}
+    for text in (t for i, t in enumerate(texts) if i not in held_out):
+        marked = b"\xff" + text.encode() + b"\xff"
+        for at in range(1, len(marked)):
+            for length in range(min(at, text_likelihood.ORDER) + 1):
+                seen.setdefault(marked[at - length:at], Counter())[marked[at]] += 1
+    docs = spark.createDataFrame([(i, t, i in held_out) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    for share in (text_likelihood.FREQUENT_RUN_SHARE, 1e-4):  # the second leaves most runs to the join
+        monkeypatch.setattr(text_likelihood, "FREQUENT_RUN_SHARE", share)
+        got = {r.doc_id: r.score for r in score_documents(docs).collect()}
+        for i, text in list(enumerate(texts))[12:]:
+            marked = b"\xff" + text.encode() + b"\xff"
+            chances = [next_bytes(seen, marked[:at]) for at in range(1, len(marked))]
+            assert all(math.isclose(sum(c), 1) for c in chances)
+            assert math.isclose(got[i], sum(math.log10(c[b]) for c, b in zip(chances, marked[1:])), rel_tol=1e-6)
