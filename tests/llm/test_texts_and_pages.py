@@ -12,7 +12,7 @@ from vigil.llm import text_likelihood
 from vigil.llm.archives import read_archives, write_archives
 from vigil.llm.benchmark_leaks import benchmark_leaks
 from vigil.llm.page_quality import good_documents, judge_documents
-from vigil.llm.personal_data import find_personal_data, fixed_formats, redact_personal_data
+from vigil.llm.personal_data import Detector, find_personal_data, fixed_formats, redact_personal_data
 from vigil.llm.source_mixing import mix_sources, rotating_weights, training_rows
 from vigil.llm.text_likelihood import score_documents
 from vigil.llm.url_reputation import admit_pages
@@ -96,6 +96,17 @@ def test_personal_data_is_found_and_redacted(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_long_secrets_are_redacted_to_their_end():
+    draw = random.Random(8)
+    detector = Detector(["we went to the market and bought some bread for the evening"])
+    for letters in ("0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"):
+        for size in (60, 500, 5000):
+            key = "".join(draw.choices(letters, k=size))  # made up for this test
+            for before in ("then token = ", 'then token="', "it was "):
+                text = f'{before}{key}" and so on'
+                assert [(a, b) for a, b, _, _ in detector.find(text)] == [(len(before), len(before) + size)], (before, size)
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(6)
     rows = [(i, draw.choice(["a", "a", "a", "b", "c", None, "tiny" if i % 50 == 0 else "a"]), " ".join(["w"] * draw.randint(0, 40))) for i in range(600)]

@@ -27,6 +27,7 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 CONTEXTS = 500
 EXAMPLES = 4000
 PRECISION = 0.99
+JUDGED = 200
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -37,8 +38,9 @@ DIGIT = re.compile(r"[0-9]")
 
 NUMBER_GROUPS = re.compile(r"\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}[0-9]{2,6}){1,5}")
 DISGUISED = re.compile(r"[\w.+-]{1,64} ?[\[(](?:at|AT)[\])] ?[\w-]{1,64}(?: ?(?:\.|[\[(](?:dot|DOT)[\])]) ?[\w-]{1,64})+")
-ASSIGNED = re.compile(r"(?i:passw(?:or)?d|passwd|secret|token|key)\s{0,3}[=:]\s{0,3}[\"']?([^\s\"']{6,200})")
-CODED = re.compile(r"[A-Za-z0-9_/+-]{8,200}")
+ASSIGNED = re.compile(r"(?i:passw(?:or)?d|passwd|secret|token|key)\s{0,3}[=:]\s{0,3}[\"']?([^\s\"']{6,200}[!#-&(-~]*+)")
+CODE = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_/+-")
+CODE_REST = re.compile(r"[A-Za-z0-9_/+-]*+")
 CUES = re.compile(r"(?i:passw|secret|token|key|auth|login)[^\n]{0,12}$"), re.compile(r"(?i:tel|phone|call|fax|mobil|contact)[^\n]{0,12}$")
 
 
@@ -76,11 +78,15 @@ def candidates(text: str) -> Iterator[tuple[int, int, int]]:
         yield from ((*m.span(), 0) for m in DISGUISED.finditer(text))
     if "=" in text or ":" in text:
         yield from ((*m.span(1), 4) for m in ASSIGNED.finditer(text))
-    end = 0
+    end = code_end = 0
     while digit := DIGIT.search(text, end):
-        left = max(end, digit.start() - 200)
-        line = text[left:digit.start() + 200]
-        yield from ((left + m.start(), left + m.end(), 4) for m in CODED.finditer(line) if m.start() <= digit.start() - left < m.end())
+        start = digit.start()
+        while start > end and text[start - 1] in CODE:
+            start -= 1
+        if digit.start() >= code_end:
+            code_end = CODE_REST.match(text, digit.start()).end()
+        if code_end - start >= 8:
+            yield start, code_end, 4
         end = digit.end()
         if groups := NUMBER_GROUPS.match(text, digit.start() - (text[digit.start() - 1:digit.start()] == "(")):
             yield (*groups.span(), 3)
@@ -90,8 +96,8 @@ def candidates(text: str) -> Iterator[tuple[int, int, int]]:
 
 
 def span_features(text: str, start: int, end: int) -> list[float]:
-    """Format and context of a span."""
-    value, before, after = text[start:end], text[max(0, start - 24):start], text[end:end + 1]
+    """Format and context of a span; a long one is judged by its first JUDGED characters."""
+    value, before, after = text[start:min(end, start + JUDGED)], text[max(0, start - 24):start], text[end:end + 1]
     size, digits = len(value), sum(c.isdigit() for c in value)
     kinds = ["d" if c.isdigit() else "l" if c.isalpha() else "o" for c in value]
     return [size, digits, digits / size, sum(c.isupper() for c in value) / size, sum(a != b for a, b in zip(kinds, kinds[1:])) / size,
@@ -154,17 +160,25 @@ class Detector:
 
     def find(self, text: str) -> list[tuple[int, int, int, bool]]:
         """Start, end and kind of all personal spans, and whether the format is
-        exact, by start and kind. Of overlapping proposals, the likeliest stays."""
+        exact, by start and kind. Of overlapping proposals, the likeliest stays; of
+        likely secrets that end together, the longest."""
         fixed = fixed_formats(text)
         spans = [(*span, True) for span in fixed]
         if proposed := sorted(set(candidates(text))):
             chance = self.trees.chance(np.array([span_features(text, a, b) for a, b, _ in proposed]))
+            likely = [c >= self.least.get(kind, 1.1) for c, (_, _, kind) in zip(chance, proposed)]
+            longest: dict[int, int] = {}
+            for (a, b, kind), good in zip(proposed, likely):
+                if good and kind == 4:
+                    longest.setdefault(b, a)
             taken = [(a, b) for a, b, _ in fixed]
             for i in np.argsort(-chance, kind="stable"):
-                a, b, kind = proposed[i]
-                if chance[i] >= self.least.get(kind, 1.1) and all(b <= x or a >= y for x, y in taken):
-                    taken.append((a, b))
-                    spans.append((a, b, kind, False))
+                own, b, kind = proposed[i]
+                for a in (longest[b], own) if likely[i] and kind == 4 else (own,) if likely[i] else ():
+                    if all(b <= x or a >= y for x, y in taken):
+                        taken.append((a, b))
+                        spans.append((a, b, kind, False))
+                        break
         return sorted(spans, key=lambda s: (s[0], s[2], s[1]))
 
 
