@@ -89,3 +89,14 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert left[2].split() == ["Another", "start.", "Its", "end."] and not left[3].strip()
     assert {i: left[i] for i in (1, 4, 5, 6)} == {i: texts[i] for i in (1, 4, 5, 6)}
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_that_start_and_end_inside_sentences(spark):
+    words = [f"w{k}" for k in range(60)]
+    passage = " ".join(words[:20]) + ". " + " ".join(words[20:30]) + ". " + " ".join(words[30:50])
+    texts = {1: f"Here we see {passage} and more.", 2: f"But there {passage.upper()} or less. The end.", 3: f"{' '.join(words[20:30])}. Other words"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = repeated_passages(docs)
+    assert [(r.doc_id, r.n_words, r.kept_doc_id, texts[r.doc_id][r.start:r.end]) for r in found.collect()] == [(2, 50, 1, passage.upper())]
+    left = {r.doc_id: r.text for r in without_passages(docs, found).collect()}
+    assert left == {**texts, 2: "But there  or less. The end."}
