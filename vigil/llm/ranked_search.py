@@ -49,7 +49,7 @@ def _term_counts(mask: np.ndarray):
     whose bit is not set in ``mask`` are counted but not listed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", 1 << 20):
                 hashes, first = term_hashes(part["text"])
                 sizes, listed = np.diff(first), mask[_bit(hashes)]
                 owner = np.repeat(np.arange(len(sizes)), sizes)[listed]

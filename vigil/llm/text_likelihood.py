@@ -17,6 +17,7 @@ baseline.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +31,13 @@ from vigil.storage import materialize
 ORDER = 6
 LEAST_SEEN = 2
 FREQUENT_SHARE = 1e-6
-FREQUENT_RUN_SHARE = 5e-8
-SLOT_BITS = 23
+SLOT_BITS = 22
+RUNS_IN_MEMORY = 1 << 21  # the others are looked up by a join
+SLICE = 1 << 20  # bytes of text a task works on at once
 HELD_OUT = 1 << 56  # marks runs of texts that are not learnt from
 END = 255  # never a byte of UTF-8; stands before and after each text
 TEXT_END_WORD = 1
-MERGE_ROWS = 4 << 20
+MERGE_ROWS = 2 << 20
 
 
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +54,7 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _merged(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(values)
     values, counts = values[order], counts[order]
+    del order
     starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.empty(0, np.int64)
     return values[starts], np.add.reduceat(counts, starts) if len(values) else counts
 
@@ -62,7 +65,7 @@ def _counted(values_of):
         kept = np.empty(0, np.uint64), np.empty(0, np.int64)
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE):
                 waiting.append(np.unique(values_of(part), return_counts=True))
                 if sum(len(v) for v, _ in waiting) > MERGE_ROWS:
                     kept, waiting = _merged(*(np.concatenate(x) for x in zip(kept, *waiting))), []
@@ -233,7 +236,7 @@ def _scored(runs: np.ndarray, run_logs: np.ndarray, frequent: np.ndarray, freque
         slots = _slots(runs)
         keys[slots], values[slots] = runs, run_logs  # of runs that share a slot, the most frequent stays
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE):
                 words, first = word_hashes(part["text"])
                 at = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
                 known = frequent[at] == words if len(frequent) else np.zeros(len(words), bool)
@@ -271,10 +274,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ends = words.where(F.col("value") == TEXT_END_WORD).select("n").first()
 
     runs = byte_run_scores(docs)
-    uses = runs.agg(F.coalesce(F.sum("uses"), F.lit(0))).first()[0]
-    known = runs.where(F.col("uses") > FREQUENT_RUN_SHARE * uses).toArrow()
-    rising = np.argsort(known["uses"].to_numpy(), kind="stable")
-    run_values, run_logs = known["value"].to_numpy().view(np.uint64)[rising], known["score"].to_numpy()[rising]
+    # Runs are told apart by the number of binary digits of their uses: as many of the highest as fit in memory.
+    sizes = runs.groupBy(F.length(F.bin("uses")).alias("digits")).count().orderBy(F.desc("digits")).collect()
+    digits = [r.digits for r, together in zip(sizes, accumulate(r["count"] for r in sizes)) if together <= RUNS_IN_MEMORY]
+    known = runs.where(F.length(F.bin("uses")) >= min(digits, default=65)).orderBy("uses").select("value", "score").toArrow()
+    run_values, run_logs = known["value"].to_numpy().view(np.uint64), known["score"].to_numpy()
 
     scored = materialize(docs.mapInArrow(_scored(run_values, run_logs, hashes[order], counts[order]), (
         "doc_id long, held_out boolean, n_tokens long, n_frequent long, frequent_score double, run_score double, rare array<long>, rare_runs array<long>")), "scored_texts")

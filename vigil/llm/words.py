@@ -15,7 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+HASHED_BYTES = 1 << 19
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -33,13 +35,13 @@ IN_WORD[[32, *range(9, 14)]] = False
 _CODES = mix(LOWER.astype(np.uint64) + np.uint64(1))
 
 
-def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of rows whose texts take at most SLICE_BYTES together
+def text_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows whose texts take at most ``most`` bytes together
     (a longer text makes a run of its own)."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
     ends, start = np.cumsum(sizes), 0
     while start < batch.num_rows:
-        limit = SLICE_BYTES + (ends[start - 1] if start else 0)
+        limit = most + (ends[start - 1] if start else 0)
         stop = max(start + 1, int(np.searchsorted(ends, limit, "right")))
         yield batch.slice(start, stop - start)
         start = stop
@@ -55,15 +57,43 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0]:at[-1]], at - at[0]
 
 
-def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers_up_to(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash multiplier and of its inverse modulo 2**64."""
-    if len(_powers.get("up", ())) < size:
-        n = max(size, SLICE_BYTES)
-        for name, base in (("up", _MULTIPLIER), ("down", pow(_MULTIPLIER, -1, 1 << 64))):
-            steps = np.full(n, base, np.uint64)
+    if not _powers:
+        for name, base in (("up", _MULTIPLIER), ("down", _INVERSE)):
+            steps = np.full(HASHED_BYTES, base, np.uint64)
             steps[0] = 1
             _powers[name] = np.cumprod(steps)
-    return _powers["up"], _powers["down"]
+    return _powers["up"][:size], _powers["down"][:size]
+
+
+def _long_word_sum(data: np.ndarray) -> int:
+    """The sum that ``_word_sums`` takes over a word, for one longer than HASHED_BYTES."""
+    total = 0
+    for start in range(0, len(data), HASHED_BYTES):
+        part = data[start:start + HASHED_BYTES]
+        total += int((_CODES[part] * _powers_up_to(len(part))[0]).sum()) * pow(_MULTIPLIER, start, 1 << 64)
+    return total % (1 << 64)
+
+
+def _word_sums(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """For each word, the sum of its bytes' codes times rising powers of the multiplier.
+    Words are taken in runs of at most HASHED_BYTES, so memory doesn't grow with the text."""
+    sums, word = np.empty(len(first), np.uint64), 0
+    while word < len(first):
+        start = first[word]
+        stop = int(np.searchsorted(last, start + HASHED_BYTES))
+        if stop == word:
+            sums[word] = _long_word_sum(data[start:last[word] + 1])
+            word += 1
+            continue
+        begins, ends = first[word:stop] - start, last[word:stop] - start
+        up, down = _powers_up_to(int(ends[-1]) + 1)
+        terms = _CODES[data[start:start + len(up)]] * up
+        running = np.cumsum(terms)
+        sums[word:stop] = (running[ends] - running[begins] + terms[begins]) * down[begins]
+        word = stop
+    return sums
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,10 +110,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begins[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    up, down = _power_table(len(data))
-    terms = _CODES[data] * up[:len(data)]
-    sums = np.cumsum(terms)
-    return mix((sums[last] - sums[first] + terms[first]) * down[first]), np.searchsorted(first, at)
+    return mix(_word_sums(data, first, last)), np.searchsorted(first, at)
 
 
 def shingles(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
