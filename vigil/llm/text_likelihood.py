@@ -31,8 +31,8 @@ from vigil.storage import materialize
 ORDER = 6
 LEAST_SEEN = 2
 FREQUENT_SHARE = 1e-6
-SLOT_BITS = 22
-RUNS_IN_MEMORY = 1 << 21  # the others are looked up by a join
+SLOT_BITS = 23
+RUNS_IN_MEMORY = 1 << 22  # the others are looked up by a join
 SLICE = 1 << 20  # bytes of text a task works on at once
 HELD_OUT = 1 << 56  # marks runs of texts that are not learnt from
 END = 255  # never a byte of UTF-8; stands before and after each text
@@ -277,8 +277,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     # Runs are told apart by the number of binary digits of their uses: as many of the highest as fit in memory.
     sizes = runs.groupBy(F.length(F.bin("uses")).alias("digits")).count().orderBy(F.desc("digits")).collect()
     digits = [r.digits for r, together in zip(sizes, accumulate(r["count"] for r in sizes)) if together <= RUNS_IN_MEMORY]
-    known = runs.where(F.length(F.bin("uses")) >= min(digits, default=65)).orderBy("uses").select("value", "score").toArrow()
-    run_values, run_logs = known["value"].to_numpy().view(np.uint64), known["score"].to_numpy()
+    known = runs.where(F.length(F.bin("uses")) >= min(digits, default=65)).select("value", "score", "uses").toArrow()
+    rising = np.argsort(known["uses"].to_numpy(), kind="stable")
+    run_values, run_logs = known["value"].to_numpy().view(np.uint64)[rising], known["score"].to_numpy()[rising]
 
     scored = materialize(docs.mapInArrow(_scored(run_values, run_logs, hashes[order], counts[order]), (
         "doc_id long, held_out boolean, n_tokens long, n_frequent long, frequent_score double, run_score double, rare array<long>, rare_runs array<long>")), "scored_texts")
