@@ -262,7 +262,8 @@ def test_raw_store_writes_only_the_replaced_files(spark, sf001, tmp_path):
 def test_text_after_a_json_value_is_rejected(spark):
     # Made-up bodies with faults that a lenient parser passes over.
     from vigil.sources.landing import is_object_array
-    bodies = {"[]": True, '[{"a": 1}]\n': True, "[null]": False, '[{"a": 1}] more': False, "[1]": False, '{"a": 1}': False, "[{": False}
+    bodies = {"[]": True, '[{"a": 1}]\n': True, "[null]": False, '[{"a": 1}] more': False, "[1]": False, '{"a": 1}': False, "[{": False,
+              '[{"a":1}][{"b":2}]': False, '[{"a":1}]]': False, '[{"a":1},7]': False, '[{"a":{"b":[1]}},{}]': True}
     rows = spark.createDataFrame([(b,) for b in bodies], "body string")
     assert {r.body: r.ok for r in rows.select("body", is_object_array(F.col("body")).alias("ok")).collect()} == bodies
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vigil.operators.fact import fact_from_staged, latest_reports
 from vigil.operators.problems import classify_terms, primary_category, problem_terms
 from vigil.operators.rules import load_rule_sets
+from vigil.sources.reports import with_report
 from vigil.operators.staging import stage_reports
 
 BRAND_RULES = [
@@ -101,6 +102,20 @@ def test_dirty_reports(spark, name_rules):
     assert c.brand_name == "X" and c.event_type == "death"
 
 
+def test_lists_with_elements_that_are_no_objects(spark, name_rules):
+    # Made-up reports with faulty lists; the first element counts, whatever else the list holds.
+    docs = [
+        {"mdr_report_key": "a", "device": [{"brand_name": "X", "model_number": "m"}, 7], "patient": [{"patient_problems": ["Pain"]}, "odd"]},
+        {"mdr_report_key": "b", "device": [7, {"brand_name": "X"}], "patient": [None, {"patient_problems": ["Pain"]}]},
+        {"mdr_report_key": "c", "device": [{"brand_name": "X"}, 7], "patient": {"patient_problems": ["Pain"]}},
+        '{"mdr_report_key": "d"} {"b": 2}', '{"mdr_report_key": "e"} junk}', '{"mdr_report_key": "f"}}', '{"mdr_report_key": "g"}, {"b": 2}',
+    ]
+    rows = {r.mdr_report_key: (r.brand_name, r.patient_problems) for r in stage_reports(raw_frame(spark, docs), name_rules).collect()}
+    assert rows == {"a": ("X", "Pain"), "b": ("Unknown", None), "c": ("X", None)}
+    places = with_report(raw_frame(spark, docs)).where("is_object").selectExpr("r.mdr_report_key key", "transform(r.device, d -> d.brand_name) brands")
+    assert {r.key: r.brands for r in places.collect()} == {"a": ["X", None], "b": [None, "X"], "c": ["X", None]}
+
+
 # A small rule set whose match order differs from its priority order.
 PROBLEM_RULES = [
     ("death_patient", 10, "Insufficient Information", True, "Info"),

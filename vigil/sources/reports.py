@@ -45,46 +45,51 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("device", T.ArrayType(DEVICE_SCHEMA)),
 ])
 
-_PARSE_SCHEMA = T.StructType(REPORT_SCHEMA.fields + [T.StructField(CORRUPT, _S)])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-
-
 def parse_report(text: Column) -> Column:
     """The report struct of a JSON text (all fields NULL when it is not valid)."""
-    return F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    return F.from_json(text, REPORT_SCHEMA)
 
 
-def ends_with(text: Column, bracket: str) -> Column:
-    """Whether the last character but for white space is ``bracket``: the parser
-    stops at the end of a value and would pass over text that follows it."""
-    return F.rtrim(text, F.lit(" \t\r\n")).endswith(bracket)
+def parse_whole(text: Column, value_type: str) -> Column:
+    """A struct with the ``value`` of a JSON text and ``whole``, which is only true if
+    the text holds that value and nothing else.
 
+    The parser stops at the end of the first value and would pass over text that
+    follows it, so the text is read as one field of an object with another one behind."""
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
+    return F.from_json(wrapped, f"value {value_type}, whole boolean, {CORRUPT} string", {"columnNameOfCorruptRecord": CORRUPT})
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is a valid JSON object.
 
-    ``from_json`` marks every text it could not read whole in the corrupt
-    column: invalid JSON, non-objects and objects with a field of the wrong
-    type. Only those few rows are re-checked with ``json_object_keys``, which
-    is NULL for anything but a valid object.
-    """
-    return (
-        F.when(parsed.isNull() | ~ends_with(text, "}"), F.lit(False))
-        .when(parsed.getField(CORRUPT).isNull(), F.lit(True))
-        .otherwise(F.json_object_keys(text).isNotNull())
-    )
+def _objects(text: Column, name: str, element: T.StructType) -> Column:
+    """The list ``name`` of a report whose elements are not all objects: those that aren't become NULL."""
+    texts = F.from_json(text, f"{name} array<string>").getField(name)
+    return F.transform(texts, lambda e: F.when(F.json_object_keys(e).isNotNull(), F.from_json(e, element)))
 
 
 def with_report(df: DataFrame, text_col: str = "raw_data", out: str = "r") -> DataFrame:
     """Add the parsed report ``out`` and the flag ``is_object`` to ``df``.
 
+    ``is_object`` tells whether the text is one JSON object and nothing else. A list of
+    devices or patients with an element that is no object is lost in the first parse;
+    only such reports have these lists read again, element by element.
+
     The parse is produced by a one-element ``inline``. A filter on a plain
     projected column would be pushed below the projection with the parse
     copied into it, parsing every report twice; a filter on a generator's
     output cannot be, so each report is parsed exactly once.
     """
-    parsed = df.select(*df.columns, F.inline(F.array(F.struct(parse_report(F.col(text_col)).alias(out)))))
-    return parsed.withColumn("is_object", is_json_object(F.col(text_col), F.col(out)))
+    text = F.col(text_col)
+
+    def checked(parsed: Column) -> Column:
+        report = parsed.getField("value")
+        lost = parsed.getField(CORRUPT).isNotNull() & (report.getField("device").isNull() | report.getField("patient").isNull())
+        mended = F.struct(*[
+            F.coalesce(report.getField(f.name), _objects(text, f.name, f.dataType.elementType)).alias(f.name)
+            if f.name in ("device", "patient") else report.getField(f.name).alias(f.name) for f in REPORT_SCHEMA])
+        return F.struct(F.when(lost & report.isNotNull(), mended).otherwise(report).alias(out),
+                        F.coalesce(parsed.getField("whole") & report.isNotNull(), F.lit(False)).alias("is_object"))
+
+    return df.select(*df.columns, F.inline(F.transform(F.array(parse_whole(text, REPORT_SCHEMA.simpleString())), checked)))
 
 
 def first_device(r: Column) -> Column:
