@@ -84,6 +84,42 @@ def history_apply(history: DataFrame, snapshot: DataFrame, key: str, time_col: s
     return hist.select(*history.columns).unionByName(added.select(*history.columns))
 
 
+def advance_open_versions(open_versions: DataFrame, source: DataFrame, key: str, columns: list[str], at, *, time_col: str = "loaded_at",
+                          check: list[str] | None = None, all_changed: bool = False, mark_deleted: bool = False) -> DataFrame:
+    """What becomes of the open versions in one run at time ``at``: those that stay open,
+    those closed now, and the versions added.
+
+    ``source`` has one row per key. Without ``check`` a source row later than the open
+    version (by ``time_col``) takes over from its own time on. With ``check`` one that differs in a
+    checked column (NULL equal to NULL), or every one if ``all_changed``, takes over from ``at`` on.
+    ``mark_deleted`` closes open versions without a source row and adds a copy with
+    ``is_deleted`` 'True', once. One join, whatever the length of the history."""
+    old, new, moment = F.col("_old"), F.col("_new"), wall_clock(at)
+    both = (open_versions.select(F.col(key).alias("_key"), F.struct(*open_versions.columns).alias("_old"))
+            .join(source.select(F.col(key).alias("_key"), F.struct(key, time_col, *columns).alias("_new")), "_key", "full"))
+    if check:
+        start, differs = moment, F.lit(all_changed)
+        for c in check:
+            differs = differs | ~old.getField(c).eqNullSafe(new.getField(c))
+    else:
+        start, differs = new.getField(time_col), new.getField(time_col) > old.getField("valid_from")
+    taken_over = old.isNotNull() & new.isNotNull() & differs
+    gone = old.isNotNull() & new.isNull() & (old.getField("is_deleted") == "False") if mark_deleted else F.lit(False)
+
+    def row(base: Column, **values: Column) -> Column:
+        return F.struct(*[(values[c] if c in values else base.getField(c)).alias(c) for c in open_versions.columns])
+
+    opened = {"updated_at": start, "valid_from": start, "valid_to": wall_clock(None), "scd_id": scd_id(new.getField(key), start)}
+    marked = {"updated_at": moment, "valid_from": moment, "valid_to": wall_clock(None), "scd_id": scd_id(old.getField("scd_id"), moment)}
+    if "is_deleted" in open_versions.columns:
+        opened["is_deleted"], marked["is_deleted"] = F.lit("False"), F.lit("True")
+    rows = F.array(
+        F.when(old.isNotNull(), row(old, valid_to=F.when(taken_over, start).when(gone, moment))),
+        F.when(new.isNotNull() & (old.isNull() | taken_over), row(new, **opened)),
+        F.when(gone, row(old, **marked)))
+    return both.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("_row")).select("_row.*")
+
+
 def invalidate_missing(history: DataFrame, source_keys: DataFrame, key: str, at) -> DataFrame:
     """Close every open version whose key is absent from the source at ``at``."""
     gone = (history.filter(F.col("valid_to").isNull()).select(key, "valid_from")
