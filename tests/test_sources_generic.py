@@ -48,7 +48,7 @@ def test_land_and_load_json_files_round_trip(spark, tmp_path):
     ], "file_key string, landed_at timestamp_ntz, body string")
     root = str(tmp_path / "landing")
     land_json(files, root)
-    # A later version of one key lands next to the first; the loader takes it.
+    # A later version of one key takes the place of the first.
     newer = spark.createDataFrame([("dir/BBB_20250105_20250111.json", dt.datetime(2025, 1, 13), '[{"mdr_report_key": "9"}]')],
                                   "file_key string, landed_at timestamp_ntz, body string")
     land_json(newer, root)

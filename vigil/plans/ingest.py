@@ -14,6 +14,7 @@ from ..operators.fact import latest_per_key
 from ..operators.raw import RAW_COLUMNS, file_parts, keyed_objects, replace_files, with_reason
 from ..operators.rules import brand_rule_id, load_name_rules, standardize_brand, standardize_manufacturer
 from ..sources.api import file_key, parse_page, unwrap_pages, weekly_windows
+from ..sources.files import land_json
 from ..sources.landing import checked_files, element_texts, file_rows, latest_versions
 from ..sources.raw_store import RawStore
 from ..sources.reports import any_device_code, first_device, parse_report, with_report
@@ -208,7 +209,7 @@ def extract_weekly_reports(spark: SparkSession, folder: str, landed_at: dt.datet
     t = Project(spark, folder).tables
     root = run_folder(spark, "extract_weekly_reports")
     status = write_table(window_status(t.api_pages, t.product_codes), "window_status", path=f"{root}/windows")
-    write_table(landed_files(status, landed_at), "landing_files", path=f"{root}/landing_files")
+    land_json(landed_files(status, landed_at), f"{root}/landing_files")
     return write_table(status.select(*STATUS_COLUMNS), "extract_status", path=f"{root}/status")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import wall_clock
 from ..operators.quality import quality_report
+from ..sources.files import land_json
 from ..sources.landing import checked_files, file_rows, latest_versions
 from ..sources.raw_store import RawStore
 from ..storage import exists, run_folder, stable_dir, touch
@@ -64,6 +65,7 @@ def weekly_run(spark: SparkSession, folder: str, windows: list[dt.date] | None =
     landing = step(spark, root, "landing", lambda: landed_files(status, run_time))
     store = RawStore(spark, f"{root}/raw_reports", p.tables.raw_reports)
     if not raw_loaded(spark, root):
+        land_json(landing, f"{root}/landing_files")
         load_into_store(store, landing, run_time, 1, f"{root}/load_record")
     raw = store.table()
     if not exists(spark, f"{root}/published/_DONE"):
