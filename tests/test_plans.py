@@ -1,6 +1,7 @@
 """Physical plans: no Python in transforms, one parse per report, combining
 before shuffles."""
 
+from vigil.operators.fact import digested, latest_by_digest
 from vigil.plans.context import Project
 
 
@@ -15,7 +16,7 @@ def test_staging_runs_without_python_and_parses_once(spark, sf001):
 
 
 def test_fact_combines_rows_before_the_shuffle(spark, sf001):
-    plan = plan_text(Project(spark, sf001).fact())
+    plan = plan_text(latest_by_digest(digested(Project(spark, sf001).staged())))
     assert "partial_max" in plan
     assert plan.index("partial_max") > plan.index("Exchange")
 

@@ -5,8 +5,8 @@ those, the greatest raw text. It is written as a ``max`` over a struct whose
 first fields are the ordering, so Spark combines rows of a key before the
 shuffle. A report that fills a third of the input therefore costs one row per
 map task in the exchange, never one task holding all its copies. Rows carry a
-digest of their text; the texts themselves are only fetched for reports that
-came with different texts at one load time.
+digest of their text; the texts themselves are only fetched for reports whose
+latest load brought several texts.
 """
 
 from __future__ import annotations
@@ -75,19 +75,42 @@ def with_greatest_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
             .filter(F.col("_digest").isNull() | (F.col("_digest") == F.col("text_digest"))).select(*keyed.columns))
 
 
+def digested(staged: DataFrame) -> DataFrame:
+    """Staged rows with a digest in place of their text."""
+    return staged.withColumn("text_digest", F.md5("raw_data")).drop("raw_data")
+
+
 def without_texts(staged: DataFrame) -> DataFrame:
     """Staged rows stored with a digest in place of their text."""
-    return materialize(staged.withColumn("text_digest", F.md5("raw_data")).drop("raw_data"), "staged_rows")
+    return materialize(digested(staged), "staged_rows")
+
+
+def latest_by_digest(rows: DataFrame) -> DataFrame:
+    """The row of the latest load of each report key, with the greatest digest there.
+    ``several`` tells whether that load brought texts with different digests: the greatest
+    digest is then compared with the smallest, which is the greatest with its digits inverted."""
+    rest = [c for c in rows.columns if c not in ("mdr_report_key", "loaded_at", "text_digest")]
+    inverted = F.translate("text_digest", "0123456789abcdef", "fedcba9876543210")
+    found = rows.where("mdr_report_key IS NOT NULL").groupBy("mdr_report_key").agg(
+        F.max(F.struct("loaded_at", "text_digest", *rest)).alias("row"), F.max(F.struct("loaded_at", inverted.alias("inverted"))).alias("least"))
+    several = F.col("least.inverted") != F.translate("row.text_digest", "0123456789abcdef", "fedcba9876543210")
+    return found.select("mdr_report_key", "row.*", several.alias("several"))
 
 
 def latest_reports(staged: DataFrame, texts: DataFrame | None = None) -> DataFrame:
-    """The latest staged row per non-NULL report key (greatest text on ties).
+    """The latest staged row per non-NULL report key (greatest text on ties), stored.
 
-    ``staged`` carries ``raw_data`` next to the staging columns or, if it is
-    given with ``texts``, is the result of ``without_texts``."""
+    ``staged`` carries ``raw_data`` next to the staging columns or, if it is given with
+    ``texts``, a digest (see ``digested``). One aggregation finds all rows but those of
+    reports whose latest load brought several texts; only these are looked at again."""
     if texts is None:
-        staged, texts = without_texts(staged), staged
-    return latest_per_key(with_greatest_text(staged, texts), "mdr_report_key", ["loaded_at", "text_digest"])
+        staged, texts = digested(staged), staged
+    latest = materialize(latest_by_digest(staged), "latest_reports")
+    tied = latest.where("several").select("mdr_report_key")
+    if tied.isEmpty():
+        return latest.drop("several")
+    again = with_greatest_text(materialize(staged.join(tied, "mdr_report_key", "left_semi"), "tied_reports"), texts)
+    return latest.where("NOT several").drop("several").unionByName(latest_per_key(again, "mdr_report_key", ["loaded_at", "text_digest"]))
 
 
 def calendar_date_key(d: Column, start: dt.date = CALENDAR_START, end: dt.date = DEFAULT_AS_OF) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import or_unknown
 from ..operators.dimensions import CALENDAR_START, severity_rank
-from ..operators.fact import DEFAULT_AS_OF, fact_columns, latest_reports, without_texts
+from ..operators.fact import DEFAULT_AS_OF, digested, fact_columns, latest_reports, without_texts
 from ..operators.rules import NameRule, RuleSet, load_all_name_rules, load_rule_sets
 from ..operators.staging import STAGING_COLUMNS, stage_reports
 from ..sources.tables import Tables
@@ -55,7 +55,7 @@ class Project:
         ``extra`` columns computed from its parsed report ``r``. ``stored`` gives
         the staging rows of ``raw`` if they have been stored before."""
         texts = self.tables.raw_reports if raw is None else raw
-        return latest_reports(self.stored(raw, with_lists, extra) if stored is None else stored, texts)
+        return latest_reports(digested(self.staged(raw, with_lists=with_lists, extra=extra)) if stored is None else stored, texts)
 
     def fact_with_lists(self, raw: DataFrame | None = None) -> DataFrame:
         """The fact plus each report's problem lists as arrays (for whole-term splitting)."""
