@@ -32,7 +32,7 @@ ORDER = 6
 LEAST_SEEN = 2
 FREQUENT_SHARE = 1e-6
 SLOT_BITS = 23
-RUNS_IN_MEMORY = 1 << 22  # the others are looked up by a join
+RUNS_IN_MEMORY = 3 << 20  # the others are looked up by a join
 SLICE = 1 << 20  # bytes of text a task works on at once
 HELD_OUT = 1 << 56  # marks runs of texts that are not learnt from
 END = 255  # never a byte of UTF-8; stands before and after each text
@@ -232,9 +232,9 @@ def _scored(runs: np.ndarray, run_logs: np.ndarray, frequent: np.ndarray, freque
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "held_out", "n_tokens", "n_frequent", "frequent_score", "run_score", "rare", "rare_runs"]
-        keys, values = np.full(1 << SLOT_BITS, 2**64 - 1, np.uint64), np.zeros(1 << SLOT_BITS)
-        slots = _slots(runs)
-        keys[slots], values[slots] = runs, run_logs  # of runs that share a slot, the most frequent stays
+        known_runs, known_logs = np.append(runs, np.uint64(2**64 - 1)), np.append(run_logs, 0.0)
+        place = np.full(1 << SLOT_BITS, len(runs), np.int32)
+        place[_slots(runs)] = np.arange(len(runs))  # of runs that share a slot, the most frequent stays
         for batch in batches:
             for part in text_slices(batch, "text", SLICE):
                 words, first = word_hashes(part["text"])
@@ -242,8 +242,8 @@ def _scored(runs: np.ndarray, run_logs: np.ndarray, frequent: np.ndarray, freque
                 known = frequent[at] == words if len(frequent) else np.zeros(len(words), bool)
                 n_frequent, frequent_score, rare = split(known, logs[at] if len(frequent) else np.zeros(len(words)), words, first)
                 codes, ends = _runs(part["text"])
-                slots = _slots(codes)
-                _, run_score, rare_runs = split(keys[slots] == codes, values[slots], codes, np.concatenate([[0], ends]))
+                at = place[_slots(codes)]
+                _, run_score, rare_runs = split(known_runs[at] == codes, known_logs[at], codes, np.concatenate([[0], ends]))
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], part["held_out"], pa.array(np.diff(first) + 1), pa.array(n_frequent),
                     pa.array(frequent_score), pa.array(run_score), rare, rare_runs], names)
