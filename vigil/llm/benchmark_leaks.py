@@ -43,31 +43,57 @@ class Pattern:
         cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
         self.pieces = [(a, text[a:b]) for a, b in zip(cuts, cuts[1:])]
 
-    def _best_end(self, places: dict[str, int], window: str) -> tuple[int, int]:
-        """The least edit distance of the pattern to a stretch of ``window``, and where that ends."""
+    def matches(self, text: str, start: int, stop: int) -> Iterator[tuple[int, int, int]]:
+        """Start, end and edits of the matches within ``text[start:stop]``, leftmost first.
+        Of those that end close together, the best is given. A pattern too short for
+        edits matches whole words only."""
+        found = None
+        state = fresh = (1 << self.size) - 1, 0, self.size
+        at, back = start, min(self.budget, self.size - self.budget - 1)
+        while at < stop or found:
+            if found and (at == stop or at - found[0] >= 2 * self.budget):
+                end = found[0]
+                begin, edits = self._begin(text, start, end)
+                if self.budget or not (text[begin - 1:begin + 1].isalnum() and begin or text[end - 1:end + 1].isalnum() and end < len(text)):
+                    yield begin, end, edits
+                found, state, at = None, fresh, end - back
+                continue
+            state = self._step(self.places.get(text[at], 0), *state)
+            at += 1
+            if state[2] <= self.budget and (found is None or state[2] < found[1]):
+                found = at, state[2]
+
+    def _begin(self, text: str, start: int, end: int) -> tuple[int, int]:
+        """Where the best match that ends at ``end`` begins, and its edits."""
+        state, best, begin = ((1 << self.size) - 1, 0, self.size), self.size, end
+        for at in range(end - 1, max(start, end - self.size - self.budget) - 1, -1):
+            state = self._step(self.reverse.get(text[at], 0), *state, 1)
+            if state[2] < best:
+                best, begin = state[2], at
+        return begin, best
+
+    def _step(self, equal: int, up: int, down: int, distance: int, whole: int = 0) -> tuple[int, int, int]:
+        """One more character of text, which stands at the places ``equal`` of the pattern:
+        where the column of distances rises and falls, and the distance of the whole pattern
+        to the best stretch that ends here, or with ``whole`` 1 to all text so far."""
         full, top = (1 << self.size) - 1, 1 << self.size - 1
-        up, down, distance, best = full, 0, self.size, (self.size, 0)
-        for end, c in enumerate(window, 1):
-            equal = places.get(c, 0)
-            level = equal | down
-            across = (((equal & up) + up) ^ up) | equal
-            more, less = down | ~(across | up), up & across
-            distance += bool(more & top) - bool(less & top)
-            more, less = more << 1, less << 1
-            up, down = (less | ~(level | more)) & full, more & level & full
-            if distance < best[0]:
-                best = distance, end
-        return best
-
-    def find(self, text: str, at: int) -> tuple[int, int, int] | None:
-        """Start, end and edits of the best match that begins near ``at``, within the budget."""
-        start = max(0, at - self.budget)
-        window = text[start:at + self.size + 2 * self.budget]
-        edits, end = self._best_end(self.places, window)
-        if edits > self.budget:
-            return None
-        _, length = self._best_end(self.reverse, window[:end][::-1])
-        return start + end - length, start + end, edits
+        level = equal | down
+        across = (((equal & up) + up) ^ up) | equal
+        more, less = down | ~(across | up), up & across
+        distance += bool(more & top) - bool(less & top)
+        more, less = more << 1 | whole, less << 1
+        return (less | ~(level | more)) & full, more & level & full, distance
+
+
+def _joined(windows: list[list[int]]) -> list[list[int]]:
+    """Windows in order, those that overlap as one."""
+    joined: list[list[int]] = []
+    for start, stop in sorted(windows):
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], stop)
+        else:
+            joined.append([start, stop])
+    return joined
 
 
 def _leaks(items: list[tuple[int, str]], share: float):
@@ -85,16 +111,18 @@ def _leaks(items: list[tuple[int, str]], share: float):
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                text, tried, over = plain(text or ""), set(), {}
+                text, windows = plain(text or ""), defaultdict(list)
                 for last, (size, places) in pieces.iter(text):
                     for number, offset in places:
-                        at = last + 1 - size - offset
-                        if at < over.get(number, -len(text) - size) or (number, at) in tried:
-                            continue
-                        tried.add((number, at))
-                        if found := patterns[number].find(text, at):
-                            over[number] = found[1] - patterns[number].budget
-                            rows.append((doc_id, items[number][0], *found))
+                        at, pattern, near = last + 1 - size - offset, patterns[number], windows[number]
+                        start, stop = at - pattern.budget, at + pattern.size + 2 * pattern.budget
+                        if near and near[-1][0] <= stop and start <= near[-1][1]:
+                            near[-1][:] = min(start, near[-1][0]), max(stop, near[-1][1])
+                        else:
+                            near.append([start, stop])
+                for number, near in windows.items():
+                    for start, stop in _joined(near):
+                        rows += ((doc_id, items[number][0], *found) for found in patterns[number].matches(text, max(start, 0), min(stop, len(text))))
             columns = zip(*sorted(set(rows))) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "start", "end", "edits"])
     return run
@@ -107,7 +135,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and
     ``text``; other columns are ignored. Returns ``doc_id``, ``item_id``,
-    ``start`` and ``end`` (code points, end exclusive) and ``edits``. Null and
+    ``start`` and ``end`` (code points, end exclusive) and ``edits``. Items too short
+    for a single edit are found as whole words only. Null and
     blank texts contain nothing, and null and blank items occur nowhere. Equal
     items are all reported. Empty tables give an empty result.
 
