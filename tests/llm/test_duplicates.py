@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm.components import components
 from vigil.llm.near_duplicates import near_duplicates
-from vigil.llm.repeated_passages import repeated_passages, without_passages
+from vigil.llm.repeated_passages import repeated_passages, units_of, without_passages
 from vigil.llm.similar_vectors import similar_vectors
 
 
@@ -66,9 +66,11 @@ def test_similar_vectors_equal_brute_force(spark):
     for group in range(30):
         centre = draw.normal(size=16)
         rows += [((centre + draw.normal(size=16) * 0.12).tolist(), group % 3) for _ in range(8)]
-    rows += [rows[0], rows[0], (None, 1), ([0.0] * 16, 1), ([float("nan")] * 16, 1), ([None] * 16, 1), (rows[0][0], None), ([], 1), ([1.0], 1), ([2.0], 1)]
+    rows += [rows[0], rows[0], (None, 1), ([0.0] * 16, 1), ([float("nan")] * 16, 1), ([None] * 16, 1), (rows[0][0], None), ([], 1), ([1.0], 1), ([2.0], 1),
+             ([1e-200, 2e-200], 1), ([2e-200, 4e-200], 1), ([3e200, 6e200], 1)]
     table = spark.createDataFrame([(i, v, g) for i, (v, g) in enumerate(rows)], "vec_id long, embedding array<double>, label int")
-    cosine = lambda x, y: x @ y / np.linalg.norm(x) / np.linalg.norm(y)
+    unit = lambda x: x / abs(x).max() / np.linalg.norm(x / abs(x).max())
+    cosine = lambda x, y: unit(x) @ unit(y)
     usable = {i: np.array(v) for i, (v, g) in enumerate(rows) if v and g is not None and None not in v and np.isfinite(v).all() and any(v)}
     linked = [(a, b) for b in usable for a in usable
               if a < b and rows[a][1] == rows[b][1] and len(usable[a]) == len(usable[b]) and cosine(usable[a], usable[b]) >= 0.98]
@@ -91,6 +93,11 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_units_of_a_text_with_long_runs_of_blanks():
+    text = "One. " + " " * 1_000_000 + "\n" + " \n" * 500_000 + " two ... ! three"
+    assert [m[0].strip() for m in units_of(text)] == ["One.", "two ...", "three"]
+
+
 def test_passages_that_start_and_end_inside_sentences(spark):
     words = [f"w{k}" for k in range(60)]
     passage = " ".join(words[:20]) + ". " + " ".join(words[20:30]) + ". " + " ".join(words[30:50])

@@ -23,11 +23,16 @@ from pyspark.sql import functions as F
 from vigil.sources.tables import read_table
 from vigil.storage import materialize
 
-UNIT = re.compile(r"[^.!?\n]*[^.!?\s][^.!?\n]*[.!?]*")
+UNIT = re.compile(r"[^\S\n]*+(?:([^.!?\s])[^.!?\n]*+[.!?]*+|[.!?\n]++|\Z)")  # without a group: what stands between units
 WORD = re.compile(r"\S+")
 LEAST_WORDS = 25
 
 
+def units_of(text: str) -> Iterator[re.Match]:
+    """The lines and sentences of a text that hold more than blanks and marks."""
+    return (m for m in UNIT.finditer(text) if m[1])
+
+
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every unit of every text: its number, position in code points, words and digest."""
     names = ["rank", "doc_id", "unit", "start", "end", "words", "digest"]
@@ -35,7 +40,7 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns: list[list] = [[] for _ in names]
         for rank, doc_id, text in zip(*(batch[c].to_pylist() for c in ("rank", "doc_id", "text"))):
-            for number, found in enumerate(UNIT.finditer(text or "")):
+            for number, found in enumerate(units_of(text or "")):
                 words = found[0].split()
                 row = rank, doc_id, number, found.start(), found.end(), len(words), xxhash.xxh3_128_digest(" ".join(words).lower())
                 for column, value in zip(columns, row):
@@ -53,7 +58,7 @@ def _borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for doc_id, text, places in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "places"))):
-            starts, ends = zip(*(m.span() for m in UNIT.finditer(text)))
+            starts, ends = zip(*(m.span() for m in units_of(text)))
             for place, after in ((p["place"], p["after"]) for p in places):
                 at = bisect_left(ends, place) + 1 if after else bisect_left(starts, place) - 1
                 if 0 <= at < len(starts):

@@ -40,7 +40,8 @@ def _comparable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             vector = values.values.to_numpy().astype(np.float64)
             if np.isfinite(vector).all() and vector.any():
-                raw = (vector / np.abs(vector).max()).tobytes() if vector.max() > 1e100 or -vector.min() > 1e100 else vector.tobytes()
+                peak = np.abs(vector).max()
+                raw = (vector if 1e-100 < peak < 1e100 else vector / peak).tobytes()
                 rows.append((vec_id.as_py(), len(vector), raw, xxhash.xxh3_128_digest(f"{label.as_py()}:".encode() + raw), str(label.as_py())))
         columns = list(zip(*rows)) or [[]] * 5
         types = pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.string()
