@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -133,6 +134,18 @@ def _made_up(draw: random.Random) -> tuple[str, int | None]:
     ])()
 
 
+def _joined(spans: list[tuple[int, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that spans cover together, in order."""
+    starts, ends = [], []
+    for a, b, _ in sorted(spans):
+        if ends and a < ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+    return starts, ends
+
+
 class Detector:
     """Finds personal data in texts; trained on stretches of text as context."""
 
@@ -171,22 +184,26 @@ class Detector:
             for (a, b, kind), good in zip(proposed, likely):
                 if good and kind == 4:
                     longest.setdefault(b, a)
-            taken = [(a, b) for a, b, _ in fixed]
+            starts, ends = _joined(fixed)
             for i in np.argsort(-chance, kind="stable"):
                 own, b, kind = proposed[i]
                 for a in (longest[b], own) if likely[i] and kind == 4 else (own,) if likely[i] else ():
-                    if all(b <= x or a >= y for x, y in taken):
-                        taken.append((a, b))
+                    at = bisect_right(ends, a)
+                    if at == len(starts) or starts[at] >= b:
+                        starts.insert(at, a)
+                        ends.insert(at, b)
                         spans.append((a, b, kind, False))
                         break
         return sorted(spans, key=lambda s: (s[0], s[2], s[1]))
 
 
 def train_detector(docs: DataFrame) -> Detector:
-    """Train on short stretches of at most CONTEXTS documents, drawn by a hash of doc_id."""
+    """Train on short stretches of at most CONTEXTS documents: by a hash of doc_id, each
+    document falls into one of as many slots, and one of each slot is drawn."""
     at = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - 60, F.lit(1))).cast("int") + 1
     rows = docs.where("length(text) > 0").select(F.substring("text", at, F.lit(60)).alias("near"), F.xxhash64("doc_id").alias("draw"))
-    return Detector([r.near for r in rows.orderBy("draw", "near").limit(CONTEXTS).collect()])
+    drawn = rows.groupBy(F.pmod("draw", F.lit(CONTEXTS)).alias("slot")).agg(F.min(F.struct("draw", "near")).alias("first"))
+    return Detector([r.near for r in drawn.select("slot", "first.near").orderBy("slot").collect()])
 
 
 SPANS = "array<struct<start:long,end:long,kind:string,exact:boolean>>"
