@@ -85,15 +85,19 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most_epochs: int = MOST_EPO
 
 def training_rows(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents of a mix in training order: one row per copy, with all
-    columns of ``docs`` and ``position``. The copy that meets its source's target
-    is cut to the words that the mix takes of it."""
-    words = F.split(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), " ")
-    copies = mix.select(F.col("doc_id").alias("mixed_id"), "size", "taken", F.size("positions").alias("copies"),
-                        F.posexplode("positions").alias("copy", "position"))
-    left = F.when(F.col("copy") == F.col("copies") - 1, F.col("taken") - F.col("copy") * F.col("size")).otherwise(F.col("size"))
-    rows = docs.join(copies.withColumn("words", left), F.col("doc_id") == F.col("mixed_id"))
-    text = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(words, 1, F.col("words").cast("int")), " ")).otherwise(F.col("text"))
-    return rows.withColumn("text", text).select(*docs.columns, "position").orderBy("position", "doc_id")
+    columns of ``docs`` and ``position``.
+
+    Documents stay whole: the copy that meets its source's target is there if the
+    mix takes at least half of its words. ``docs`` needs ``doc_id`` (unique, not
+    null) and no ``position`` of its own, which would be replaced. Documents
+    without words, null texts included, have no copies. Other columns may hold
+    anything. An empty table gives an empty result."""
+    copies = mix.where("size > 0").select(
+        "doc_id", F.expr("slice(positions, 1, cast((2 * taken + size) div (2 * size) as int))").alias("positions"))
+    columns = [c for c in docs.columns if c.lower() != "position"]
+    rows = docs.select("doc_id", F.struct(*columns).alias("document")).join(copies, "doc_id")
+    return (rows.select("document", F.explode("positions").alias("position")).select("document.*", "position")
+            .orderBy("position", "doc_id"))
 
 
 def rotating_weights(docs: DataFrame) -> DataFrame:
