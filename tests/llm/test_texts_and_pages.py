@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm import text_likelihood
 from vigil.llm.archives import read_archives, write_archives
-from vigil.llm.benchmark_leaks import benchmark_leaks
+from vigil.llm.benchmark_leaks import Pattern, benchmark_leaks
 from vigil.llm.page_quality import good_documents, judge_documents
 from vigil.llm.personal_data import Detector, find_personal_data, fixed_formats, redact_personal_data
 from vigil.llm.source_mixing import mix_sources, rotating_weights, training_rows
@@ -46,6 +46,36 @@ def test_leaks_within_the_error_budget(spark):
     assert benchmark_leaks(rows, items.limit(0)).count() == benchmark_leaks(rows.limit(0), items).count() == 0
 
 
+def edit_distances(item, text, skip_cost):
+    """After each character of ``text``, the distance of ``item`` to what was read, with a cost for each one skipped before it."""
+    column, out = list(range(len(item) + 1)), []
+    for c in text:
+        last, column = column, [column[0] + skip_cost]
+        for k, own in enumerate(item, 1):
+            column.append(min(last[k] + 1, column[-1] + 1, last[k - 1] + (own != c)))
+        out.append(column[-1])
+    return out
+
+
+def test_leaks_equal_plain_edit_distances():
+    draw = random.Random(3)
+    for _ in range(300):
+        item, budget = "".join(draw.choices("ab-", k=draw.randint(8, 14))), draw.randint(1, 2)
+        text = "".join(draw.choices("ab-", k=30)) + item[:4] + draw.choice("abc") + item[5:]
+        least = edit_distances(item, text, 0)
+        found = list(Pattern(item, budget).matches(text, 0, len(text)))
+        assert found and min(edits for _, _, edits in found) == min(least)
+        assert all(edit_distances(item, text[start:end], 1)[-1] == edits <= budget for start, end, edits in found)
+        assert all(any(abs(end - 1 - at) <= len(item) for _, end, _ in found) for at, edits in enumerate(least) if edits <= budget)
+
+
+def test_short_items_are_whole_words_and_long_runs_end_soon(spark):
+    items = spark.createDataFrame([(1, "a"), (2, "a"), (3, "what is this? " + "-" * 60)], "item_id long, text string")
+    texts = {1: "He said yes to all.", 2: "A, b", 3: "-" * 300_000, 4: "so what is this? " + "-" * 300_000}
+    docs = spark.createDataFrame([(*row, "x") for row in texts.items()], "doc_id long, text string, item_id string")
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_leaks(docs, items).collect()) == [(2, 1), (2, 2), (4, 3)]
+
+
 def test_quality_is_learnt_from_labels(spark):
     draw = random.Random(1)
     texts, labels = [], []
@@ -107,6 +137,20 @@ def test_long_secrets_are_redacted_to_their_end():
                 assert [(a, b) for a, b, _, _ in detector.find(text)] == [(len(before), len(before) + size)], (before, size)
 
 
+def test_many_phone_numbers_and_other_columns():
+    detector = Detector(["we went to the market and bought some bread for the evening"])
+    text = "call (212) 555-0147 or " * 20_000  # a made-up number
+    assert sum(kind == 3 for _, _, kind, _ in detector.find(text)) == 20_000
+
+
+def test_mix_keeps_whole_texts_and_all_columns(spark):
+    rows = [(i, "ab"[i % 2], f"one\ntwo  {i}", i, None, "x", 7) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, size int, words string, copy string, taken int")
+    mixed = training_rows(docs, mix_sources(docs, rotating_weights(docs)))
+    assert mixed.columns == [*docs.columns, "position"]
+    assert {tuple(r)[:-1] for r in mixed.collect()} <= set(rows)
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(6)
     rows = [(i, draw.choice(["a", "a", "a", "b", "c", None, "tiny" if i % 50 == 0 else "a"]), " ".join(["w"] * draw.randint(0, 40))) for i in range(600)]
@@ -117,7 +161,8 @@ def test_mix_meets_targets(spark):
     assert (got.taken <= 3 * got["size"]).all() and abs(by.target.sum() - by["size"].sum()) < 1e-6
     ordered = training_rows(docs, mix_sources(docs, rotating_weights(docs))).toPandas()
     assert ordered.position.is_monotonic_increasing and ordered.position.between(0, 1).all()
-    assert ordered.text.str.split().str.len().sum() == got.taken.sum()
+    whole = Counter(dict(zip(got.doc_id, (2 * got.taken + got["size"]) // (2 * got["size"]).clip(lower=1))))
+    assert Counter(ordered.doc_id) == +whole and set(ordered.text) <= {text for _, _, text in rows}
     assert mix_sources(docs.limit(0), rotating_weights(docs)).count() == 0
 
 
@@ -166,8 +211,8 @@ def test_rare_contexts_count_in_a_large_corpus(spark, monkeypatch):
             for length in range(min(at, text_likelihood.ORDER) + 1):
                 seen.setdefault(marked[at - length:at], Counter())[marked[at]] += 1
     docs = spark.createDataFrame([(i, t, i in held_out) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
-    for share in (text_likelihood.FREQUENT_RUN_SHARE, 1e-4):  # the second leaves most runs to the join
-        monkeypatch.setattr(text_likelihood, "FREQUENT_RUN_SHARE", share)
+    for in_memory in (text_likelihood.RUNS_IN_MEMORY, 20):  # the second leaves most runs to the join
+        monkeypatch.setattr(text_likelihood, "RUNS_IN_MEMORY", in_memory)
         got = {r.doc_id: r.score for r in score_documents(docs).collect()}
         for i, text in list(enumerate(texts))[12:]:
             marked = b"\xff" + text.encode() + b"\xff"

@@ -7,8 +7,8 @@ further examples (Blum and Mitchell, 1998). Labelled documents that neither has
 seen then calibrate how the two scores combine. Quality and toxicity are learnt
 separately, since metadata says much about one and little about the other.
 
-The classifiers are fitted on bounded samples (LABELLED and UNLABELLED
-documents); all documents are scored.
+Every round scores all unlabelled documents. The classifiers are fitted on at most
+LABELLED labelled documents and about LESSONS of those that the other view is sure of.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from math import exp
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from vigil.sources.tables import read_table
 from vigil.storage import materialize
 
 LABELLED = 12_000
-UNLABELLED = 6_000
+LESSONS = 6_000
 ROUNDS = 2
 SURE = 0.98
 WORD_SLOTS = 1 << 18
@@ -44,15 +45,11 @@ def _facts(part: pa.RecordBatch) -> np.ndarray:
     counts = [np.diff(np.concatenate([[0], np.cumsum(_KINDS[data] == k)])[at]) for k in (1, 2, 3, 4)]
     share = [np.ceil(np.sqrt(c / np.maximum(size, 1)) * 20) for c in counts[:3]]
     line = np.log2(1 + size / (1 + counts[3]))
-    names = [np.array([hash_text(str(v)) for v in part[c].to_pylist()], np.uint64) for c in ("source", "lang")]
+    names = [np.array([xxhash.xxh3_64_intdigest(str(v)) for v in part[c].to_pylist()], np.uint64) for c in ("source", "lang")]
     values = [*names, *(np.floor(v).astype(np.uint64) for v in (np.log2(1 + size), line, *share))]
     return np.stack([mix(mix(v) + np.uint64(k)) % np.uint64(FACT_SLOTS) for k, v in enumerate(values)], axis=1).astype(np.int32)
 
 
-def hash_text(text: str) -> int:
-    return int.from_bytes(text.encode()[-8:].rjust(8, b"\0"), "big") ^ len(text)
-
-
 def _view_parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
     for part in text_slices(batch, "text"):
         hashes, first = word_hashes(part["text"])
@@ -104,60 +101,106 @@ class View:
         return np.array([self.weights[r].sum() / np.sqrt(len(r) + 1) for r in rows]) + self.bias
 
 
+Rows = tuple[list[np.ndarray], list[np.ndarray]]  # the word slots and the facts of some documents
+
+
 class CoTrained:
     """Two views of one yes-or-no question and how their scores combine."""
 
-    def __init__(self, words: list[np.ndarray], facts: list[np.ndarray], answers: np.ndarray, default: float):
-        """``answers`` holds 1 or 0, or NaN for unlabelled rows. A quarter of the
-        labelled rows is kept for calibration. Without both answers among these and
-        the others, the result is always the more frequent answer (``default``
+    def __init__(self, answers: np.ndarray, default: float):
+        """``answers`` holds 1, 0 or NaN for each labelled row. A quarter of the rows is
+        kept for calibration. Without both answers among these and the others, nothing
+        is learnt and the result is always the more frequent answer (``default``
         without labels)."""
-        self.views = View(WORD_SLOTS), View(FACT_SLOTS)
-        labelled, free = np.flatnonzero(~np.isnan(answers)), np.flatnonzero(np.isnan(answers))
+        self.views, self.answers = (View(WORD_SLOTS), View(FACT_SLOTS)), answers
+        labelled = np.flatnonzero(~np.isnan(answers))
         drawn = np.random.default_rng(3).permutation(labelled)
-        held, known = drawn[:len(drawn) // 4], np.sort(drawn[len(drawn) // 4:])
+        self.held, self.known = drawn[:len(drawn) // 4], np.sort(drawn[len(drawn) // 4:])
         share = answers[labelled].mean() if len(labelled) else default
         self.combine = np.array([0.0, 0.0, 1.0 if share >= 0.5 else -1.0])
-        if len(set(answers[known])) < 2 or len(set(answers[held])) < 2:
-            return
-        rows = words, facts
-        taught: list[dict[int, float]] = [{}, {}]
-        for turn in range(ROUNDS + 1):
-            for view, data, lessons in zip(self.views, rows, taught):
-                at = [*known, *lessons]
-                view.fit([data[i] for i in at], np.array([*answers[known], *lessons.values()]))
-            if turn < ROUNDS:
-                for pupil, teacher in ((0, 1), (1, 0)):
-                    chance = _chance(self.views[teacher].scores([rows[teacher][i] for i in free]))
-                    taught[pupil] = {int(i): float(p > 0.5) for i, p in zip(free, chance) if max(p, 1 - p) >= SURE}
-        both = np.stack([*(v.scores([data[i] for i in held]) for v, data in zip(self.views, rows)), np.ones(len(held))], axis=1)
+        self.learns = min(len(set(answers[self.known])), len(set(answers[self.held]))) == 2
+
+    def fit(self, rows: Rows, lessons: list[tuple[list[np.ndarray], np.ndarray]]) -> None:
+        """Learn both views from the known rows and from what each was taught by the other."""
+        for view, data, (more, answers) in zip(self.views, rows, lessons):
+            view.fit([data[i] for i in self.known] + more, np.concatenate([self.answers[self.known], answers]))
+
+    def calibrate(self, rows: Rows) -> None:
+        both = np.stack([*(v.scores([data[i] for i in self.held]) for v, data in zip(self.views, rows)), np.ones(len(self.held))], axis=1)
         self.combine = np.array([0.5, 0.5, 0.0])
         for _ in range(30):  # Newton's method with a small penalty
             p = _chance(both @ self.combine)
-            slope = both.T @ (answers[held] - p) - 0.1 * self.combine
+            slope = both.T @ (self.answers[self.held] - p) - 0.1 * self.combine
             self.combine += np.linalg.solve((both * (p * (1 - p))[:, None]).T @ both + 0.1 * np.eye(3), slope)
 
-    def chance(self, words: np.ndarray, first: np.ndarray, facts: np.ndarray) -> np.ndarray:
-        """The calibrated chance of yes for documents whose word slots stand in a row."""
+    def scores(self, words: np.ndarray, first: np.ndarray, facts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What either view makes of documents whose word slots stand in a row."""
         text, page = self.views
         sums = np.concatenate([[0], np.cumsum(text.weights[words])])[first]
-        z = np.diff(sums) / np.sqrt(np.diff(first) + 1) + text.bias, page.weights[facts].sum(axis=1) / np.sqrt(facts.shape[1] + 1) + page.bias
-        return _chance(self.combine[0] * z[0] + self.combine[1] * z[1] + self.combine[2])
+        return np.diff(sums) / np.sqrt(np.diff(first) + 1) + text.bias, page.weights[facts].sum(axis=1) / np.sqrt(facts.shape[1] + 1) + page.bias
+
+    def chance(self, *features: np.ndarray) -> np.ndarray:
+        """The calibrated chance of yes, from both views."""
+        text, page = self.scores(*features)
+        return _chance(self.combine[0] * text + self.combine[1] * page + self.combine[2])
+
+
+def _sure(models: dict[str, CoTrained]):
+    """For each document and question, what the words teach the facts and the facts teach the words: yes, no or nothing."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, *features in _view_parts(batch):
+                columns = {"doc_id": part["doc_id"]}
+                for question, model in models.items():
+                    for pupil, scores in zip(("facts", "words"), model.scores(*features)):
+                        chance = _chance(scores)
+                        columns[f"{question}_{pupil}"] = pa.array(chance > 0.5, mask=np.maximum(chance, 1 - chance) < SURE)
+                yield pa.RecordBatch.from_pydict(columns)
+    return run
+
+
+def _lessons(docs: DataFrame, labels: DataFrame, models: dict[str, CoTrained]) -> dict[str, list[tuple[list[np.ndarray], np.ndarray]]]:
+    """Per question, further examples for the words and for the facts: of all documents
+    without a label that the other view is sure of, about LESSONS drawn by a hash of doc_id."""
+    names = [f"{question}_{pupil}" for question in models for pupil in ("words", "facts")]
+    known = labels.select("doc_id", *[F.col(q).alias(f"known_{q}") for q in models])
+    answers = docs.mapInArrow(_sure(models), "doc_id long, " + ", ".join(f"{q}_{p} boolean" for q in models for p in ("facts", "words")))
+    sure = materialize(answers.where(F.coalesce(*names).isNotNull()).join(known, "doc_id", "left").select(
+        "doc_id", *[F.when(F.col(f"known_{n.rsplit('_', 1)[0]}").isNull(), F.col(n)).alias(n) for n in names]), "sure_documents")
+    counts = sure.agg(*[F.count(n).alias(n) for n in names]).first()
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = sure.select("doc_id", *[F.when(place * counts[n] < LESSONS, F.col(n)).alias(n) for n in names]).where(F.coalesce(*names).isNotNull())
+    drawn = materialize(drawn, "lessons")
+    table = docs.join(drawn.select("doc_id"), "doc_id", "left_semi").mapInArrow(_features, FEATURES).join(drawn, "doc_id").toArrow().sort_by("doc_id")
+    lessons = {}
+    for question in models:
+        lessons[question] = []
+        for pupil in ("words", "facts"):
+            own = table.filter(table[f"{question}_{pupil}"].is_valid())
+            lessons[question].append(([r.values.to_numpy() for r in own[pupil]], np.array(own[f"{question}_{pupil}"].to_pylist(), float)))
+    return lessons
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[CoTrained, CoTrained]:
-    """Fit the quality and the toxicity model on samples drawn by a hash of doc_id."""
+    """Fit the quality and the toxicity model, starting from labelled documents drawn by a hash of doc_id."""
+    docs = docs.select("doc_id", "text", "source", "lang")
     labels = labels.where("doc_id is not null and (quality is not null or toxic is not null)").groupBy("doc_id").agg(
         F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    ids, draw = docs.select("doc_id"), F.xxhash64("doc_id")
-    chosen = labels.join(ids, "doc_id", "left_semi").orderBy(draw, "doc_id").limit(LABELLED)
-    others = ids.join(labels, "doc_id", "left_anti").orderBy(draw, "doc_id").limit(UNLABELLED)
-    sample = materialize(chosen.unionByName(others, allowMissingColumns=True), "training_sample")
-    texts = docs.select("doc_id", "text", "source", "lang").join(sample.select("doc_id"), "doc_id", "left_semi")
+    chosen = labels.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
+    sample = materialize(chosen, "training_sample")
+    texts = docs.join(sample.select("doc_id"), "doc_id", "left_semi")
     table = texts.mapInArrow(_features, FEATURES).join(sample, "doc_id").toArrow().sort_by("doc_id")
-    words, facts = ([r.values.to_numpy() for r in table[c]] for c in ("words", "facts"))
-    quality, toxic = (np.array(table[c].to_pylist(), float) for c in ("quality", "toxic"))
-    return CoTrained(words, facts, quality, 1.0), CoTrained(words, facts, toxic, 0.0)
+    rows = tuple([r.values.to_numpy() for r in table[c]] for c in ("words", "facts"))
+    quality, toxic = (CoTrained(np.array(table[c].to_pylist(), float), default) for c, default in (("quality", 1.0), ("toxic", 0.0)))
+    learning = {name: model for name, model in (("quality", quality), ("toxic", toxic)) if model.learns}
+    nothing = [([], np.empty(0))] * 2
+    for turn in range(ROUNDS + 1 if learning else 0):
+        lessons = _lessons(docs, labels, learning) if turn else {}
+        for name, model in learning.items():
+            model.fit(rows, lessons.get(name, nothing))
+    for model in learning.values():
+        model.calibrate(rows)
+    return quality, toxic
 
 
 def _judged(quality: CoTrained, toxic: CoTrained):
