@@ -3,6 +3,7 @@ columns, on small made-up inputs."""
 
 import datetime as dt
 import json
+import random
 from collections import Counter
 
 import pytest
@@ -138,3 +139,13 @@ def test_overfull_windows_are_searched_in_parts(spark):
     assert {b["meta"]["results"]["total"] for b in big} == {36000}
     assert [p.http_status for p in pages if p.product_code == "DAY"] == [413]
     assert [p.http_status for p in pages if p.product_code == "OK"] == [200]
+
+
+def test_running_totals_over_months_and_years(spark):
+    draw = random.Random(2)
+    times = sorted(dt.datetime(2019, 12, 1) + dt.timedelta(minutes=m) for m in draw.sample(range(900_000), 300))
+    rows = [(t, draw.choice([None, 0, 1, 5]), draw.randint(-3, 3)) for t in times]
+    got = G.running_totals(spark.createDataFrame(rows, "t timestamp_ntz, a bigint, b bigint"), "t", ["a", "b"])
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (*row, sum(a or 0 for _, a, _ in rows[:k]), sum(b for _, _, b in rows[:k])) for k, row in enumerate(rows, 1)]
+    assert G.running_totals(got.select("t", "a").limit(0), "t", ["a"]).count() == 0

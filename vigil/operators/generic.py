@@ -85,3 +85,23 @@ def insert_overwrite(target: DataFrame, batch: DataFrame, columns: list[str] | N
     types = dict(target.dtypes)
     return batch.select(*[F.col(c).cast(types[c]).alias(c) if c in cols else F.lit(None).cast(types[c]).alias(c)
                           for c in target.columns])
+
+
+def running_totals(rows: DataFrame, time: str, columns: list[str]) -> DataFrame:
+    """``rows`` with ``total_<column>`` for each of ``columns`` (whole numbers): its sum over
+    all rows up to this one in the order of ``time``, which is unique and not NULL.
+
+    Sums run within each month, and one short list of the months' totals adds those
+    before, so no task orders all rows."""
+    totals = [f"total_{c}" for c in columns]
+    rows = rows.withColumn("_month", F.trunc(time, "month"))
+    in_month = Window.partitionBy("_month").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    months = rows.groupBy("_month").agg(*[F.sum(c).alias(c) for c in columns]).agg(
+        F.collect_list(F.struct("_month", *columns)).alias("months"))
+    before = lambda m, c: F.aggregate(F.filter("months", lambda o: o["_month"] < m["_month"]), F.lit(0).cast("bigint"),
+                                      lambda total, o: total + F.coalesce(o[c], F.lit(0)))
+    earlier = months.select(F.inline(F.transform("months", lambda m: F.struct(
+        m["_month"].alias("_month"), *[before(m, c).alias(f"_before_{c}") for c in columns]))))
+    return (rows.select("*", *[F.coalesce(F.sum(c).over(in_month), F.lit(0)).alias(t) for c, t in zip(columns, totals)]).join(earlier, "_month")
+            .withColumns({t: F.col(t) + F.col(f"_before_{c}") for c, t in zip(columns, totals)})
+            .drop("_month", *[f"_before_{c}" for c in columns]))

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from ..functions.dates import wall_clock
 from ..operators import merge as M
 from ..operators.fact import FACT_COLUMNS, fact_columns, fact_rows_without_dedup, high_water_mark, since
+from ..operators.generic import running_totals
 from ..operators.problems import classify_terms, primary_category, problem_terms
 from ..operators.quality import (Check, ContractError, contract_problems, freshness, quality_report, table_diff,
                                  write_with_contract)
 from ..operators.raw import file_parts
 from ..operators.staging import STAGING_COLUMNS
 from ..sources.fact_store import FactStore
-from ..storage import name_table, run_folder, write_table
+from ..storage import materialize, name_table, run_folder, write_table
 from .context import BATCH_CUTOFF, RUN_TIME, Project
 from .star import publish_dimensions
 
@@ -121,8 +122,8 @@ def incremental_replay_log(spark: SparkSession, folder: str) -> DataFrame:
     p = Project(spark, folder)
     keyloads = (p.staged(keep=()).filter(F.col("mdr_report_key").isNotNull())
                 .select("mdr_report_key", "loaded_at").distinct())
-    times = p.tables.raw_reports.select("loaded_at").distinct()
-    steps = times.select("loaded_at", F.row_number().over(Window.orderBy("loaded_at")).alias("i"))
+    times = p.tables.raw_reports.select("loaded_at", F.lit(1).alias("i")).distinct()
+    steps = materialize(running_totals(times, "loaded_at", ["i"]).select("loaded_at", F.col("total_i").alias("i")), "load_steps")
     kl = keyloads.join(steps, "loaded_at")
     w = Window.partitionBy("mdr_report_key").orderBy("i")
     per = kl.select("i", (F.lag("i").over(w) == F.col("i") - 1).alias("_both"),
@@ -131,10 +132,10 @@ def incremental_replay_log(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_at"),
         F.sum(F.when(F.col("_both"), 1).otherwise(0)).alias("n_both"),
         F.sum(F.when(F.col("_first"), 1).otherwise(0)).alias("n_inserted"))
-    order = Window.orderBy("i")
-    log = (steps.join(by_step, "i", "left").na.fill(0, ["n_at", "n_both", "n_inserted"])
-           .withColumn("n_prev", F.coalesce(F.lag("n_at").over(order), F.lit(0)))
-           .withColumn("n_fact_rows", F.sum("n_inserted").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    log = materialize(steps.join(by_step, "i", "left").na.fill(0, ["n_at", "n_both", "n_inserted"]), "load_counts")
+    previous = log.select((F.col("i") + 1).alias("i"), F.col("n_at").alias("n_prev"))
+    log = (running_totals(log, "loaded_at", ["n_inserted"]).withColumnRenamed("total_n_inserted", "n_fact_rows")
+           .join(previous, "i", "left").na.fill(0, ["n_prev"]))
     n_batch = F.col("n_at") + F.col("n_prev") - F.col("n_both")
     return log.select("loaded_at", n_batch.cast("bigint").alias("n_batch_keys"),
                       F.col("n_inserted").cast("bigint"),
