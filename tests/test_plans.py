@@ -1,8 +1,16 @@
 """Physical plans: no Python in transforms, one parse per report, combining
 before shuffles."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from vigil.operators.fact import digested, latest_by_digest
+from vigil.operators.raw import replace_files
+from vigil.partitions import create_table
 from vigil.plans.context import Project
+from vigil.plans.star_update import facts_of, marts_of, staged_files
+from vigil.sources.raw_store import RawStore
+from vigil.storage import run_folder
 
 
 def plan_text(df) -> str:
@@ -24,3 +32,26 @@ def test_fact_combines_rows_before_the_shuffle(spark, sf001):
 def test_fact_needs_no_dimension_join(spark, sf001):
     plan = plan_text(Project(spark, sf001).star())
     assert "Join" not in plan
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Joins are planned as for tables too large to be sent to all tasks unasked."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, -1)
+    yield
+    spark.conf.set(name, before)
+
+
+def raw_rows(spark):
+    return spark.range(6).selectExpr("concat('{\"mdr_report_key\":\"', id, '\"}') AS raw_data", "timestamp_ntz'2024-01-01 00:00:00' AS loaded_at",
+                                     "concat('f', id % 3) AS source_file")
+
+
+def test_reloaded_files_leave_other_raw_rows_in_place(spark, large_tables):
+    raw = raw_rows(spark)
+    store = RawStore(spark, run_folder(spark, "raw"), raw)
+    files = spark.sql("SELECT 'f1' AS file_key, timestamp_ntz'2024-02-01 00:00:00' AS landed_at")
+    table = store.replace(0, raw.where("source_file = 'f1'").limit(1), files)
+    assert "hashpartitioning" not in plan_text(table) and table.count() == 5

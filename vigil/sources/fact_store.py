@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..storage import commit_version, exists, latest_version
+from ..storage import commit_version, exists, latest_version, materialize
 
 MONTH = "month_key"
 
@@ -54,9 +54,9 @@ class FactStore:
         months = self.registry(before)
         base = self._base()
         if months is not None:
-            base = base.join(months.select(MONTH), MONTH, "left_anti")
+            base = base.join(F.broadcast(months.select(MONTH)), MONTH, "left_anti")
             if exists(self.spark, f"{self.root}/rows"):
-                loaded = self.spark.read.parquet(f"{self.root}/rows").join(months, [MONTH, "load"], "left_semi")
+                loaded = self.spark.read.parquet(f"{self.root}/rows").join(F.broadcast(months), [MONTH, "load"], "left_semi")
                 base = base.select(*self.columns, MONTH).unionByName(loaded.select(*self.columns, MONTH))
         cols = self.columns + ([MONTH] if with_month else [])
         return base.select(*cols)
@@ -71,8 +71,8 @@ class FactStore:
         batch = batch.select(*self.columns).withColumn(MONTH, month_key(F.col("date_key")))
         keys = batch.select(key) if replaced_keys is None else replaced_keys.select(key)
         moved = target.join(keys, key, "left_semi").select(MONTH)
-        touched = batch.select(MONTH).unionByName(moved).distinct()
-        kept = target.join(touched, MONTH, "left_semi").join(keys, key, "left_anti")
+        touched = materialize(batch.select(MONTH).unionByName(moved).distinct(), "touched_months")
+        kept = target.join(F.broadcast(touched), MONTH, "left_semi").join(keys, key, "left_anti")
         return self.replace(load, kept.unionByName(batch), touched)
 
     def merge(self, load: int, batch: DataFrame, merge_fn, key: str = "event_key") -> DataFrame:

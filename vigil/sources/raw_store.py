@@ -27,7 +27,7 @@ class RawStore:
 
     ``columns`` (default: the raw columns) lets the same layout keep any table
     whose rows belong to landing files through ``source_file``, such as an
-    index of the report keys in each file."""
+    the staged reports of each file."""
 
     def __init__(self, spark: SparkSession, root: str, base: DataFrame, columns: list[str] | None = None):
         self.columns = list(columns or RAW_COLUMNS)
@@ -43,12 +43,13 @@ class RawStore:
         if files is None:
             return self.base
         files = files.filter(F.col("load").isNotNull())
-        kept = (self.base.join(files.select(F.col("file_key").alias("source_file")), "source_file", "left_anti")
+        # One row per file: sent to all tasks, so that the rows of the table stay where they are.
+        kept = (self.base.join(F.broadcast(files.select(F.col("file_key").alias("source_file"))), "source_file", "left_anti")
                 .select(*self.columns))
         if not exists(self.spark, f"{self.root}/rows"):
             return kept
         loaded = (self.spark.read.parquet(f"{self.root}/rows")
-                  .join(files.select(F.col("file_key").alias("source_file"), "load"), ["source_file", "load"], "left_semi"))
+                  .join(F.broadcast(files.select(F.col("file_key").alias("source_file"), "load")), ["source_file", "load"], "left_semi"))
         return kept.unionByName(loaded.select(*self.columns))
 
     def replace(self, load: int, rows: DataFrame, files: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
