@@ -55,3 +55,10 @@ def test_reloaded_files_leave_other_raw_rows_in_place(spark, large_tables):
     files = spark.sql("SELECT 'f1' AS file_key, timestamp_ntz'2024-02-01 00:00:00' AS landed_at")
     table = store.replace(0, raw.where("source_file = 'f1'").limit(1), files)
     assert "hashpartitioning" not in plan_text(table) and table.count() == 5
+
+
+def test_marts_split_the_problem_lists_once(spark, sf001):
+    p = Project(spark, sf001)
+    raw = p.tables.raw_reports.limit(200)
+    marts = marts_of(p, facts_of(p, staged_files(p, raw), raw))
+    assert not [name for name, rows in marts.items() if "Generate" in plan_text(rows)]
