@@ -62,3 +62,18 @@ def test_marts_split_the_problem_lists_once(spark, sf001):
     raw = p.tables.raw_reports.limit(200)
     marts = marts_of(p, facts_of(p, staged_files(p, raw), raw))
     assert not [name for name, rows in marts.items() if "Generate" in plan_text(rows)]
+
+
+def test_tables_are_stored_from_one_computation(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def part(number):
+        seen.add(1)
+        return number % 2
+
+    rows = spark.range(10).select("id", F.udf(part, "int")("id").alias("part"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS plans")
+    create_table(rows, "plans.numbers", ["part"])
+    assert seen.value == 10 and spark.table("plans.numbers").where("part = 1").count() == 5
+    create_table(rows.where("id = 3"), "plans.numbers", ["part"])
+    assert [tuple(r) for r in spark.table("plans.numbers").collect()] == [(3, 1)]

@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.fact import fact_columns, latest_per_key, with_greatest_text
+from ..operators.fact import FACT_SOURCE_COLUMNS, fact_columns, latest_per_key, with_greatest_text
 from ..operators.history import build_history, invalidate_missing
 from ..storage import run_folder, write_table
 from .context import RUN_TIME, Project
@@ -23,7 +23,7 @@ HISTORY_ORDER = ["scd_id", "event_key", *HISTORY_COLUMNS, "updated_at", "valid_f
 def report_versions(p: Project, raw: DataFrame | None = None) -> DataFrame:
     """One fact-shaped row per report key and distinct load time (greatest raw text on ties)."""
     rows = with_greatest_text(p.stored(raw), p.tables.raw_reports if raw is None else raw)
-    per_load = latest_per_key(rows, ["mdr_report_key", "loaded_at"], ["text_digest"])
+    per_load = latest_per_key(rows.select(*FACT_SOURCE_COLUMNS, "text_digest"), ["mdr_report_key", "loaded_at"], ["text_digest"])
     return per_load.select(*fact_columns(p.calendar_start, p.as_of))
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.fact import fact_columns
+from ..operators.fact import FACT_SOURCE_COLUMNS, fact_columns
 from ..operators.history import advance_open_versions, build_history
 from ..partitions import create_table, replace_partitions
 from ..storage import materialize
@@ -32,7 +32,7 @@ def _closed() -> Column:
 def store_history(history: DataFrame, table: str) -> None:
     """Begin the stored history ``table`` with ``history``."""
     history.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
-    create_table(history.select("*", _closed()), table, ["closed"])
+    create_table(history.select("*", _closed()), table, ["closed"], rebalance=False)
 
 
 def advance_history(table: str, source: DataFrame, at: dt.datetime, *, check: list[str] | None = None, mark_deleted: bool = False) -> None:
@@ -47,12 +47,16 @@ def advance_history(table: str, source: DataFrame, at: dt.datetime, *, check: li
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'{c} {types[c]}' for c in missing)})")
         stored = spark.table(table)
     added = {"scd_id", "event_key", "updated_at", "valid_from", "valid_to", "is_deleted", "closed"}
-    rows = materialize(
-        advance_open_versions(stored.where(F.col("closed") == OPEN).drop("closed"), source, "event_key", [c for c in stored.columns if c not in added], at,
-                              check=check, all_changed=bool(missing), mark_deleted=mark_deleted).select("*", _closed()), "advanced_versions")
-    months = materialize(rows.select("closed").union(spark.createDataFrame([(OPEN,)], "closed int")).distinct(), "changed_months")
+    open_versions = stored.where(F.col("closed") == OPEN).drop("closed")
+    months = spark.createDataFrame([(OPEN,), (at.year * 100 + at.month,)], "closed int")
+    if not check:  # versions end when the next one was loaded; keys and times tell in which months
+        times = open_versions.select(*[c for c in ("event_key", "valid_from", "valid_to", "is_deleted") if c in open_versions.columns])
+        ends = advance_open_versions(times, source.select("event_key", "loaded_at"), "event_key", [], at, mark_deleted=mark_deleted)
+        months = materialize(ends.select(_closed()).union(months).distinct(), "changed_months")
+    rows = advance_open_versions(open_versions, source, "event_key", [c for c in stored.columns if c not in added], at,
+                                 check=check, all_changed=bool(missing), mark_deleted=mark_deleted).select("*", _closed())
     earlier = stored.where(F.col("closed") != OPEN).join(F.broadcast(months), "closed", "left_semi")
-    replace_partitions(earlier.unionByName(rows), table, ["closed"], months)
+    replace_partitions(earlier.unionByName(rows), table, ["closed"], months, rebalance=False)
 
 
 def report_snapshot_run(spark: SparkSession, folder: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
@@ -74,7 +78,7 @@ def report_history_new_column(spark: SparkSession, folder: str, run_time: dt.dat
     table = f"{DATABASE}.report_changes"
     history = build_history(report_versions(p), "event_key", "loaded_at", HISTORY_COLUMNS, check=HISTORY_COLUMNS)
     store_history(history.select(*HISTORY_ORDER), table)
-    source = p.reports().select(*fact_columns(p.calendar_start, p.as_of), "health_professional")
+    source = p.reports(columns=[*FACT_SOURCE_COLUMNS, "health_professional"]).select(*fact_columns(p.calendar_start, p.as_of), "health_professional")
     advance_history(table, source, run_time, check=[*HISTORY_COLUMNS, "health_professional"])
     at = HISTORY_ORDER.index("updated_at")
     return spark.table(table).select(*HISTORY_ORDER[:at], "health_professional", *HISTORY_ORDER[at:])
