@@ -77,3 +77,9 @@ def test_tables_are_stored_from_one_computation(spark):
     assert seen.value == 10 and spark.table("plans.numbers").where("part = 1").count() == 5
     create_table(rows.where("id = 3"), "plans.numbers", ["part"])
     assert [tuple(r) for r in spark.table("plans.numbers").collect()] == [(3, 1)]
+
+
+def test_loaded_files_leave_other_raw_rows_in_place(spark, large_tables):
+    raw = raw_rows(spark)
+    loaded = replace_files(raw, raw.where("source_file = 'f1'"), spark.sql("SELECT 'f1' AS file_key"))
+    assert "hashpartitioning(source_file" not in plan_text(loaded) and loaded.count() == 6

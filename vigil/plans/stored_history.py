@@ -67,7 +67,7 @@ def report_snapshot_run(spark: SparkSession, folder: str, run_time: dt.datetime
     history = build_history(report_versions(p), "event_key", "loaded_at", HISTORY_COLUMNS)
     store_history(history.select(*HISTORY_ORDER, F.lit("False").alias("is_deleted")), table)
     raw, _ = load_files(p.tables.raw_reports, p.tables.landing_files, run_time)
-    advance_history(table, p.fact(materialize(raw, "raw_reports")), run_time, mark_deleted=True)
+    advance_history(table, materialize(p.fact(raw), "facts"), run_time, mark_deleted=True)
     return spark.table(table).select(*HISTORY_ORDER, "is_deleted")
 
 
